@@ -11,6 +11,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import history as H
+from ledgerflow.operators import liquidity as L
+from ledgerflow.operators import payables as P
+from ledgerflow.operators import receivables as R
 from ledgerflow.session import resolve_as_of
 from ledgerflow.sources.tables import read_table
 
@@ -21,6 +24,22 @@ def _tx(spark: SparkSession, path: str) -> DataFrame:
     return read_table(spark, path, "cash_transactions")
 
 
+def _ar(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, "accounts_receivable")
+
+
+def _ap(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, "accounts_payable")
+
+
+def _customers(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, "customers")
+
+
+def _vendors(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, path, "vendor_accounts")
+
+
 # ------------------------------------------------------------------------------------------- history
 
 
@@ -124,3 +143,128 @@ def weekly_flows(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFram
 
 def weekly_volatility(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
     return H.weekly_volatility(weekly_flows(spark, path, as_of))
+
+
+# --------------------------------------------------------------------------------------- receivables
+
+
+def open_receivables(spark: SparkSession, path: str) -> DataFrame:
+    return R.open_receivables(_ar(spark, path))
+
+
+def ar_enriched(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return R.ar_enriched(_ar(spark, path), _customers(spark, path), resolve_as_of(spark, as_of))
+
+
+def ar_summary(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return R.ar_summary(_ar(spark, path), resolve_as_of(spark, as_of))
+
+
+def ar_aging(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return R.ar_aging(_ar(spark, path), resolve_as_of(spark, as_of))
+
+
+def customer_stats(spark: SparkSession, path: str) -> DataFrame:
+    return R.customer_stats(_ar(spark, path), _customers(spark, path))
+
+
+def top_customers(spark: SparkSession, path: str) -> DataFrame:
+    return R.top_customers(customer_stats(spark, path))
+
+
+def highest_risk_customers(spark: SparkSession, path: str) -> DataFrame:
+    return R.highest_risk_customers(customer_stats(spark, path))
+
+
+def best_paying_customers(spark: SparkSession, path: str) -> DataFrame:
+    return R.best_paying_customers(customer_stats(spark, path))
+
+
+def collection_predictions(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return R.collection_predictions(_ar(spark, path), _customers(spark, path), resolve_as_of(spark, as_of))
+
+
+def collections_weekly(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return R.collections_weekly(collection_predictions(spark, path, as_of))
+
+
+def collections_monthly(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return R.collections_monthly(collection_predictions(spark, path, as_of))
+
+
+def collections_totals(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return R.collections_totals(collection_predictions(spark, path, as_of))
+
+
+def ar_risk_invoices(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return R.ar_risk_invoices(_ar(spark, path), _customers(spark, path), resolve_as_of(spark, as_of))
+
+
+def ar_risk_summary(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return R.ar_risk_summary(_ar(spark, path), _customers(spark, path), resolve_as_of(spark, as_of))
+
+
+# ------------------------------------------------------------------------------------------ payables
+
+
+def open_payables(spark: SparkSession, path: str) -> DataFrame:
+    return P.open_payables(_ap(spark, path))
+
+
+def ap_enriched(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return P.ap_enriched(_ap(spark, path), _vendors(spark, path), resolve_as_of(spark, as_of))
+
+
+def ap_summary(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return P.ap_summary(_ap(spark, path), resolve_as_of(spark, as_of))
+
+
+def ap_aging(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return P.ap_aging(_ap(spark, path), resolve_as_of(spark, as_of))
+
+
+def vendor_stats(spark: SparkSession, path: str) -> DataFrame:
+    return P.vendor_stats(_ap(spark, path), _vendors(spark, path))
+
+
+def top_vendors(spark: SparkSession, path: str) -> DataFrame:
+    return P.top_vendors(vendor_stats(spark, path))
+
+
+def largest_outstanding_vendors(spark: SparkSession, path: str) -> DataFrame:
+    return P.largest_outstanding_vendors(vendor_stats(spark, path))
+
+
+def payment_schedule(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return P.payment_schedule(_ap(spark, path), resolve_as_of(spark, as_of))
+
+
+def payments_weekly(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return P.payments_weekly(P.scheduled_payments(_ap(spark, path), resolve_as_of(spark, as_of)))
+
+
+def payments_totals(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return P.payments_totals(P.scheduled_payments(_ap(spark, path), resolve_as_of(spark, as_of)))
+
+
+def cash_requirements(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return P.cash_requirements(_ap(spark, path), resolve_as_of(spark, as_of))
+
+
+# ----------------------------------------------------------------------------------------- liquidity
+
+
+def working_capital(spark: SparkSession, path: str) -> DataFrame:
+    return L.working_capital(_ar(spark, path), _ap(spark, path))
+
+
+def cash_flow_impact(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return L.cash_flow_impact(_ar(spark, path), _ap(spark, path), resolve_as_of(spark, as_of))
+
+
+def key_metrics(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return L.key_metrics(_tx(spark, path), _ar(spark, path), _ap(spark, path), resolve_as_of(spark, as_of))
+
+
+def ar_ap_calendar(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return L.ar_ap_calendar(_ar(spark, path), _customers(spark, path), _ap(spark, path), resolve_as_of(spark, as_of))

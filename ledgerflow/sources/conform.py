@@ -116,16 +116,19 @@ def outflow_amount() -> Column:
     return F.when(F.col("transaction_type") == "outflow", F.col("amount"))
 
 
-def conformed_invoices(inv: DataFrame) -> DataFrame:
-    """Invoices with status, paid amount and terms defaulted; invalid statuses left out; with balance."""
+def conformed_invoices(inv: DataFrame, default_terms: bool = True) -> DataFrame:
+    """Invoices with status, paid amount and (unless told not to) terms defaulted; invalid statuses left
+    out; with ``outstanding_amount``."""
     status = F.coalesce(F.col("status"), F.lit("outstanding"))
-    return (
+    out = (
         inv.withColumn("status", status)
         .where(F.col("status").isin(*INVOICE_STATUSES))
         .withColumn("amount_paid", F.coalesce(F.col("amount_paid"), F.lit(0).cast(MONEY)))
-        .withColumn("payment_terms", F.coalesce(F.col("payment_terms"), F.lit(30)))
         .withColumn("outstanding_amount", (F.col("amount") - F.col("amount_paid")).cast(MONEY))
     )
+    if default_terms:
+        out = out.withColumn("payment_terms", F.coalesce(F.col("payment_terms"), F.lit(30)))
+    return out
 
 
 def is_open() -> Column:
