@@ -10,11 +10,16 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.operators import features as FE
+from ledgerflow.operators import forecast as FC
 from ledgerflow.operators import history as H
+from ledgerflow.operators import models as MO
+from ledgerflow.operators import quality as Q
 from ledgerflow.operators import liquidity as L
 from ledgerflow.operators import payables as P
 from ledgerflow.operators import receivables as R
 from ledgerflow.session import resolve_as_of
+from ledgerflow.sources.schemas import LEDGER_TABLES
 from ledgerflow.sources.tables import read_table
 
 AsOf = str | _dt.date | None
@@ -268,3 +273,99 @@ def key_metrics(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame
 
 def ar_ap_calendar(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
     return L.ar_ap_calendar(_ar(spark, path), _customers(spark, path), _ap(spark, path), resolve_as_of(spark, as_of))
+
+
+# ------------------------------------------------------------------------------------------ features
+
+
+def _dense(spark: SparkSession, path: str, as_of: AsOf) -> DataFrame:
+    return H.daily_flows_dense(_tx(spark, path), resolve_as_of(spark, as_of))
+
+
+def calendar_features(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return FE.calendar_features(_dense(spark, path, as_of))
+
+
+def lag_features(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return FE.lag_features(_dense(spark, path, as_of))
+
+
+def rolling_mean_features(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return FE.rolling_mean_features(_dense(spark, path, as_of))
+
+
+def rolling_std_features(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return FE.rolling_std_features(_dense(spark, path, as_of))
+
+
+def feature_matrix(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return FE.feature_matrix(_dense(spark, path, as_of))
+
+
+def train_test_split(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return FE.train_test_split(feature_matrix(spark, path, as_of))
+
+
+def _split_fm(spark: SparkSession, path: str, as_of: AsOf) -> DataFrame:
+    return FE.with_split(feature_matrix(spark, path, as_of))
+
+
+def scaled_features(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return FE.scaled_features(_split_fm(spark, path, as_of))
+
+
+# ------------------------------------------------------------------------------------------- models
+
+
+def linear_model(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return MO.linear_model(MO.fit_models(_split_fm(spark, path, as_of), forest=False))
+
+
+def forest_model(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return MO.forest_model(MO.fit_models(_split_fm(spark, path, as_of), linear=False))
+
+
+def ensemble_prediction(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return MO.ensemble_prediction(MO.fit_models(_split_fm(spark, path, as_of)))
+
+
+def model_metrics(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return MO.model_metrics(MO.fit_models(_split_fm(spark, path, as_of)))
+
+
+def best_model(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return MO.best_model(model_metrics(spark, path, as_of))
+
+
+def feature_importance(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return MO.feature_importance(spark, MO.fit_models(_split_fm(spark, path, as_of), linear=False))
+
+
+# ----------------------------------------------------------------------------------------- forecasts
+
+
+def forecast_horizon(spark: SparkSession, path: str, as_of: AsOf = None, days: int = 90) -> DataFrame:
+    return FC.forecast_horizon(daily_flows(spark, path, as_of), days)
+
+
+def baseline_run_rate(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return FC.baseline_run_rate(_dense(spark, path, as_of))
+
+
+def seasonal_baseline_forecast(spark: SparkSession, path: str, as_of: AsOf = None, days: int = 90) -> DataFrame:
+    d = resolve_as_of(spark, as_of)
+    return FC.seasonal_baseline_forecast(baseline_run_rate(spark, path, d), seasonal_index(spark, path, d), d, days)
+
+
+def seasonal_forecast_noisy(spark: SparkSession, path: str, as_of: AsOf = None, days: int = 90, seed: int = 42) -> DataFrame:
+    d = resolve_as_of(spark, as_of)
+    return FC.seasonal_forecast_noisy(
+        baseline_run_rate(spark, path, d), seasonal_index(spark, path, d), weekly_volatility(spark, path, d), d, days, seed
+    )
+
+
+# ------------------------------------------------------------------------------------------- quality
+
+
+def ledger_violations(spark: SparkSession, path: str) -> DataFrame:
+    return Q.ledger_violations({t: read_table(spark, path, t) for t in LEDGER_TABLES})
