@@ -24,7 +24,8 @@ from ledgerflow.operators import receivables as R
 from ledgerflow.operators import scenarios as SC
 from ledgerflow.session import checkpoint_dir, output_dir, resolve_as_of
 from ledgerflow.sources.conform import valid_transactions
-from ledgerflow.sources.sinks import forecast_save, ledger_load as _ledger_load
+from ledgerflow.sources.sinks import conformed_rows, forecast_save, ledger_load as _ledger_load
+from ledgerflow.sources.sinks import ledger_overwrite as _ledger_overwrite
 from ledgerflow.sources.tables import publish, read_table
 
 AsOf = str | _dt.date | None
@@ -192,3 +193,9 @@ def scenario_run(
 def ledger_load(spark: SparkSession, path: str, root: str | None = None) -> DataFrame:
     """Conform and publish the five ledger tables with their quarantines; returns the load counts."""
     return _ledger_load(spark, path, root or output_dir(spark))
+
+
+def ledger_overwrite(spark: SparkSession, path: str, table: str = "cash_transactions", root: str | None = None) -> DataFrame:
+    """Replace the conformed table ``table`` under ``root`` with the raw table's kept rows, whole, and
+    return the table as published."""
+    return _ledger_overwrite(conformed_rows(spark, path, table), root or output_dir(spark), table)

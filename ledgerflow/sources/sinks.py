@@ -2,8 +2,8 @@
 
 Both write through :func:`ledgerflow.sources.tables.publish`: a new version folder made current by a
 commit marker, so a job stopped half way leaves the last complete version and a rerun publishes exactly
-one copy. Intermediate results that several writes reuse are cut from their lineage with a reliable
-``checkpoint()`` in the session's shared checkpoint folder.
+one copy. A loaded ledger table is written once, its kept and quarantined rows as two partitions of
+``load_status``; the load counts are then read back from two narrow columns of what was written.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.functions.calendar import as_date
-from ledgerflow.session import checkpoint_dir
 from ledgerflow.sources.conform import with_defaults
 from ledgerflow.sources.schemas import ENUMS, LEDGER_TABLES, MONEY, REQUIRED, SCHEMAS
 from ledgerflow.sources.tables import publish, read_published, read_table
@@ -48,6 +47,9 @@ FORECAST_SCHEMA = T.StructType(
     ]
 )
 
+KEPT = "kept"
+QUARANTINED = "quarantined"
+
 LOAD_STATS_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -129,54 +131,86 @@ def broken_rules(table: str) -> Column:
     return F.when(joined == "", F.lit(None).cast("string")).otherwise(joined)
 
 
-def _tag(spark: SparkSession, raw: DataFrame, table: str) -> DataFrame:
-    """Conformed rows of one table with ``_copies`` (deliveries of the row) and ``_rule``; checkpointed."""
-    checkpoint_dir(spark)
+def _tag(raw: DataFrame, table: str) -> DataFrame:
+    """Conformed rows of one table with their delivery count, the rules they break and their load status."""
     cols = [f.name for f in SCHEMAS[table].fields]
     if table == "cash_transactions":
         rows = raw.groupBy("id").agg(
-            F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in cols if c != "id"]
-        ).select(*cols, "_copies")
+            F.count(F.lit(1)).alias("deliveries"), *[F.first(c).alias(c) for c in cols if c != "id"]
+        ).select(*cols, "deliveries")
     else:
-        rows = raw.withColumn("_copies", F.lit(1).cast("bigint"))
+        rows = raw.withColumn("deliveries", F.lit(1).cast("bigint"))
     rows = with_defaults(rows, table)
-    return rows.withColumn("_rule", broken_rules(table)).checkpoint(eager=True)
+    rule = broken_rules(table)
+    return rows.select(
+        *cols,
+        "deliveries",
+        rule.alias("broken_rule"),
+        F.when(rule.isNull(), F.lit(KEPT)).otherwise(F.lit(QUARANTINED)).alias("load_status"),
+    )
 
 
 def ledger_load(spark: SparkSession, path: str, root: str) -> DataFrame:
-    """Load the five raw ledger tables, publish each conformed table whole and its quarantine, and return
-    per table the rows read, repeated deliveries dropped, rows quarantined and rows kept."""
+    """Load the five raw ledger tables and publish each whole, its kept rows and its quarantined rows (with
+    the rules they break) as the two ``load_status`` partitions of one write; return per table the rows
+    read, repeated deliveries dropped, rows quarantined and rows kept, counted from what was published."""
     stats = []
     for table in LEDGER_TABLES:
-        tagged = _tag(spark, read_table(spark, path, table), table)
-        cols = [f.name for f in SCHEMAS[table].fields]
-        publish(tagged.where(F.col("_rule").isNull()).select(*cols), root, table)
-        publish(
-            tagged.where(F.col("_rule").isNotNull()).select(*cols, F.col("_rule").alias("broken_rule")),
-            root,
-            f"{table}_quarantine",
-        )
+        publish(_tag(read_table(spark, path, table), table), root, table, partition_by=("load_status",))
+        loaded = read_published(spark, root, table)
         stats.append(
-            tagged.agg(
+            loaded.agg(
                 F.lit(table).alias("table_name"),
-                F.sum("_copies").cast("bigint").alias("rows_read"),
-                F.sum(F.col("_copies") - 1).cast("bigint").alias("repeats_dropped"),
-                F.count_if(F.col("_rule").isNotNull()).cast("bigint").alias("rows_quarantined"),
-                F.count_if(F.col("_rule").isNull()).cast("bigint").alias("rows_kept"),
+                F.sum("deliveries").cast("bigint").alias("rows_read"),
+                F.sum(F.col("deliveries") - 1).cast("bigint").alias("repeats_dropped"),
+                F.count_if(F.col("load_status") == QUARANTINED).cast("bigint").alias("rows_quarantined"),
+                F.count_if(F.col("load_status") == KEPT).cast("bigint").alias("rows_kept"),
             )
         )
     out = stats[0]
     for s in stats[1:]:
         out = out.unionByName(s)
-    return out.select(*[F.coalesce(F.col(f.name), F.lit(0)).cast(f.dataType).alias(f.name) if f.name != "table_name" else F.col("table_name") for f in LOAD_STATS_SCHEMA.fields])
+    return out.select(
+        "table_name",
+        *[F.coalesce(F.col(f.name), F.lit(0)).cast(f.dataType).alias(f.name) for f in LOAD_STATS_SCHEMA.fields[1:]],
+    )
+
+
+def conformed_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
+    """The rows of a raw table that a load keeps: declared defaults applied, each transaction id once,
+    rule-breaking rows left out."""
+    cols = [f.name for f in SCHEMAS[table].fields]
+    raw = read_table(spark, path, table)
+    if table == "cash_transactions":
+        raw = raw.dropDuplicates(["id"])
+    rows = with_defaults(raw, table)
+    return rows.where(broken_rules(table).isNull()).select(*cols)
 
 
 def ledger_overwrite(df: DataFrame, root: str, name: str) -> DataFrame:
-    """Replace a whole conformed table with ``df`` and return the table as now published."""
-    publish(df, root, name)
-    return read_published(df.sparkSession, root, name)
+    """Replace a whole conformed table with ``df`` (all rows kept) and return the table as now published."""
+    rows = df.select(
+        *df.columns,
+        F.lit(1).cast("bigint").alias("deliveries"),
+        F.lit(None).cast("string").alias("broken_rule"),
+        F.lit(KEPT).alias("load_status"),
+    )
+    publish(rows, root, name, partition_by=("load_status",))
+    return conformed_table(df.sparkSession, root, name)
 
 
 def conformed_table(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """The current conformed table ``name`` published by :func:`ledger_load`, if any."""
-    return read_published(spark, root, name, SCHEMAS.get(name))
+    """The kept rows of the current version of ledger table ``name``, if one was published."""
+    loaded = read_published(spark, root, name)
+    if loaded is None:
+        return None
+    return loaded.where(F.col("load_status") == KEPT).select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
+
+
+def quarantined_rows(spark: SparkSession, root: str, name: str) -> DataFrame | None:
+    """The quarantined rows of the current version of ledger table ``name``, with the rules they break."""
+    loaded = read_published(spark, root, name)
+    if loaded is None:
+        return None
+    cols = [F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields]
+    return loaded.where(F.col("load_status") == QUARANTINED).select(*cols, "broken_rule")
