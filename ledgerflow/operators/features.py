@@ -30,26 +30,29 @@ def _order() -> Window:
     return Window.partitionBy("entity_id").orderBy("date")
 
 
-def _trailing(w: int) -> Window:
-    return _order().rowsBetween(-w, -1)
+def _trailing(w: int, compat: bool = False) -> Window:
+    """The ``w`` rows before the current one; ``compat`` ends the frame at the current row instead, as
+    the original did, which lets the same-day target leak into its features."""
+    return _order().rowsBetween(1 - w, 0) if compat else _order().rowsBetween(-w, -1)
 
 
 def lag_columns() -> list[Column]:
     return [F.lag(src, k).over(_order()).alias(f"{name}_lag_{k}") for k in LAGS for src, name in SERIES]
 
 
-def mean_columns() -> list[Column]:
+def mean_columns(compat: bool = False) -> list[Column]:
     cols = []
     for w in MEAN_WINDOWS:
-        full = F.count(F.lit(1)).over(_trailing(w)) == w
+        frame = _trailing(w, compat)
+        full = F.count(F.lit(1)).over(frame) == w
         for src, name in SERIES:
-            mean = F.sum(src).over(_trailing(w)).cast("double") / F.lit(float(w))
+            mean = F.sum(src).over(frame).cast("double") / F.lit(float(w))
             cols.append(F.when(full, mean).alias(f"{name}_ma_{w}"))
     return cols
 
 
-def std_columns() -> list[Column]:
-    w = _trailing(STD_WINDOW)
+def std_columns(compat: bool = False) -> list[Column]:
+    w = _trailing(STD_WINDOW, compat)
     full = F.count(F.lit(1)).over(w) == STD_WINDOW
     return [
         F.when(full, F.stddev_samp(F.col(src).cast("double")).over(w)).alias(f"{src}_volatility_7d")
@@ -65,23 +68,24 @@ def lag_features(dense: DataFrame) -> DataFrame:
     return dense.select("entity_id", "date", *lag_columns())
 
 
-def rolling_mean_features(dense: DataFrame) -> DataFrame:
-    return dense.select("entity_id", "date", *mean_columns())
+def rolling_mean_features(dense: DataFrame, compat: bool = False) -> DataFrame:
+    return dense.select("entity_id", "date", *mean_columns(compat))
 
 
-def rolling_std_features(dense: DataFrame) -> DataFrame:
-    return dense.select("entity_id", "date", *std_columns())
+def rolling_std_features(dense: DataFrame, compat: bool = False) -> DataFrame:
+    return dense.select("entity_id", "date", *std_columns(compat))
 
 
-def feature_matrix(dense: DataFrame) -> DataFrame:
-    """The 34 features and the same-day net as target; days with an incomplete feature are dropped."""
+def feature_matrix(dense: DataFrame, compat: bool = False) -> DataFrame:
+    """The 34 features and the same-day net as target; days with an incomplete feature are dropped (the
+    first 30 of each ledger either way, since the 30-day lag needs 30 earlier days)."""
     wide = dense.select(
         "entity_id",
         "date",
         *calendar_columns("date"),
         *lag_columns(),
-        *mean_columns(),
-        *std_columns(),
+        *mean_columns(compat),
+        *std_columns(compat),
         F.col("net").alias("target"),
     )
     complete = F.lit(True)

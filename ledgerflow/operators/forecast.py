@@ -108,15 +108,17 @@ def seasonal_forecast_noisy(
     return _seasonal_output(d, raw_in, raw_out, days)
 
 
-def net_flow_split(fc: DataFrame) -> DataFrame:
+def net_flow_split(fc: DataFrame, compat: bool = False) -> DataFrame:
     """Split each forecast net into inflow and outflow at a fixed 0.6 inflow share of the gross flow:
-    a positive net n gives 5n in and 4n out, a negative one 4|n| in and 5|n| out."""
+    a positive net n gives 5n in and 4n out, a negative one 4|n| in and 5|n| out. ``compat`` reproduces
+    the original, whose divisor turns negative for a negative net so that both flows clamp to 0."""
     n = F.col("predicted_net_flow")
     a = F.abs(n)
     big, small = r2(a * F.lit(5)), r2(a * F.lit(4))
     zero = F.lit(0).cast("decimal(18,2)")
-    return fc.withColumn("predicted_inflow", F.when(n > 0, big).when(n < 0, small).otherwise(zero)).withColumn(
-        "predicted_outflow", F.when(n > 0, small).when(n < 0, big).otherwise(zero)
+    negative_in, negative_out = (zero, zero) if compat else (small, big)
+    return fc.withColumn("predicted_inflow", F.when(n > 0, big).when(n < 0, negative_in).otherwise(zero)).withColumn(
+        "predicted_outflow", F.when(n > 0, small).when(n < 0, negative_out).otherwise(zero)
     )
 
 

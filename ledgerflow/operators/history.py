@@ -139,9 +139,10 @@ def daily_aggregate(rows: DataFrame) -> DataFrame:
     )
 
 
-def daily_flows(tx: DataFrame, as_of: _dt.date, days: int = SERIES_DAYS) -> DataFrame:
-    """Per ledger and active day of the last ``days`` days: inflow, outflow, count and net."""
-    return daily_aggregate(valid_transactions(tx, as_of, days=days))
+def daily_flows(tx: DataFrame, as_of: _dt.date, days: int = SERIES_DAYS, compat: bool = False) -> DataFrame:
+    """Per ledger and active day of the last ``days`` days: inflow, outflow, count and net.
+    ``compat`` leaves the window open after ``as_of``, as the original forecast preparation did."""
+    return daily_aggregate(valid_transactions(tx, as_of, days=days, open_end=compat))
 
 
 def densify(daily: DataFrame) -> DataFrame:
@@ -159,9 +160,9 @@ def densify(daily: DataFrame) -> DataFrame:
     )
 
 
-def daily_flows_dense(tx: DataFrame, as_of: _dt.date, days: int = SERIES_DAYS) -> DataFrame:
+def daily_flows_dense(tx: DataFrame, as_of: _dt.date, days: int = SERIES_DAYS, compat: bool = False) -> DataFrame:
     """The daily flows with zero rows for idle days, from each ledger's first to last active day."""
-    return densify(daily_flows(tx, as_of, days))
+    return densify(daily_flows(tx, as_of, days, compat))
 
 
 def daily_cumulative(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS) -> DataFrame:
@@ -276,9 +277,10 @@ def monthly_summary(flows: DataFrame) -> DataFrame:
     )
 
 
-def monthly_trend_12m(tx: DataFrame, as_of: _dt.date, months: int = 12) -> DataFrame:
-    """Per ledger and 'YYYY-MM' month of the last ``months`` calendar months: flows and running net."""
-    rows = valid_transactions(tx, as_of, months=months)
+def monthly_trend_12m(tx: DataFrame, as_of: _dt.date, months: int = 12, compat: bool = False) -> DataFrame:
+    """Per ledger and 'YYYY-MM' month of the last ``months`` calendar months: flows and running net.
+    ``compat`` leaves the window open after ``as_of``, as the original dashboard did."""
+    rows = valid_transactions(tx, as_of, months=months, open_end=compat)
     m = rows.groupBy("entity_id", F.date_format("transaction_date", "yyyy-MM").alias("month")).agg(
         msum(inflow_amount()).alias("inflows"), msum(outflow_amount()).alias("outflows")
     )
@@ -402,9 +404,10 @@ def most_reliable_categories(stats: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("entity_id", "rank", "category", "transaction_type", "reliability_score", "total")
 
 
-def category_breakdown(tx: DataFrame, as_of: _dt.date, days: int = 90) -> DataFrame:
-    """Per ledger over the last ``days`` days: total per category and direction and its share of the direction."""
-    rows = valid_transactions(tx, as_of, days=days)
+def category_breakdown(tx: DataFrame, as_of: _dt.date, days: int = 90, compat: bool = False) -> DataFrame:
+    """Per ledger over the last ``days`` days: total per category and direction and its share of the direction.
+    ``compat`` leaves the window open after ``as_of``, as the original dashboard did."""
+    rows = valid_transactions(tx, as_of, days=days, open_end=compat)
     g = rows.groupBy("entity_id", "category", "transaction_type").agg(msum("amount").alias("total"))
     direction_total = F.sum("total").over(Window.partitionBy("entity_id", "transaction_type"))
     share = F.when(direction_total == 0, F.lit(None).cast("double")).otherwise(

@@ -51,20 +51,25 @@ def working_capital(ar: DataFrame, ap: DataFrame) -> DataFrame:
     )
 
 
-def cash_flow_impact(ar: DataFrame, ap: DataFrame, as_of: _dt.date, shares: dict[int, str] = COLLECTION_SHARE) -> DataFrame:
-    """For each horizon: a share of open receivables collected, payables due by then, and the net."""
+def cash_flow_impact(
+    ar: DataFrame, ap: DataFrame, as_of: _dt.date, shares: dict[int, str] = COLLECTION_SHARE, compat: bool = False
+) -> DataFrame:
+    """For each horizon: a share of open receivables collected, payables due by then, and the net.
+
+    ``compat`` reproduces the original application: days until due one short and no 7-day payments."""
     ar_rows = conformed_invoices(ar).select(
         "entity_id", F.when(is_open(), F.col("outstanding_amount")).otherwise(_z()).alias("ar"),
         F.lit(None).cast("int").alias("u"), _z().alias("ap"),
     )
     ap_rows = conformed_invoices(ap).select(
-        "entity_id", _z().alias("ar"), P.days_until_due(as_of).alias("u"),
+        "entity_id", _z().alias("ar"), P.days_until_due(as_of, compat).alias("u"),
         F.when(is_open(), F.col("outstanding_amount")).otherwise(_z()).alias("ap"),
     )
     rows = ar_rows.unionByName(ap_rows)
     aggs = [msum("ar").alias("_r")]
     for n in shares:
-        aggs.append(msum(F.when(F.col("u") <= n, F.col("ap"))).alias(f"_p{n}"))
+        due = F.lit(False) if compat and n == 7 else F.col("u") <= n
+        aggs.append(msum(F.when(due, F.col("ap"))).alias(f"_p{n}"))
     per = rows.groupBy("entity_id").agg(*aggs)
     horizons = F.array(
         *[F.struct(F.lit(n).alias("h"), F.lit(shares[n]).cast("decimal(5,4)").alias("s"), F.col(f"_p{n}").alias("p")) for n in shares]
@@ -79,9 +84,12 @@ def cash_flow_impact(ar: DataFrame, ap: DataFrame, as_of: _dt.date, shares: dict
     return out.withColumn("net_cash_flow", money(F.col("expected_collections") - F.col("expected_payments")))
 
 
-def key_metrics(tx: DataFrame, ar: DataFrame, ap: DataFrame, as_of: _dt.date, days: int = 30) -> DataFrame:
-    """Last ``days`` days' inflow, outflow and net with its sign, and open receivable and payable balances."""
-    flows = valid_transactions(tx, as_of, days=days).select(
+def key_metrics(
+    tx: DataFrame, ar: DataFrame, ap: DataFrame, as_of: _dt.date, days: int = 30, compat: bool = False
+) -> DataFrame:
+    """Last ``days`` days' inflow, outflow and net with its sign, and open receivable and payable balances.
+    ``compat`` leaves the window open after ``as_of``, as the original dashboard did."""
+    flows = valid_transactions(tx, as_of, days=days, open_end=compat).select(
         "entity_id",
         F.coalesce(inflow_amount(), _z()).alias("i"),
         F.coalesce(outflow_amount(), _z()).alias("o"),

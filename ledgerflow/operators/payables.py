@@ -65,8 +65,11 @@ def vendor_profile(vendors: DataFrame) -> DataFrame:
     )
 
 
-def days_until_due(as_of: _dt.date) -> F.Column:
-    return F.datediff(F.col("due_date"), as_date(as_of)).cast("int")
+def days_until_due(as_of: _dt.date, compat: bool = False) -> F.Column:
+    """Whole days from ``as_of`` to the due date. ``compat`` counts one day short, as the original did by
+    flooring a time difference taken after midnight (an invoice due today reads as overdue)."""
+    u = F.datediff(F.col("due_date"), as_date(as_of))
+    return (u - 1 if compat else u).cast("int")
 
 
 def open_payables(ap: DataFrame) -> DataFrame:
@@ -74,18 +77,18 @@ def open_payables(ap: DataFrame) -> DataFrame:
     return conformed_invoices(ap).where(is_open()).select(*OPEN_PAYABLE_COLUMNS).orderBy("due_date")
 
 
-def payables_base(ap: DataFrame, vendors: DataFrame, as_of: _dt.date) -> DataFrame:
-    inv = conformed_invoices(ap).withColumn("days_until_due", days_until_due(as_of))
+def payables_base(ap: DataFrame, vendors: DataFrame, as_of: _dt.date, compat: bool = False) -> DataFrame:
+    inv = conformed_invoices(ap).withColumn("days_until_due", days_until_due(as_of, compat))
     return inv.join(vendor_profile(vendors), ["entity_id", "vendor_id"], "left")
 
 
-def ap_enriched(ap: DataFrame, vendors: DataFrame, as_of: _dt.date) -> DataFrame:
-    return payables_base(ap, vendors, as_of).select(*ENRICHED_COLUMNS)
+def ap_enriched(ap: DataFrame, vendors: DataFrame, as_of: _dt.date, compat: bool = False) -> DataFrame:
+    return payables_base(ap, vendors, as_of, compat).select(*ENRICHED_COLUMNS)
 
 
-def ap_summary(ap: DataFrame, as_of: _dt.date) -> DataFrame:
+def ap_summary(ap: DataFrame, as_of: _dt.date, compat: bool = False) -> DataFrame:
     """Invoiced, paid, payment rate, and open balance, count and balances due within 30 and 60 days or overdue."""
-    inv = conformed_invoices(ap).withColumn("_u", days_until_due(as_of))
+    inv = conformed_invoices(ap).withColumn("_u", days_until_due(as_of, compat))
     o = is_open()
     bal = F.col("outstanding_amount")
     u = F.col("_u")
@@ -115,10 +118,10 @@ def ap_summary(ap: DataFrame, as_of: _dt.date) -> DataFrame:
     )
 
 
-def ap_aging(ap: DataFrame, as_of: _dt.date) -> DataFrame:
+def ap_aging(ap: DataFrame, as_of: _dt.date, compat: bool = False) -> DataFrame:
     """Open payables in six days-until-due buckets, empty buckets as zeros."""
     inv = conformed_invoices(ap).where(is_open())
-    u = days_until_due(as_of)
+    u = days_until_due(as_of, compat)
     bucket = (
         F.when(u < 0, "overdue")
         .when(u <= 7, "due_this_week")
@@ -174,11 +177,18 @@ def largest_outstanding_vendors(stats: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("entity_id", "rank", "vendor_id", "vendor_name", "outstanding_amount", "total_invoiced")
 
 
-def payment_schedule(ap: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Open payables ranked for payment, most overdue first (ties by id), with pay date, amount and priority."""
-    inv = conformed_invoices(ap).where(is_open()).withColumn("days_until_due", days_until_due(as_of))
-    inv = inv.select("id", "entity_id", "vendor_name", "invoice_number", "due_date", "days_until_due", "outstanding_amount")
-    ranked = sequential_rank(inv, "entity_id", ["days_until_due", "id"], "payment_rank")
+def payment_schedule(ap: DataFrame, as_of: _dt.date, compat: bool = False) -> DataFrame:
+    """Open payables ranked for payment, most overdue first (ties by id), with pay date, amount and priority.
+
+    ``compat`` reproduces the original order, which scores an overdue invoice 1000 − u and so puts it
+    last, and its one-day-short count of days until due."""
+    inv = conformed_invoices(ap).where(is_open()).withColumn("days_until_due", days_until_due(as_of, compat))
+    u0 = F.col("days_until_due")
+    inv = inv.select(
+        "id", "entity_id", "vendor_name", "invoice_number", "due_date", "days_until_due", "outstanding_amount",
+        (F.when(u0 < 0, F.lit(1000) - u0).otherwise(u0) if compat else u0).alias("_order"),
+    )
+    ranked = sequential_rank(inv, "entity_id", ["_order", "id"], "payment_rank")
     u = F.col("days_until_due")
     priority = F.when(u < 7, "High").when(u < 30, "Medium").otherwise("Low")
     return ranked.select(
@@ -195,10 +205,10 @@ def payment_schedule(ap: DataFrame, as_of: _dt.date) -> DataFrame:
     )
 
 
-def scheduled_payments(ap: DataFrame, as_of: _dt.date) -> DataFrame:
+def scheduled_payments(ap: DataFrame, as_of: _dt.date, compat: bool = False) -> DataFrame:
     """Open payables with pay date, amount and priority, without the rank (for the weekly and total rollups)."""
     inv = conformed_invoices(ap).where(is_open())
-    u = days_until_due(as_of)
+    u = days_until_due(as_of, compat)
     return inv.select(
         "entity_id",
         F.col("outstanding_amount").alias("amount"),
@@ -220,10 +230,12 @@ def payments_totals(schedule: DataFrame) -> DataFrame:
     )
 
 
-def cash_requirements(ap: DataFrame, as_of: _dt.date, horizons: tuple[int, ...] = HORIZONS) -> DataFrame:
+def cash_requirements(
+    ap: DataFrame, as_of: _dt.date, horizons: tuple[int, ...] = HORIZONS, compat: bool = False
+) -> DataFrame:
     """Open payable balance due immediately (overdue) and within each horizon, and cumulative needs."""
     inv = conformed_invoices(ap).where(is_open())
-    u = days_until_due(as_of)
+    u = days_until_due(as_of, compat)
     bal = F.col("outstanding_amount")
     aggs = [msum(F.when(u < 0, bal)).alias("immediate")]
     aggs += [msum(F.when((u >= 0) & (u <= n), bal)).alias(f"next_{n}_days") for n in horizons]

@@ -1,7 +1,9 @@
 """Runnable jobs: each reads the ledger tables under ``path`` and returns one result DataFrame.
 
 Every job has the form ``job(spark, path, as_of=None, **options)``. ``as_of`` defaults as described in
-:mod:`ledgerflow.session`. Nothing is collected; callers decide whether to show, count or write.
+:mod:`ledgerflow.session`. Jobs with a ``compat`` option reproduce, when it is set, the arithmetic of the
+original application where that had a defect (see the operator's docstring). Nothing is collected;
+callers decide whether to show, count or write.
 """
 
 from __future__ import annotations
@@ -66,12 +68,12 @@ def summary_stats(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFra
     return H.summary_stats(_tx(spark, path), resolve_as_of(spark, as_of))
 
 
-def daily_flows(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
-    return H.daily_flows(_tx(spark, path), resolve_as_of(spark, as_of))
+def daily_flows(spark: SparkSession, path: str, as_of: AsOf = None, compat: bool = False) -> DataFrame:
+    return H.daily_flows(_tx(spark, path), resolve_as_of(spark, as_of), compat=compat)
 
 
-def daily_flows_dense(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
-    return H.daily_flows_dense(_tx(spark, path), resolve_as_of(spark, as_of))
+def daily_flows_dense(spark: SparkSession, path: str, as_of: AsOf = None, compat: bool = False) -> DataFrame:
+    return H.daily_flows_dense(_tx(spark, path), resolve_as_of(spark, as_of), compat=compat)
 
 
 def monthly_type_stats(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
@@ -86,8 +88,8 @@ def monthly_summary(spark: SparkSession, path: str, as_of: AsOf = None) -> DataF
     return H.monthly_summary(monthly_flows(spark, path, as_of))
 
 
-def monthly_trend_12m(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
-    return H.monthly_trend_12m(_tx(spark, path), resolve_as_of(spark, as_of))
+def monthly_trend_12m(spark: SparkSession, path: str, as_of: AsOf = None, compat: bool = False) -> DataFrame:
+    return H.monthly_trend_12m(_tx(spark, path), resolve_as_of(spark, as_of), compat=compat)
 
 
 def seasonal_index(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
@@ -130,8 +132,8 @@ def most_reliable_categories(spark: SparkSession, path: str, as_of: AsOf = None)
     return H.most_reliable_categories(category_stats(spark, path, as_of))
 
 
-def category_breakdown(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
-    return H.category_breakdown(_tx(spark, path), resolve_as_of(spark, as_of))
+def category_breakdown(spark: SparkSession, path: str, as_of: AsOf = None, compat: bool = False) -> DataFrame:
+    return H.category_breakdown(_tx(spark, path), resolve_as_of(spark, as_of), compat=compat)
 
 
 def recurring_stats(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
@@ -216,16 +218,16 @@ def open_payables(spark: SparkSession, path: str) -> DataFrame:
     return P.open_payables(_ap(spark, path))
 
 
-def ap_enriched(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
-    return P.ap_enriched(_ap(spark, path), _vendors(spark, path), resolve_as_of(spark, as_of))
+def ap_enriched(spark: SparkSession, path: str, as_of: AsOf = None, compat: bool = False) -> DataFrame:
+    return P.ap_enriched(_ap(spark, path), _vendors(spark, path), resolve_as_of(spark, as_of), compat=compat)
 
 
-def ap_summary(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
-    return P.ap_summary(_ap(spark, path), resolve_as_of(spark, as_of))
+def ap_summary(spark: SparkSession, path: str, as_of: AsOf = None, compat: bool = False) -> DataFrame:
+    return P.ap_summary(_ap(spark, path), resolve_as_of(spark, as_of), compat=compat)
 
 
-def ap_aging(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
-    return P.ap_aging(_ap(spark, path), resolve_as_of(spark, as_of))
+def ap_aging(spark: SparkSession, path: str, as_of: AsOf = None, compat: bool = False) -> DataFrame:
+    return P.ap_aging(_ap(spark, path), resolve_as_of(spark, as_of), compat=compat)
 
 
 def vendor_stats(spark: SparkSession, path: str) -> DataFrame:
@@ -240,8 +242,8 @@ def largest_outstanding_vendors(spark: SparkSession, path: str) -> DataFrame:
     return P.largest_outstanding_vendors(vendor_stats(spark, path))
 
 
-def payment_schedule(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
-    return P.payment_schedule(_ap(spark, path), resolve_as_of(spark, as_of))
+def payment_schedule(spark: SparkSession, path: str, as_of: AsOf = None, compat: bool = False) -> DataFrame:
+    return P.payment_schedule(_ap(spark, path), resolve_as_of(spark, as_of), compat=compat)
 
 
 def payments_weekly(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
@@ -252,8 +254,8 @@ def payments_totals(spark: SparkSession, path: str, as_of: AsOf = None) -> DataF
     return P.payments_totals(P.scheduled_payments(_ap(spark, path), resolve_as_of(spark, as_of)))
 
 
-def cash_requirements(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
-    return P.cash_requirements(_ap(spark, path), resolve_as_of(spark, as_of))
+def cash_requirements(spark: SparkSession, path: str, as_of: AsOf = None, compat: bool = False) -> DataFrame:
+    return P.cash_requirements(_ap(spark, path), resolve_as_of(spark, as_of), compat=compat)
 
 
 # ----------------------------------------------------------------------------------------- liquidity
@@ -263,12 +265,12 @@ def working_capital(spark: SparkSession, path: str) -> DataFrame:
     return L.working_capital(_ar(spark, path), _ap(spark, path))
 
 
-def cash_flow_impact(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
-    return L.cash_flow_impact(_ar(spark, path), _ap(spark, path), resolve_as_of(spark, as_of))
+def cash_flow_impact(spark: SparkSession, path: str, as_of: AsOf = None, compat: bool = False) -> DataFrame:
+    return L.cash_flow_impact(_ar(spark, path), _ap(spark, path), resolve_as_of(spark, as_of), compat=compat)
 
 
-def key_metrics(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
-    return L.key_metrics(_tx(spark, path), _ar(spark, path), _ap(spark, path), resolve_as_of(spark, as_of))
+def key_metrics(spark: SparkSession, path: str, as_of: AsOf = None, compat: bool = False) -> DataFrame:
+    return L.key_metrics(_tx(spark, path), _ar(spark, path), _ap(spark, path), resolve_as_of(spark, as_of), compat=compat)
 
 
 def ar_ap_calendar(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
@@ -278,8 +280,8 @@ def ar_ap_calendar(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFr
 # ------------------------------------------------------------------------------------------ features
 
 
-def _dense(spark: SparkSession, path: str, as_of: AsOf) -> DataFrame:
-    return H.daily_flows_dense(_tx(spark, path), resolve_as_of(spark, as_of))
+def _dense(spark: SparkSession, path: str, as_of: AsOf, compat: bool = False) -> DataFrame:
+    return H.daily_flows_dense(_tx(spark, path), resolve_as_of(spark, as_of), compat=compat)
 
 
 def calendar_features(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
@@ -290,16 +292,16 @@ def lag_features(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFram
     return FE.lag_features(_dense(spark, path, as_of))
 
 
-def rolling_mean_features(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
-    return FE.rolling_mean_features(_dense(spark, path, as_of))
+def rolling_mean_features(spark: SparkSession, path: str, as_of: AsOf = None, compat: bool = False) -> DataFrame:
+    return FE.rolling_mean_features(_dense(spark, path, as_of), compat=compat)
 
 
-def rolling_std_features(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
-    return FE.rolling_std_features(_dense(spark, path, as_of))
+def rolling_std_features(spark: SparkSession, path: str, as_of: AsOf = None, compat: bool = False) -> DataFrame:
+    return FE.rolling_std_features(_dense(spark, path, as_of), compat=compat)
 
 
-def feature_matrix(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
-    return FE.feature_matrix(_dense(spark, path, as_of))
+def feature_matrix(spark: SparkSession, path: str, as_of: AsOf = None, compat: bool = False) -> DataFrame:
+    return FE.feature_matrix(_dense(spark, path, as_of, compat), compat=compat)
 
 
 def train_test_split(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:

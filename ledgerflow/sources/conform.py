@@ -71,9 +71,11 @@ def window_filter(
     days: int | None = None,
     months: int | None = None,
     date_col: str = "transaction_date",
+    open_end: bool = False,
 ) -> DataFrame:
     """Trailing window ending at ``as_of``, both ends inclusive: ``days`` back, or ``months`` calendar
-    months back (clamped to the month end). With neither, no lower bound."""
+    months back (clamped to the month end). With neither, no lower bound. ``open_end`` drops the upper
+    bound, so rows dated after ``as_of`` count too, as the original application's lookbacks did."""
     d = F.col(date_col)
     end = as_date(as_of)
     if days is not None:
@@ -81,8 +83,8 @@ def window_filter(
     elif months is not None:
         start = F.add_months(end, -months)
     else:
-        return df.where(d <= end)
-    return df.where((d >= start) & (d <= end))
+        return df if open_end else df.where(d <= end)
+    return df.where(d >= start) if open_end else df.where((d >= start) & (d <= end))
 
 
 def valid_transactions(
@@ -90,6 +92,7 @@ def valid_transactions(
     as_of: _dt.date | None = None,
     days: int | None = None,
     months: int | None = None,
+    open_end: bool = False,
 ) -> DataFrame:
     """Valid transactions, each id once, optionally restricted to a trailing window ending at ``as_of``.
 
@@ -98,7 +101,7 @@ def valid_transactions(
     """
     rows = tx.where(transaction_rules())
     if as_of is not None:
-        rows = window_filter(rows, as_of, days=days, months=months)
+        rows = window_filter(rows, as_of, days=days, months=months, open_end=open_end)
     rows = rows.dropDuplicates(["id"])
     return rows.withColumn("is_recurring", F.coalesce(F.col("is_recurring"), F.lit(False)))
 
