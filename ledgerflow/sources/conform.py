@@ -102,8 +102,14 @@ def valid_transactions(
     rows = tx.where(transaction_rules())
     if as_of is not None:
         rows = window_filter(rows, as_of, days=days, months=months, open_end=open_end)
+    # The direction travels through the de-duplication as a boolean: with only fixed-width columns left
+    # (when the caller needs no other text), Spark keeps the first-of-each-id step in a hash aggregate
+    # instead of sorting every row on both sides of the shuffle.
+    rows = rows.withColumn("_inflow", F.col("transaction_type") == "inflow").drop("transaction_type")
     rows = rows.dropDuplicates(["id"])
-    return rows.withColumn("is_recurring", F.coalesce(F.col("is_recurring"), F.lit(False)))
+    direction = F.when(F.col("_inflow"), F.lit("inflow")).otherwise(F.lit("outflow"))
+    cols = [direction.alias("transaction_type") if c == "_inflow" else F.col(c) for c in rows.columns]
+    return rows.select(*cols).withColumn("is_recurring", F.coalesce(F.col("is_recurring"), F.lit(False)))
 
 
 def signed_amount() -> Column:
