@@ -26,7 +26,7 @@ from ledgerflow.session import checkpoint_dir, output_dir, resolve_as_of
 from ledgerflow.sources.conform import valid_transactions
 from ledgerflow.sources.sinks import conformed_rows, forecast_save, ledger_load as _ledger_load
 from ledgerflow.sources.sinks import ledger_overwrite as _ledger_overwrite
-from ledgerflow.sources.tables import publish, read_table
+from ledgerflow.sources.tables import publish, publish_all, read_published, read_table
 
 AsOf = str | _dt.date | None
 
@@ -61,8 +61,13 @@ def history_report(spark: SparkSession, path: str, as_of: AsOf = None, root: str
         "recurring_stats": H.recurring_stats(base, d),
         "weekly_volatility": weekly,
     }
-    for name, table in tables.items():
-        publish(table, f"{root}/history_report", name)
+    folder = f"{root}/history_report"
+    publish_all(tables, folder)
+    # The headline is built from the tables just published, so it always agrees with them.
+    summary, flows, season, trend, weekly = (
+        read_published(spark, folder, n)
+        for n in ("summary_stats", "monthly_flows", "seasonal_index", "trend_regression", "weekly_volatility")
+    )
     monthly = H.monthly_summary(flows).select("entity_id", "avg_monthly_net", "monthly_volatility")
     extremes = H.seasonal_extremes(season).select("entity_id", "best_month", "worst_month")
     return (
@@ -104,8 +109,7 @@ def ar_ap_report(spark: SparkSession, path: str, as_of: AsOf = None, root: str |
         "payment_schedule": P.payment_schedule(ap, d),
         "cash_requirements": P.cash_requirements(ap, d),
     }
-    for name, table in tables.items():
-        publish(table, f"{root}/ar_ap_report", name)
+    publish_all(tables, f"{root}/ar_ap_report")
     ars = R.ar_summary(ar, d).select(
         "entity_id",
         F.col("total_outstanding").alias("ar_total_outstanding"),

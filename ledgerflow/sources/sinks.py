@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ledgerflow.functions.calendar import as_date
 from ledgerflow.sources.conform import with_defaults
 from ledgerflow.sources.schemas import ENUMS, LEDGER_TABLES, MONEY, REQUIRED, SCHEMAS
-from ledgerflow.sources.tables import publish, read_published, read_table
+from ledgerflow.sources.tables import publish, publish_all, read_published, read_table
 
 FORECAST_COLUMNS = (
     "entity_id",
@@ -154,9 +154,10 @@ def ledger_load(spark: SparkSession, path: str, root: str) -> DataFrame:
     """Load the five raw ledger tables and publish each whole, its kept rows and its quarantined rows (with
     the rules they break) as the two ``load_status`` partitions of one write; return per table the rows
     read, repeated deliveries dropped, rows quarantined and rows kept, counted from what was published."""
+    tagged = {table: _tag(read_table(spark, path, table), table) for table in LEDGER_TABLES}
+    publish_all(tagged, root, {table: ("load_status",) for table in LEDGER_TABLES})
     stats = []
     for table in LEDGER_TABLES:
-        publish(_tag(read_table(spark, path, table), table), root, table, partition_by=("load_status",))
         loaded = read_published(spark, root, table)
         stats.append(
             loaded.agg(

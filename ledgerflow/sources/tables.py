@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -83,3 +85,14 @@ def read_published(spark: SparkSession, root: str, name: str, schema=None) -> Da
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(where)
+
+
+def publish_all(tables: Mapping[str, DataFrame], root: str, partition_by: Mapping[str, tuple[str, ...]] | None = None) -> dict[str, str]:
+    """Publish several independent tables at once; Spark runs jobs submitted from different threads
+    concurrently, so small tables do not leave the cluster idle while they run one after another."""
+    partition_by = partition_by or {}
+    if not tables:
+        return {}
+    with ThreadPoolExecutor(max_workers=min(8, len(tables))) as pool:
+        futures = {name: pool.submit(publish, df, root, name, partition_by.get(name, ())) for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
