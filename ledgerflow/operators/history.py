@@ -146,17 +146,31 @@ def daily_flows(tx: DataFrame, as_of: _dt.date, days: int = SERIES_DAYS, compat:
 
 
 def densify(daily: DataFrame) -> DataFrame:
-    """Fill every missing day between each ledger's first and last active day with zeros."""
-    spans = daily.groupBy("entity_id").agg(F.min("date").alias("_lo"), F.max("date").alias("_hi"))
-    days = spans.select("entity_id", F.explode(F.sequence("_lo", "_hi")).alias("date"))
+    """Fill every missing day between each ledger's first and last active day with zeros.
+
+    Each active day emits itself and the idle days up to the next active day (``lead`` over the
+    ledger's days, then ``sequence``), so the daily aggregate is computed once and never joined back to
+    itself; the window runs over at most a year of daily rows per ledger.
+    """
+    w = Window.partitionBy("entity_id").orderBy("date")
+    upto = F.coalesce(F.date_sub(F.lead("date").over(w), 1), F.col("date"))
+    spread = daily.withColumn("_upto", upto).select(
+        "entity_id",
+        "inflow",
+        "outflow",
+        "transaction_count",
+        "net",
+        F.posexplode(F.sequence(F.col("date"), F.col("_upto"))).alias("_k", "_day"),
+    )
     z = F.lit(0).cast("decimal(18,2)")
-    return days.join(daily, ["entity_id", "date"], "left").select(
+    active = F.col("_k") == 0
+    return spread.select(
         "entity_id",
-        "date",
-        F.coalesce("inflow", z).alias("inflow"),
-        F.coalesce("outflow", z).alias("outflow"),
-        F.coalesce("transaction_count", F.lit(0).cast("bigint")).alias("transaction_count"),
-        F.coalesce("net", z).alias("net"),
+        F.col("_day").alias("date"),
+        F.when(active, F.col("inflow")).otherwise(z).alias("inflow"),
+        F.when(active, F.col("outflow")).otherwise(z).alias("outflow"),
+        F.when(active, F.col("transaction_count")).otherwise(F.lit(0).cast("bigint")).alias("transaction_count"),
+        F.when(active, F.col("net")).otherwise(z).alias("net"),
     )
 
 
