@@ -59,3 +59,43 @@ def output_dir(spark: SparkSession) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(os.path.dirname(root.rstrip("/")) or root, "ledgerflow-tables")
+
+
+def input_bytes(spark: SparkSession, path: str, tables: tuple[str, ...]) -> int:
+    """Total size on storage of the named ``<table>.parquet`` files or folders under ``path``."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for name in tables:
+        p = jvm.org.apache.hadoop.fs.Path(os.path.join(path, f"{name}.parquet"))
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            total += fs.getContentSummary(p).getLength()
+    return total
+
+
+def recommended_settings(total_input_bytes: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Settings that keep shuffle partitions near ``partition_bytes`` for an input of the given size.
+
+    The initial shuffle partition count follows the input size (parquet expands about three times in
+    memory), and adaptive execution coalesces small partitions, splits skewed ones in sort-merge joins and
+    rebalances skewed partitions of ordinary shuffles.
+    """
+    partitions = max(8, -(-3 * total_input_bytes // partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+    }
+
+
+def apply_recommended_settings(spark: SparkSession, path: str, tables: tuple[str, ...]) -> dict[str, str]:
+    """Size the session's shuffles for the tables under ``path`` and return what was set."""
+    settings = recommended_settings(input_bytes(spark, path, tables))
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    return settings
