@@ -31,8 +31,8 @@ def _order() -> Window:
 
 
 def _trailing(w: int, compat: bool = False) -> Window:
-    """The ``w`` rows before the current one; ``compat`` ends the frame at the current row instead, as
-    the original did, which lets the same-day target leak into its features."""
+    """The ``w`` rows before the current one; ``compat`` ends the frame at the current row instead, the
+    legacy frame, which lets the same-day target leak into its features."""
     return _order().rowsBetween(1 - w, 0) if compat else _order().rowsBetween(-w, -1)
 
 

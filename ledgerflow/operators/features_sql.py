@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feature operators; ``:as_of`` is the statement date."""
+"""Expected-result SQL (DuckDB dialect) for the feature operators; ``:as_of`` is the statement date."""
 
 from __future__ import annotations
 

@@ -110,8 +110,8 @@ def seasonal_forecast_noisy(
 
 def net_flow_split(fc: DataFrame, compat: bool = False) -> DataFrame:
     """Split each forecast net into inflow and outflow at a fixed 0.6 inflow share of the gross flow:
-    a positive net n gives 5n in and 4n out, a negative one 4|n| in and 5|n| out. ``compat`` reproduces
-    the original, whose divisor turns negative for a negative net so that both flows clamp to 0."""
+    a positive net n gives 5n in and 4n out, a negative one 4|n| in and 5|n| out. ``compat`` keeps
+    the legacy split, whose divisor turns negative for a negative net so that both flows clamp to 0."""
     n = F.col("predicted_net_flow")
     a = F.abs(n)
     big, small = r2(a * F.lit(5)), r2(a * F.lit(4))

@@ -141,7 +141,7 @@ def daily_aggregate(rows: DataFrame) -> DataFrame:
 
 def daily_flows(tx: DataFrame, as_of: _dt.date, days: int = SERIES_DAYS, compat: bool = False) -> DataFrame:
     """Per ledger and active day of the last ``days`` days: inflow, outflow, count and net.
-    ``compat`` leaves the window open after ``as_of``, as the original forecast preparation did."""
+    ``compat`` leaves the window open after ``as_of``, as the legacy forecast preparation did."""
     return daily_aggregate(valid_transactions(tx, as_of, days=days, open_end=compat))
 
 
@@ -293,7 +293,7 @@ def monthly_summary(flows: DataFrame) -> DataFrame:
 
 def monthly_trend_12m(tx: DataFrame, as_of: _dt.date, months: int = 12, compat: bool = False) -> DataFrame:
     """Per ledger and 'YYYY-MM' month of the last ``months`` calendar months: flows and running net.
-    ``compat`` leaves the window open after ``as_of``, as the original dashboard did."""
+    ``compat`` leaves the window open after ``as_of``, as the legacy dashboard did."""
     rows = valid_transactions(tx, as_of, months=months, open_end=compat)
     m = rows.groupBy("entity_id", F.date_format("transaction_date", "yyyy-MM").alias("month")).agg(
         msum(inflow_amount()).alias("inflows"), msum(outflow_amount()).alias("outflows")
@@ -420,7 +420,7 @@ def most_reliable_categories(stats: DataFrame, k: int = 10) -> DataFrame:
 
 def category_breakdown(tx: DataFrame, as_of: _dt.date, days: int = 90, compat: bool = False) -> DataFrame:
     """Per ledger over the last ``days`` days: total per category and direction and its share of the direction.
-    ``compat`` leaves the window open after ``as_of``, as the original dashboard did."""
+    ``compat`` leaves the window open after ``as_of``, as the legacy dashboard did."""
     rows = valid_transactions(tx, as_of, days=days, open_end=compat)
     g = rows.groupBy("entity_id", "category", "transaction_type").agg(msum("amount").alias("total"))
     direction_total = F.sum("total").over(Window.partitionBy("entity_id", "transaction_type"))

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the history operators, over the raw tables as views of their names.
+"""Expected-result SQL (DuckDB dialect) for the history operators, over the raw tables as views of their names.
 
 Each constant states in plain SQL what the matching operator in :mod:`ledgerflow.operators.history`
 returns; the tests run both and compare. ``:as_of`` stands for the statement date (see :func:`render`).
@@ -10,7 +10,7 @@ import datetime as _dt
 
 
 def render(sql: str, as_of: _dt.date | str) -> str:
-    """Put the statement date into a reference query."""
+    """Put the statement date into an expected-result query."""
     return sql.replace(":as_of", f"DATE '{as_of}'")
 
 

@@ -56,7 +56,7 @@ def cash_flow_impact(
 ) -> DataFrame:
     """For each horizon: a share of open receivables collected, payables due by then, and the net.
 
-    ``compat`` reproduces the original application: days until due one short and no 7-day payments."""
+    ``compat`` keeps the legacy rules: days until due one short and no 7-day payments."""
     ar_rows = conformed_invoices(ar).select(
         "entity_id", F.when(is_open(), F.col("outstanding_amount")).otherwise(_z()).alias("ar"),
         F.lit(None).cast("int").alias("u"), _z().alias("ap"),
@@ -88,7 +88,7 @@ def key_metrics(
     tx: DataFrame, ar: DataFrame, ap: DataFrame, as_of: _dt.date, days: int = 30, compat: bool = False
 ) -> DataFrame:
     """Last ``days`` days' inflow, outflow and net with its sign, and open receivable and payable balances.
-    ``compat`` leaves the window open after ``as_of``, as the original dashboard did."""
+    ``compat`` leaves the window open after ``as_of``, as the legacy dashboard did."""
     flows = valid_transactions(tx, as_of, days=days, open_end=compat).select(
         "entity_id",
         F.coalesce(inflow_amount(), _z()).alias("i"),

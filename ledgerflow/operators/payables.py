@@ -66,8 +66,8 @@ def vendor_profile(vendors: DataFrame) -> DataFrame:
 
 
 def days_until_due(as_of: _dt.date, compat: bool = False) -> F.Column:
-    """Whole days from ``as_of`` to the due date. ``compat`` counts one day short, as the original did by
-    flooring a time difference taken after midnight (an invoice due today reads as overdue)."""
+    """Whole days from ``as_of`` to the due date. ``compat`` counts one day short, the legacy rule
+    of flooring a time difference taken after midnight (an invoice due today reads as overdue)."""
     u = F.datediff(F.col("due_date"), as_date(as_of))
     return (u - 1 if compat else u).cast("int")
 
@@ -180,8 +180,8 @@ def largest_outstanding_vendors(stats: DataFrame, k: int = 5) -> DataFrame:
 def payment_schedule(ap: DataFrame, as_of: _dt.date, compat: bool = False) -> DataFrame:
     """Open payables ranked for payment, most overdue first (ties by id), with pay date, amount and priority.
 
-    ``compat`` reproduces the original order, which scores an overdue invoice 1000 − u and so puts it
-    last, and its one-day-short count of days until due."""
+    ``compat`` keeps the legacy order, which scores an overdue invoice 1000 − u and so puts it
+    last, and the legacy one-day-short count of days until due."""
     inv = conformed_invoices(ap).where(is_open()).withColumn("days_until_due", days_until_due(as_of, compat))
     u0 = F.col("days_until_due")
     inv = inv.select(

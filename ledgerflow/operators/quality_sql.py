@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality rule counts."""
+"""Expected-result SQL (DuckDB dialect) for the data-quality rule counts."""
 
 from __future__ import annotations
 

@@ -2,7 +2,7 @@
 
 Every job has the form ``job(spark, path, as_of=None, **options)``. ``as_of`` defaults as described in
 :mod:`ledgerflow.session`. Jobs with a ``compat`` option reproduce, when it is set, the arithmetic of the
-original application where that had a defect (see the operator's docstring). Nothing is collected;
+legacy rules where those differ (see the operator's docstring). Nothing is collected;
 callers decide whether to show, count or write.
 """
 

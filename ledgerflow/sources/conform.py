@@ -75,7 +75,7 @@ def window_filter(
 ) -> DataFrame:
     """Trailing window ending at ``as_of``, both ends inclusive: ``days`` back, or ``months`` calendar
     months back (clamped to the month end). With neither, no lower bound. ``open_end`` drops the upper
-    bound, so rows dated after ``as_of`` count too, as the original application's lookbacks did."""
+    bound, so rows dated after ``as_of`` count too, as the legacy lookbacks did."""
     d = F.col(date_col)
     end = as_date(as_of)
     if days is not None:

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with rows from a reference query."""
+"""Order-insensitive comparison of a Spark result with rows from an expected-result query."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Both modes of each switch that reproduces a defect of the original application."""
+"""Both modes of each switch that keeps a legacy rule."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""History operators against their reference SQL, on the regular and the odd tables."""
+"""History operators against their expected-result SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, name, sql, key, folder):
+def test_matches_expected_sql(spark, name, sql, key, folder):
     from .conftest import data_root
 
     path = f"{data_root()}/{folder}"

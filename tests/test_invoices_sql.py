@@ -1,4 +1,4 @@
-"""Receivables, payables and liquidity operators against their reference SQL."""
+"""Receivables, payables and liquidity operators against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -51,7 +51,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,key,dated", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, name, sql, key, dated, folder):
+def test_matches_expected_sql(spark, name, sql, key, dated, folder):
     path = f"{data_root()}/{folder}"
     rel = duck(path).sql(history_sql.render(sql, AS_OF))
     want = rel.fetchall()

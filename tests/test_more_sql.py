@@ -1,4 +1,4 @@
-"""Features, forecast baselines, quality counts and report headlines against their reference SQL."""
+"""Features, forecast baselines, quality counts and report headlines against their expected-result SQL."""
 
 from __future__ import annotations
 
@@ -37,7 +37,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,sql,key,module,dated", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference(spark, name, sql, key, module, dated, folder):
+def test_matches_expected_sql(spark, name, sql, key, module, dated, folder):
     path = f"{data_root()}/{folder}"
     rel = duck(path).sql(history_sql.render(sql, AS_OF))
     want = rel.fetchall()
