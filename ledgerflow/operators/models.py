@@ -47,16 +47,17 @@ def fit_models(
     split_fm: DataFrame,
     seed: int = 42,
     num_trees: int = 100,
-    max_depth: int = 8,
+    max_depth: int = 5,
     linear: bool = True,
     forest: bool = True,
+    min_rows_per_leaf: int = 5,
 ) -> PooledModels:
     """Fit the models on the training rows of all eligible ledgers (one pooled fit each)."""
     scaled = _assemble(FE.scaled_wide(split_fm)).persist(StorageLevel.MEMORY_AND_DISK)
     train = scaled.where(F.col("split") == "train")
     return PooledModels(
         linear=_fit_linear(train) if linear else None,
-        forest=_fit_forest(train, seed, num_trees, max_depth) if forest else None,
+        forest=_fit_forest(train, seed, num_trees, max_depth, min_rows_per_leaf) if forest else None,
         scaled=scaled,
     )
 
@@ -74,7 +75,9 @@ def _fit_linear(train: DataFrame):
     ).fit(train)
 
 
-def _fit_forest(train: DataFrame, seed: int, num_trees: int, max_depth: int):
+def _fit_forest(train: DataFrame, seed: int, num_trees: int, max_depth: int, min_rows_per_leaf: int):
+    """100 trees over all 34 features. Shallow trees with a few rows per leaf generalise best on a year of
+    daily rows per ledger (deeper ones fit the noise of single days); both are arguments."""
     return RandomForestRegressor(
         featuresCol=FOREST_VECTOR,
         labelCol="target",
@@ -82,6 +85,7 @@ def _fit_forest(train: DataFrame, seed: int, num_trees: int, max_depth: int):
         numTrees=num_trees,
         maxDepth=max_depth,
         featureSubsetStrategy="all",
+        minInstancesPerNode=min_rows_per_leaf,
         seed=seed,
         # Node statistics gathered per task and pass; small enough for many concurrent tasks per executor.
         maxMemoryInMB=64,

@@ -110,3 +110,14 @@ def test_seasonal_noise_is_seeded_and_scaled(spark):
         if r["n"] >= 100 and s > 0:
             assert abs(r["m"]) <= 4 * s * np.sqrt(2 / r["n"])
             assert abs(r["s"] - s * np.sqrt(2)) <= 0.25 * s * np.sqrt(2)
+
+
+def test_ensemble_beats_predicting_yesterday(spark, split_fm):
+    models = MO.fit_models(split_fm)
+    mae = {r["model"]: r["mae"] for r in MO.model_metrics(models).collect()}
+    naive = (
+        split_fm.where("split = 'validation'")
+        .agg(F.avg(F.abs(F.col("target") - F.col("net_flow_lag_1")).cast("double")))
+        .first()[0]
+    )
+    assert mae["ensemble"] <= naive
