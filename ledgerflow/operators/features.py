@@ -9,6 +9,8 @@ its own features.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,51 +111,51 @@ def train_test_split(fm: DataFrame) -> DataFrame:
     return with_split(fm).select("entity_id", "date", "split")
 
 
-def scaling_columns(features=FEATURES) -> list[Column]:
-    """Per-ledger z-scores from the training rows' mean and population std; constant columns only centred."""
-    whole = Window.partitionBy("entity_id")
-    train = F.col("split") == "train"
-    cols = []
-    for name in features:
-        x = F.col(name).cast("double")
-        m = F.avg(F.when(train, x)).over(whole)
-        sd = F.stddev_pop(F.when(train, x)).over(whole)
-        cols.append(F.when(sd == 0, x - m).otherwise((x - m) / sd).alias(name))
-    return cols
+def feature_array() -> Column:
+    """The 34 features, in order, as one array of doubles."""
+    return F.array(*[F.col(name).cast("double") for name in FEATURES])
 
 
-def scaled_wide(split_fm: DataFrame) -> DataFrame:
-    """Split feature rows with every feature replaced by its per-ledger z-score and a double target."""
-    return split_fm.select(
-        "entity_id", "date", "split", *scaling_columns(), F.col("target").cast("double").alias("target")
+def scaling_stats(split_fm: DataFrame) -> DataFrame:
+    """Per ledger: training-row mean and population std of every feature, as two arrays.
+
+    One MLlib ``Summarizer`` aggregate computes the mean and variance vectors of all 34 features per
+    ledger (partial-then-final, like any aggregate); the sample variance is turned into the population
+    one with the ledger's training row count.
+    """
+    train = split_fm.where(F.col("split") == "train").select("entity_id", array_to_vector(feature_array()).alias("_v"))
+    summary = Summarizer.metrics("mean", "variance", "count").summary(F.col("_v"))
+    s = train.groupBy("entity_id").agg(summary.alias("_s"))
+    n = F.col("_s.count").cast("double")
+    return s.select(
+        "entity_id",
+        vector_to_array(F.col("_s.mean")).alias("_mean"),
+        F.transform(vector_to_array(F.col("_s.variance")), lambda v: F.sqrt(v * (n - 1) / n)).alias("_sd"),
     )
 
 
-def scaling_stats(split_fm: DataFrame) -> DataFrame:
-    """Per ledger and feature: training mean and population std, for scoring new rows the same way."""
-    train = split_fm.where(F.col("split") == "train")
-    aggs = []
-    for name in FEATURES:
-        x = F.col(name).cast("double")
-        aggs += [F.avg(x).alias(f"{name}__m"), F.stddev_pop(x).alias(f"{name}__sd")]
-    return train.groupBy("entity_id").agg(*aggs)
+def scaled_array(values: Column, mean: Column, sd: Column) -> Column:
+    """Element-wise z-scores; a feature whose training std is 0 is only centred."""
+    centred = F.zip_with(values, mean, lambda x, m: x - m)
+    return F.zip_with(centred, sd, lambda c, s: F.when(s == 0, c).otherwise(c / s))
 
 
 def apply_scaling(rows: DataFrame, stats: DataFrame) -> DataFrame:
-    """Scale new feature rows with the stored per-ledger training statistics."""
-    j = rows.join(stats, "entity_id")
+    """Replace the named features of ``rows`` by one array ``scaled`` of their per-ledger z-scores."""
     keep = [c for c in rows.columns if c not in FEATURES]
-    scaled = []
-    for name in FEATURES:
-        x, m, sd = F.col(name).cast("double"), F.col(f"{name}__m"), F.col(f"{name}__sd")
-        scaled.append(F.when(sd == 0, x - m).otherwise((x - m) / sd).alias(name))
-    return j.select(*keep, *scaled)
+    j = rows.select(*keep, feature_array().alias("_x")).join(stats, "entity_id")
+    return j.select(*keep, scaled_array(F.col("_x"), F.col("_mean"), F.col("_sd")).alias("scaled"))
+
+
+def scaled_wide(split_fm: DataFrame) -> DataFrame:
+    """Split feature rows with the per-ledger z-scores of all 34 features in one array and a double target."""
+    rows = split_fm.select("entity_id", "date", "split", *FEATURES, F.col("target").cast("double").alias("target"))
+    return apply_scaling(rows, scaling_stats(split_fm))
 
 
 def scaled_features(split_fm: DataFrame) -> DataFrame:
     """Long form of the scaled matrix: one row per ledger, date and feature."""
-    wide = scaled_wide(split_fm)
-    pairs = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(n).alias("value")) for n in FEATURES])
-    return wide.select("entity_id", "date", F.explode(pairs).alias("_f")).select(
-        "entity_id", "date", "_f.feature", "_f.value"
+    names = F.array(*[F.lit(n) for n in FEATURES])
+    return scaled_wide(split_fm).select("entity_id", "date", F.posexplode("scaled").alias("_i", "value")).select(
+        "entity_id", "date", F.element_at(names, F.col("_i") + 1).alias("feature"), "value"
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,9 +38,14 @@ class PooledModels:
     scaled: DataFrame
 
 
+NON_NET_POSITIONS = tuple(FE.FEATURES.index(f) for f in FE.NON_NET_FEATURES)
+
+
 def _assemble(df: DataFrame) -> DataFrame:
-    df = VectorAssembler(inputCols=list(FE.NON_NET_FEATURES), outputCol=LINEAR_VECTOR).transform(df)
-    return VectorAssembler(inputCols=list(FE.FEATURES), outputCol=FOREST_VECTOR).transform(df)
+    """Model vectors from the scaled feature array: all 34 for the forest, the 25 non-net ones for the
+    least-squares model."""
+    linear = array_to_vector(F.array(*[F.col("scaled")[i] for i in NON_NET_POSITIONS]))
+    return df.withColumn(LINEAR_VECTOR, linear).withColumn(FOREST_VECTOR, array_to_vector(F.col("scaled")))
 
 
 def fit_models(
@@ -187,8 +192,7 @@ def forecast_rows(split_fm: DataFrame, models: PooledModels, model: str = "ensem
         "*", F.posexplode(F.sequence(F.lit(1), F.lit(days))).alias("_i", "_k")
     ).withColumn("date", F.date_add("date", F.col("_k")))
     future = future.select(*[c for c in future.columns if c not in ("split",)], *calendar_columns("date"))
-    stats = FE.scaling_stats(split_fm)
-    scaled = FE.apply_scaling(future, stats)
+    scaled = FE.apply_scaling(future, FE.scaling_stats(split_fm))
     scored = _score(models, _assemble(scaled))
     pred_col = {"linear_regression": "linear_prediction", "random_forest": "forest_prediction", "ensemble": "ensemble_prediction"}[model]
     fc = scored.select(

@@ -28,10 +28,14 @@ def test_linear_model_equals_least_squares(spark, split_fm):
     models = MO.fit_models(split_fm, forest=False)
     scaled = FE.scaled_wide(split_fm).toPandas()
     train, val = scaled[scaled.split == "train"], scaled[scaled.split == "validation"]
-    cols = list(FE.NON_NET_FEATURES)
-    x = np.column_stack([np.ones(len(train)), train[cols].to_numpy(float)])
-    beta, *_ = np.linalg.lstsq(x, train["target"].to_numpy(float), rcond=None)
-    expected = np.column_stack([np.ones(len(val)), val[cols].to_numpy(float)]) @ beta
+    positions = [FE.FEATURES.index(f) for f in FE.NON_NET_FEATURES]
+
+    def design(frame):
+        values = np.array(frame["scaled"].tolist(), dtype=float)[:, positions]
+        return np.column_stack([np.ones(len(frame)), values])
+
+    beta, *_ = np.linalg.lstsq(design(train), train["target"].to_numpy(float), rcond=None)
+    expected = design(val) @ beta
     got = MO.linear_model(models).toPandas().merge(val[["entity_id", "date"]].assign(expected=expected), on=["entity_id", "date"])
     assert len(got) == len(val)
     np.testing.assert_allclose(got["prediction"], got["expected"], rtol=1e-6, atol=1e-4 * np.abs(expected).max())
