@@ -113,6 +113,9 @@ def forecast_save(
     if current is None:
         current = saved_forecasts(initial) if initial is not None else spark.createDataFrame([], FORECAST_SCHEMA)
     merged = merge_forecasts(current.select(*FORECAST_COLUMNS), run_as_saved(run, as_of), as_of)
+    # One task per run date and ledger writes that partition's rows: one file per partition folder
+    # instead of one from every task that happens to hold some of its rows.
+    merged = merged.repartition("forecast_date", "entity_id")
     publish(merged, root, name, partition_by=("forecast_date", "entity_id"))
     return read_published(spark, root, name, FORECAST_SCHEMA).select(*FORECAST_COLUMNS)
 
