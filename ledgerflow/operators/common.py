@@ -69,7 +69,19 @@ def bucket_report(
     return out.select(*cols)
 
 
-def sequential_rank(df: DataFrame, by: str, order: Sequence[str], name: str) -> DataFrame:
+def range_partitions(df: DataFrame, target_bytes: int = 128 << 20) -> int:
+    """How many range partitions ``df`` needs for about ``target_bytes`` each, from the optimizer's size
+    estimate (no job runs), capped by ``spark.sql.shuffle.partitions``."""
+    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    try:
+        estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        size = estimate if isinstance(estimate, int) else int(estimate.toString())
+    except Exception:  # an estimate is not available for every plan; fall back to the session setting
+        return cap
+    return max(1, min(cap, -(-size // target_bytes)))
+
+
+def sequential_rank(df: DataFrame, by: str, order: Sequence[str], name: str, partitions: int | None = None) -> DataFrame:
     """Number the rows of each ``by`` group 1, 2, … in ``order``, which must be a total order.
 
     A window partitioned by ``by`` would send a whole group to one task. Instead the rows are
@@ -79,8 +91,7 @@ def sequential_rank(df: DataFrame, by: str, order: Sequence[str], name: str) ->
     number of rows of its group in earlier tasks. Both reads of the range shuffle see the same rows, since
     the order is total.
     """
-    spark = df.sparkSession
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or range_partitions(df)
     keys = [by, *order]
     tagged = (
         df.repartitionByRange(n, *keys)
