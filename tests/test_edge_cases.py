@@ -144,7 +144,6 @@ def test_sequential_rank_matches_window_on_a_skewed_ledger(spark):
         F.col("id"),
     )
     got = sequential_rank(df, "entity_id", ["u", "id"], "r", partitions=8)
-    assert got.rdd.getNumPartitions() >= 1
     want = df.withColumn("r", F.row_number().over(Window.partitionBy("entity_id").orderBy("u", "id")))
     assert got.select("entity_id", "u", "id", "r").exceptAll(want).count() == 0
     assert got.count() == want.count()
