@@ -28,3 +28,5 @@ def _parts() -> list[str]:
 
 
 LEDGER_VIOLATIONS_SQL = "\nUNION ALL\n".join(_parts())
+
+LEDGER_CONFORM_SQL = """SELECT * REPLACE (coalesce(is_recurring, false) AS is_recurring) FROM cash_transactions"""

@@ -22,6 +22,7 @@ from ledgerflow.operators import payables as P
 from ledgerflow.operators import receivables as R
 from ledgerflow.session import resolve_as_of
 from ledgerflow.sources.schemas import LEDGER_TABLES
+from ledgerflow.sources.sinks import ledger_conform as _ledger_conform
 from ledgerflow.sources.tables import read_table
 
 AsOf = str | _dt.date | None
@@ -369,5 +370,9 @@ def seasonal_forecast_noisy(spark: SparkSession, path: str, as_of: AsOf = None,
 # ------------------------------------------------------------------------------------------- quality
 
 
+def ledger_conform(spark: SparkSession, path: str, table: str = "cash_transactions") -> DataFrame:
+    return _ledger_conform(spark, path, table)
+
+
 def ledger_violations(spark: SparkSession, path: str) -> DataFrame:
     return Q.ledger_violations({t: read_table(spark, path, t) for t in LEDGER_TABLES})

@@ -180,6 +180,12 @@ def ledger_load(spark: SparkSession, path: str, root: str) -> DataFrame:
     )
 
 
+def ledger_conform(spark: SparkSession, path: str, table: str = "cash_transactions") -> DataFrame:
+    """A raw ledger table read with its declared types and with declared defaults for NULLs; nothing is
+    dropped, so repeated deliveries and rule-breaking rows are still there."""
+    return with_defaults(read_table(spark, path, table), table)
+
+
 def conformed_rows(spark: SparkSession, path: str, table: str) -> DataFrame:
     """The rows of a raw table that a load keeps: declared defaults applied, each transaction id once,
     rule-breaking rows left out."""

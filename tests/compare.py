@@ -11,6 +11,8 @@ ABS = 1e-6
 
 
 def _norm(v):
+    if isinstance(v, _dt.datetime) and v.tzinfo is not None:
+        v = v.astimezone(_dt.timezone.utc).replace(tzinfo=None)
     if isinstance(v, _dt.datetime) and v.hour == v.minute == v.second == v.microsecond == 0 and v.tzinfo is None:
         return v.date()
     if isinstance(v, bool) or v is None:

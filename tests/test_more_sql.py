@@ -30,6 +30,7 @@ CASES = [
     ("baseline_run_rate", FC.BASELINE_RUN_RATE_SQL, ["entity_id"], jobs, True),
     ("seasonal_baseline_forecast", FC.SEASONAL_BASELINE_FORECAST_SQL, ["entity_id", "date"], jobs, True),
     ("ledger_violations", Q.LEDGER_VIOLATIONS_SQL, ["table_name", "rule", "column_name"], jobs, False),
+    ("ledger_conform", Q.LEDGER_CONFORM_SQL, None, jobs, False),
     ("history_report", RS.HISTORY_REPORT_SQL, ["entity_id"], reports, True),
     ("ar_ap_report", RS.AR_AP_REPORT_SQL, ["entity_id"], reports, True),
 ]
