@@ -23,6 +23,7 @@ from ledgerflow.sources.conform import (
     outflow_amount,
     signed_amount,
     valid_transactions,
+    window_filter,
 )
 
 HISTORY_DAYS = 730
@@ -56,6 +57,22 @@ RANGE_COLUMNS = (
 )
 
 
+def _rows(
+    tx: DataFrame,
+    as_of: _dt.date | None,
+    days: int | None = None,
+    months: int | None = None,
+    open_end: bool = False,
+    valid: bool = False,
+) -> DataFrame:
+    """The window's valid transactions. ``valid=True`` says ``tx`` already holds valid rows with unique
+    ids (a conformed table, or a checkpointed base), so only the window is applied: no rule filter and no
+    de-duplication shuffle."""
+    if valid:
+        return tx if as_of is None else window_filter(tx, as_of, days=days, months=months, open_end=open_end)
+    return valid_transactions(tx, as_of, days=days, months=months, open_end=open_end)
+
+
 def _entity_order(col: str) -> Window:
     return Window.partitionBy("entity_id").orderBy(col)
 
@@ -85,17 +102,17 @@ def transactions_range(tx: DataFrame, start_date: _dt.date | None = None, end_da
     return rows.select(*RANGE_COLUMNS).orderBy(F.col("transaction_date").desc())
 
 
-def transaction_count(tx: DataFrame) -> DataFrame:
+def transaction_count(tx: DataFrame, valid: bool = False) -> DataFrame:
     """Conformed transactions per ledger, over all dates."""
-    return valid_transactions(tx).groupBy("entity_id").agg(F.count(F.lit(1)).alias("transaction_count"))
+    return _rows(tx, None, valid=valid).groupBy("entity_id").agg(F.count(F.lit(1)).alias("transaction_count"))
 
 
 # ------------------------------------------------------------------------------------------- totals
 
 
-def summary_stats(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS) -> DataFrame:
+def summary_stats(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS, valid: bool = False) -> DataFrame:
     """Count, totals per direction, net, and per-transaction mean and sample std of each direction."""
-    rows = valid_transactions(tx, as_of, days=days)
+    rows = _rows(tx, as_of, days=days, valid=valid)
     i, o = inflow_amount(), outflow_amount()
     agg = rows.groupBy("entity_id").agg(
         F.count(F.lit(1)).alias("total_transactions"),
@@ -139,10 +156,10 @@ def daily_aggregate(rows: DataFrame) -> DataFrame:
     )
 
 
-def daily_flows(tx: DataFrame, as_of: _dt.date, days: int = SERIES_DAYS, compat: bool = False) -> DataFrame:
+def daily_flows(tx: DataFrame, as_of: _dt.date, days: int = SERIES_DAYS, compat: bool = False, valid: bool = False) -> DataFrame:
     """Per ledger and active day of the last ``days`` days: inflow, outflow, count and net.
     ``compat`` leaves the window open after ``as_of``, as the legacy forecast preparation did."""
-    return daily_aggregate(valid_transactions(tx, as_of, days=days, open_end=compat))
+    return daily_aggregate(_rows(tx, as_of, days=days, open_end=compat, valid=valid))
 
 
 def densify(daily: DataFrame) -> DataFrame:
@@ -174,14 +191,16 @@ def densify(daily: DataFrame) -> DataFrame:
     )
 
 
-def daily_flows_dense(tx: DataFrame, as_of: _dt.date, days: int = SERIES_DAYS, compat: bool = False) -> DataFrame:
+def daily_flows_dense(
+    tx: DataFrame, as_of: _dt.date, days: int = SERIES_DAYS, compat: bool = False, valid: bool = False
+) -> DataFrame:
     """The daily flows with zero rows for idle days, from each ledger's first to last active day."""
-    return densify(daily_flows(tx, as_of, days, compat))
+    return densify(daily_flows(tx, as_of, days, compat, valid))
 
 
-def daily_cumulative(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS) -> DataFrame:
+def daily_cumulative(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS, valid: bool = False) -> DataFrame:
     """Per ledger and active day: net, running net and a 0-based index of active days."""
-    daily = valid_transactions(tx, as_of, days=days).groupBy(
+    daily = _rows(tx, as_of, days=days, valid=valid).groupBy(
         "entity_id", F.col("transaction_date").alias("date")
     ).agg(msum(signed_amount()).alias("net"))
     w = _entity_order("date")
@@ -244,9 +263,9 @@ def recent_vs_historical(daily_cum: DataFrame, recent_days: int = 30) -> DataFra
 # ------------------------------------------------------------------------------------ months and weeks
 
 
-def monthly_type_stats(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS) -> DataFrame:
+def monthly_type_stats(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS, valid: bool = False) -> DataFrame:
     """Per ledger, month and direction: rounded total, count and mean."""
-    rows = valid_transactions(tx, as_of, days=days)
+    rows = _rows(tx, as_of, days=days, valid=valid)
     agg = rows.groupBy("entity_id", month_start("transaction_date").alias("month"), "transaction_type").agg(
         F.sum("amount").alias("_sum"), F.count(F.lit(1)).alias("count")
     )
@@ -291,10 +310,10 @@ def monthly_summary(flows: DataFrame) -> DataFrame:
     )
 
 
-def monthly_trend_12m(tx: DataFrame, as_of: _dt.date, months: int = 12, compat: bool = False) -> DataFrame:
+def monthly_trend_12m(tx: DataFrame, as_of: _dt.date, months: int = 12, compat: bool = False, valid: bool = False) -> DataFrame:
     """Per ledger and 'YYYY-MM' month of the last ``months`` calendar months: flows and running net.
     ``compat`` leaves the window open after ``as_of``, as the legacy dashboard did."""
-    rows = valid_transactions(tx, as_of, months=months, open_end=compat)
+    rows = _rows(tx, as_of, months=months, open_end=compat, valid=valid)
     m = rows.groupBy("entity_id", F.date_format("transaction_date", "yyyy-MM").alias("month")).agg(
         msum(inflow_amount()).alias("inflows"), msum(outflow_amount()).alias("outflows")
     )
@@ -302,9 +321,9 @@ def monthly_trend_12m(tx: DataFrame, as_of: _dt.date, months: int = 12, compat:
     return m.withColumn("cumulative_flow", _running("net_flow", "month"))
 
 
-def seasonal_index(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS) -> DataFrame:
+def seasonal_index(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS, valid: bool = False) -> DataFrame:
     """Per ledger and calendar month: flows summed across years and net relative to the mean month."""
-    rows = valid_transactions(tx, as_of, days=days)
+    rows = _rows(tx, as_of, days=days, valid=valid)
     m = rows.groupBy("entity_id", F.month("transaction_date").cast("int").alias("month")).agg(
         msum(inflow_amount()).alias("inflow"), msum(outflow_amount()).alias("outflow")
     )
@@ -324,17 +343,17 @@ def seasonal_extremes(index: DataFrame) -> DataFrame:
     )
 
 
-def weekday_pattern(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS) -> DataFrame:
+def weekday_pattern(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS, valid: bool = False) -> DataFrame:
     """Per ledger, weekday name and direction: rounded total and count."""
-    rows = valid_transactions(tx, as_of, days=days)
+    rows = _rows(tx, as_of, days=days, valid=valid)
     return rows.groupBy("entity_id", weekday_name("transaction_date").alias("day_of_week"), "transaction_type").agg(
         r2(F.sum("amount")).alias("total"), F.count(F.lit(1)).alias("count")
     )
 
 
-def weekly_flows(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS) -> DataFrame:
+def weekly_flows(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS, valid: bool = False) -> DataFrame:
     """Per ledger and active Monday-to-Sunday week: inflow, outflow and net."""
-    rows = valid_transactions(tx, as_of, days=days)
+    rows = _rows(tx, as_of, days=days, valid=valid)
     w = rows.groupBy("entity_id", week_start("transaction_date").alias("week_start")).agg(
         msum(inflow_amount()).alias("inflow"), msum(outflow_amount()).alias("outflow")
     )
@@ -394,9 +413,9 @@ def _group_stats(rows: DataFrame, keys: list, score_name: str) -> DataFrame:
     return agg.withColumn(score_name, reliability(F.col("std"), F.col("mean")))
 
 
-def category_stats(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS) -> DataFrame:
+def category_stats(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS, valid: bool = False) -> DataFrame:
     """Per ledger, category and direction: rounded total, count, mean, std and a reliability score."""
-    rows = valid_transactions(tx, as_of, days=days)
+    rows = _rows(tx, as_of, days=days, valid=valid)
     return _group_stats(rows, ["entity_id", "category", "transaction_type"], "reliability_score")
 
 
@@ -418,10 +437,10 @@ def most_reliable_categories(stats: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("entity_id", "rank", "category", "transaction_type", "reliability_score", "total")
 
 
-def category_breakdown(tx: DataFrame, as_of: _dt.date, days: int = 90, compat: bool = False) -> DataFrame:
+def category_breakdown(tx: DataFrame, as_of: _dt.date, days: int = 90, compat: bool = False, valid: bool = False) -> DataFrame:
     """Per ledger over the last ``days`` days: total per category and direction and its share of the direction.
     ``compat`` leaves the window open after ``as_of``, as the legacy dashboard did."""
-    rows = valid_transactions(tx, as_of, days=days, open_end=compat)
+    rows = _rows(tx, as_of, days=days, open_end=compat, valid=valid)
     g = rows.groupBy("entity_id", "category", "transaction_type").agg(msum("amount").alias("total"))
     direction_total = F.sum("total").over(Window.partitionBy("entity_id", "transaction_type"))
     share = F.when(direction_total == 0, F.lit(None).cast("double")).otherwise(
@@ -430,17 +449,17 @@ def category_breakdown(tx: DataFrame, as_of: _dt.date, days: int = 90, compat: b
     return g.withColumn("share_pct", share)
 
 
-def recurring_stats(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS) -> DataFrame:
+def recurring_stats(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS, valid: bool = False) -> DataFrame:
     """Statistics of flagged recurring transactions per recurrence pattern and direction."""
-    rows = valid_transactions(tx, as_of, days=days).where(
+    rows = _rows(tx, as_of, days=days, valid=valid).where(
         F.col("is_recurring") & F.col("recurrence_pattern").isNotNull()
     )
     return _group_stats(rows, ["entity_id", "recurrence_pattern", "transaction_type"], "predictability_score")
 
 
-def recurring_totals(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS) -> DataFrame:
+def recurring_totals(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS, valid: bool = False) -> DataFrame:
     """Whether recurring flows exist, their totals per direction and the share of rows that recur."""
-    rows = valid_transactions(tx, as_of, days=days)
+    rows = _rows(tx, as_of, days=days, valid=valid)
     rec = F.col("is_recurring")
     agg = rows.groupBy("entity_id").agg(
         F.bool_or(rec).alias("has_recurring"),

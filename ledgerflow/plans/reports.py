@@ -3,8 +3,8 @@ a headline table with one row per ledger.
 
 The shared base (valid transactions of the window, conformed invoices, the feature matrix) is cut from
 its lineage once with a reliable ``checkpoint()``, so the report tables reuse it instead of rescanning and
-reshuffling the raw tables. The checkpoint keeps the base's partitioning by id, so the operators' own
-de-duplication finds the rows already clustered and adds no shuffle.
+reshuffling the raw tables. The transaction operators are told the base is already valid
+(``valid=True``), so they neither filter nor de-duplicate it again.
 """
 
 from __future__ import annotations
@@ -46,20 +46,15 @@ def history_report(spark: SparkSession, path: str, as_of: AsOf = None, root: str
     root = root or output_dir(spark)
     checkpoint_dir(spark)
     base = valid_transactions(read_table(spark, path, "cash_transactions"), d, days=H.HISTORY_DAYS).checkpoint()
-    summary = H.summary_stats(base, d)
-    flows = H.monthly_flows(H.monthly_type_stats(base, d))
-    season = H.seasonal_index(base, d)
-    trend = H.trend_regression(H.daily_cumulative(base, d))
-    weekly = H.weekly_volatility(H.weekly_flows(base, d))
     tables = {
-        "summary_stats": summary,
-        "monthly_flows": flows,
-        "seasonal_index": season,
-        "weekday_pattern": H.weekday_pattern(base, d),
-        "trend_regression": trend,
-        "category_stats": H.category_stats(base, d),
-        "recurring_stats": H.recurring_stats(base, d),
-        "weekly_volatility": weekly,
+        "summary_stats": H.summary_stats(base, d, valid=True),
+        "monthly_flows": H.monthly_flows(H.monthly_type_stats(base, d, valid=True)),
+        "seasonal_index": H.seasonal_index(base, d, valid=True),
+        "weekday_pattern": H.weekday_pattern(base, d, valid=True),
+        "trend_regression": H.trend_regression(H.daily_cumulative(base, d, valid=True)),
+        "category_stats": H.category_stats(base, d, valid=True),
+        "recurring_stats": H.recurring_stats(base, d, valid=True),
+        "weekly_volatility": H.weekly_volatility(H.weekly_flows(base, d, valid=True)),
     }
     folder = f"{root}/history_report"
     publish_all(tables, folder)

@@ -76,3 +76,21 @@ def test_violations_cover_every_rule(spark):
     assert len(rows) == 27
     assert {r["rule"] for r in rows} == {"not_null", "enum", "unique"}
     assert all(r["violations"] >= 0 for r in rows)
+
+
+def test_conformed_table_needs_no_second_cleaning(spark, loaded):
+    import datetime as _dt
+
+    from ledgerflow.operators import history as H
+
+    root, path, _ = loaded
+    as_of = _dt.date(2024, 12, 31)
+    raw = spark.read.schema(conformed_table(spark, root, "cash_transactions").schema).parquet(f"{path}/cash_transactions.parquet")
+    kept = conformed_table(spark, root, "cash_transactions")
+    from .compare import assert_same_rows
+
+    for op in (H.summary_stats, H.category_stats, H.weekly_flows):
+        want = op(raw, as_of)
+        assert_same_rows(op(kept, as_of, valid=True), [tuple(r) for r in want.collect()], want.columns)
+    plan = H.summary_stats(kept, as_of, valid=True)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
