@@ -138,9 +138,21 @@ def forest_model(models: PooledModels) -> DataFrame:
 
 
 def model_metrics(models: PooledModels) -> DataFrame:
-    """Validation MAE and RMSE of the three models, with training and validation row counts."""
-    preds = ensemble_prediction(models)
-    long = preds.select(
+    """Validation MAE and RMSE of the three models, with training and validation row counts.
+
+    One aggregation: validation rows carry their three predictions, training rows only count.
+    """
+    train = models.scaled.where(F.col("split") == "train").select(
+        F.lit(True).alias("_train"),
+        F.lit(None).cast("double").alias("actual"),
+        *[F.lit(None).cast("double").alias(c) for c in ("linear_prediction", "forest_prediction", "ensemble_prediction")],
+    )
+    val = ensemble_prediction(models).select(
+        F.lit(False).alias("_train"), "actual", "linear_prediction", "forest_prediction", "ensemble_prediction"
+    )
+    rows = val.unionByName(train)
+    long = rows.select(
+        "_train",
         "actual",
         F.explode(
             F.array(
@@ -152,14 +164,12 @@ def model_metrics(models: PooledModels) -> DataFrame:
         ).alias("_m"),
     )
     err = F.col("actual") - F.col("_m.prediction")
-    metrics = long.groupBy(F.col("_m.model").alias("model")).agg(
-        F.avg(F.abs(err)).alias("mae"), F.sqrt(F.avg(err * err)).alias("rmse")
-    )
-    counts = models.scaled.agg(
-        F.count_if(F.col("split") == "train").cast("bigint").alias("n_train"),
-        F.count_if(F.col("split") == "validation").cast("bigint").alias("n_validation"),
+    return long.groupBy(F.col("_m.model").alias("model")).agg(
+        F.avg(F.abs(err)).alias("mae"),
+        F.sqrt(F.avg(err * err)).alias("rmse"),
+        F.count_if(F.col("_train")).cast("bigint").alias("n_train"),
+        F.count_if(~F.col("_train")).cast("bigint").alias("n_validation"),
     )
-    return metrics.crossJoin(counts)
 
 
 def best_model(metrics: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """What-if scenarios: scale a daily forecast's inflows and outflows and follow the running cash.
 
-Scenarios are a short list of (name, inflow factor, outflow factor) given by the caller; the list is
-joined to the forecast as a broadcast of a literal table whose size is the number of scenarios.
+Scenarios are a short list of (name, inflow factor, outflow factor) given by the caller. Each forecast
+row is expanded into one row per scenario by exploding a literal array, so no join is involved.
 """
 
 from __future__ import annotations
@@ -31,15 +31,27 @@ SCENARIO_SCHEMA = T.StructType(
 
 
 def scenario_table(spark: SparkSession, scenarios: Sequence[tuple[str, object, object]] = DEFAULT_SCENARIOS) -> DataFrame:
+    """The scenarios as a small table, e.g. for display."""
     from decimal import Decimal
 
     rows = [(name, Decimal(str(i)), Decimal(str(o))) for name, i, o in scenarios]
     return spark.createDataFrame(rows, SCENARIO_SCHEMA)
 
 
-def scenario_forecast(split: DataFrame, scenarios: DataFrame) -> DataFrame:
+def scenario_forecast(split: DataFrame, scenarios: Sequence[tuple[str, object, object]] = DEFAULT_SCENARIOS) -> DataFrame:
     """Per ledger, scenario and day: scaled inflow and outflow (to cents), net and running net from 0."""
-    s = split.crossJoin(F.broadcast(scenarios))
+    factor = SCENARIO_SCHEMA["inflow_factor"].dataType
+    options = F.array(
+        *[
+            F.struct(
+                F.lit(name).alias("scenario"),
+                F.lit(str(i)).cast(factor).alias("inflow_factor"),
+                F.lit(str(o)).cast(factor).alias("outflow_factor"),
+            )
+            for name, i, o in scenarios
+        ]
+    )
+    s = split.select("*", F.explode(options).alias("_s")).select("*", "_s.*").drop("_s")
     s = s.select(
         "entity_id",
         "scenario",

@@ -213,7 +213,7 @@ class ScenarioAnalysis(_Bundle):
     scenario_risk: DataFrame
 
 
-def analyze_scenarios(daily: DataFrame, scenarios: DataFrame) -> ScenarioAnalysis:
+def analyze_scenarios(daily: DataFrame, scenarios=SC.DEFAULT_SCENARIOS) -> ScenarioAnalysis:
     per_day = SC.scenario_forecast(daily, scenarios)
     summary = SC.scenario_summary(per_day)
     return ScenarioAnalysis(scenario_forecast=per_day, scenario_summary=summary, scenario_risk=SC.scenario_risk(summary))

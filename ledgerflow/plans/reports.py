@@ -185,7 +185,7 @@ def scenario_run(
     """Scale the 90-day ensemble forecast into scenarios and rate each ledger's risk of ending below zero."""
     d = resolve_as_of(spark, as_of)
     rows, _ = forecast_frame(spark, path, d, 90, "ensemble")
-    per_day = SC.scenario_forecast(rows.checkpoint(), SC.scenario_table(spark, scenarios))
+    per_day = SC.scenario_forecast(rows.checkpoint(), scenarios)
     return SC.scenario_report(SC.scenario_summary(per_day))
 
 

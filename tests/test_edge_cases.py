@@ -237,7 +237,7 @@ def test_scenario_example(spark):
         [(1, _dt.date(2025, 1, 1), D(100)), (1, _dt.date(2025, 1, 2), D(-100))],
         "entity_id long, date date, predicted_net_flow decimal(18,2)",
     )
-    per_day = SC.scenario_forecast(FC.net_flow_split(fc), SC.scenario_table(spark))
+    per_day = SC.scenario_forecast(FC.net_flow_split(fc))
     finals = by_key(SC.scenario_summary(per_day), "scenario", "final_cash_position")
     assert finals == {"optimistic": D(180), "realistic": D(0), "pessimistic": D(-225)}
     risk = SC.scenario_risk(SC.scenario_summary(per_day)).first()
