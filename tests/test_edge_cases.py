@@ -251,3 +251,22 @@ def test_net_flow_split_law(spark):
     )
     for r in FC.net_flow_split(fc).collect():
         assert r["predicted_inflow"] - r["predicted_outflow"] == r["predicted_net_flow"]
+
+
+def test_lookback_by_months_clamps_to_month_end(spark):
+    as_of = _dt.date(2024, 3, 31)
+    days = [_dt.date(2024, 2, 28), _dt.date(2024, 2, 29), _dt.date(2024, 3, 31), _dt.date(2024, 4, 1)]
+    rows = [tx_row(i, d, 10) for i, d in enumerate(days)]
+    got = H.lookback_window(tx_frame(spark, rows), as_of, n_months=1)
+    assert sorted(r["transaction_date"] for r in got.collect()) == [_dt.date(2024, 2, 29), _dt.date(2024, 3, 31)]
+    got = H.lookback_window(tx_frame(spark, rows), as_of, n_days=31)
+    assert sorted(r["transaction_date"] for r in got.collect()) == [_dt.date(2024, 2, 29), _dt.date(2024, 3, 31)]
+
+
+def test_transactions_range_bounds_and_order(spark):
+    days = [_dt.date(2024, 1, d) for d in (1, 5, 10, 15)]
+    tx = tx_frame(spark, [tx_row(i, d, 10) for i, d in enumerate(days)])
+    got = H.transactions_range(tx, _dt.date(2024, 1, 5), _dt.date(2024, 1, 10)).collect()
+    assert [r["transaction_date"] for r in got] == [_dt.date(2024, 1, 10), _dt.date(2024, 1, 5)]
+    assert H.transactions_range(tx, end_date=_dt.date(2024, 1, 5)).count() == 2
+    assert [r["transaction_date"] for r in H.transactions_range(tx).collect()] == sorted(days, reverse=True)
