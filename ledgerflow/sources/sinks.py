@@ -120,6 +120,24 @@ def forecast_save(
     return read_published(spark, root, name, FORECAST_SCHEMA).select(*FORECAST_COLUMNS)
 
 
+def saved_run(spark: SparkSession, root: str, run_date: _dt.date, model: str = "ensemble") -> DataFrame | None:
+    """One saved forecast run as a daily forecast frame (the layout the forecast operators take)."""
+    saved = read_published(spark, root, "cash_forecasts", FORECAST_SCHEMA)
+    if saved is None:
+        return None
+    rows = saved.where((F.col("forecast_date") == as_date(run_date)) & (F.col("model_used") == model))
+    return rows.select(
+        "entity_id",
+        F.col("forecast_period_start").alias("date"),
+        F.col("predicted_inflows").alias("predicted_inflow"),
+        F.col("predicted_outflows").alias("predicted_outflow"),
+        F.col("net_cash_flow").alias("predicted_net_flow"),
+        F.col("cumulative_cash").alias("cumulative_net_flow"),
+        F.col("confidence_level").alias("confidence"),
+        "model_used",
+    )
+
+
 # ----------------------------------------------------------------------------------------- ledgers
 
 

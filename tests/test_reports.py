@@ -67,3 +67,17 @@ def test_scenario_run_laws(spark):
         by.setdefault(r["entity_id"], {})[r["scenario"]] = r["total_net_flow"]
     for s in by.values():
         assert s["optimistic"] >= s["realistic"] >= s["pessimistic"]
+
+
+def test_saved_run_feeds_the_rollups(spark, run):
+    from ledgerflow.plans import bundles
+    from ledgerflow.sources.sinks import saved_run
+
+    root, path, rows = run
+    daily = saved_run(spark, root, AS_OF)
+    assert sorted(map(tuple, daily.collect())) == sorted(map(tuple, rows.collect()))
+    rollups = bundles.forecast_rollups(daily)
+    weekly = rollups.weekly.groupBy("entity_id").agg(F.sum("predicted_net_flow").alias("w"))
+    summary = rollups.summary.select("entity_id", "total_predicted_net_flow", "final_cumulative_cash")
+    j = weekly.join(summary, "entity_id")
+    assert j.where((F.col("w") != F.col("total_predicted_net_flow")) | (F.col("w") != F.col("final_cumulative_cash"))).count() == 0
