@@ -187,7 +187,9 @@ def feature_importance(spark: SparkSession, models: PooledModels) -> DataFrame:
     return spark.createDataFrame(list(zip(FE.FEATURES, [float(v) for v in values])), schema)
 
 
-def forecast_rows(split_fm: DataFrame, models: PooledModels, model: str = "ensemble", days: int = 90) -> DataFrame:
+def forecast_rows(
+    split_fm: DataFrame, models: PooledModels, model: str = "ensemble", days: int = 90, compat: bool = False
+) -> DataFrame:
     """Score the ``days`` days after each eligible ledger's last day with its last feature row.
 
     Only the calendar features change with the date; lags and trailing means stay those of the last
@@ -211,7 +213,7 @@ def forecast_rows(split_fm: DataFrame, models: PooledModels, model: str = "ensem
         r2(F.col(pred_col)).alias("predicted_net_flow"),
         horizon_confidence(F.col("_i"), days).alias("confidence"),
     )
-    fc = forecast_cumulative(net_flow_split(fc))
+    fc = forecast_cumulative(net_flow_split(fc, compat=compat))
     return fc.select(
         "entity_id",
         "date",

@@ -139,22 +139,24 @@ def ar_ap_report(spark: SparkSession, path: str, as_of: AsOf = None, root: str |
     )
 
 
-def _model_base(spark: SparkSession, path: str, d: _dt.date) -> DataFrame:
+def _model_base(spark: SparkSession, path: str, d: _dt.date, compat: bool = False) -> DataFrame:
     """The split feature matrix of every ledger, checkpointed: fitting, scaling and scoring all reuse it."""
     checkpoint_dir(spark)
-    dense = H.daily_flows_dense(read_table(spark, path, "cash_transactions"), d)
-    return FE.with_split(FE.feature_matrix(dense)).checkpoint()
+    dense = H.daily_flows_dense(read_table(spark, path, "cash_transactions"), d, compat=compat)
+    return FE.with_split(FE.feature_matrix(dense, compat=compat)).checkpoint()
 
 
 def forecast_frame(
-    spark: SparkSession, path: str, d: _dt.date, days: int = 90, model: str = "ensemble"
+    spark: SparkSession, path: str, d: _dt.date, days: int = 90, model: str = "ensemble", compat: bool = False
 ) -> tuple[DataFrame, MO.PooledModels]:
-    """Fit the pooled models once and score each eligible ledger's next ``days`` days (not saved)."""
+    """Fit the pooled models once and score each eligible ledger's next ``days`` days (not saved).
+    ``compat`` keeps the legacy rules: an open-ended history window, trailing features that include the
+    day itself, and negative nets split to zero flows."""
     if model not in MO.MODELS:
         raise ValueError(f"unknown model {model!r}; expected one of {', '.join(MO.MODELS)}")
-    split_fm = _model_base(spark, path, d)
+    split_fm = _model_base(spark, path, d, compat)
     models = MO.fit_models(split_fm)
-    return MO.forecast_rows(split_fm, models, model, days), models
+    return MO.forecast_rows(split_fm, models, model, days, compat=compat), models
 
 
 def forecast_run(
@@ -164,12 +166,13 @@ def forecast_run(
     days: int = 90,
     model: str = "ensemble",
     root: str | None = None,
+    compat: bool = False,
 ) -> DataFrame:
     """Train the pooled models on each ledger's last year, forecast the next ``days`` days, publish the
     validation metrics and save the run into the forecast store under ``root``; returns the run."""
     d = resolve_as_of(spark, as_of)
     root = root or output_dir(spark)
-    rows, models = forecast_frame(spark, path, d, days, model)
+    rows, models = forecast_frame(spark, path, d, days, model, compat)
     rows = rows.checkpoint()
     publish(MO.model_metrics(models), f"{root}/forecast_run", "model_metrics")
     forecast_save(spark, rows, d, root, initial=read_table(spark, path, "cash_forecasts"))

@@ -64,3 +64,21 @@ def test_trailing_features_include_the_day_in_compat(spark):
     leaky = FE.rolling_mean_features(dense, compat=True).where(last).first()["inflow_ma_7"]
     assert strict == sum(10 * (i + 1) for i in range(2, 9)) / 7
     assert leaky == sum(10 * (i + 1) for i in range(3, 10)) / 7
+
+
+def test_forecast_run_in_both_modes(spark):
+    import os
+    import uuid
+
+    from ledgerflow.plans import reports
+    from ledgerflow.session import output_dir
+
+    from .conftest import data_root
+
+    path = f"{data_root()}/sf0.001"
+    root = os.path.join(output_dir(spark), f"compat-{uuid.uuid4().hex}")
+    legacy = reports.forecast_run(spark, path, AS_OF, days=20, root=root, compat=True)
+    negative = legacy.where(F.col("predicted_net_flow") < 0)
+    assert negative.where((F.col("predicted_inflow") != 0) | (F.col("predicted_outflow") != 0)).count() == 0
+    current = reports.forecast_run(spark, path, AS_OF, days=20, root=root)
+    assert current.where(F.col("predicted_inflow") - F.col("predicted_outflow") != F.col("predicted_net_flow")).count() == 0
