@@ -49,15 +49,17 @@ def unconnected_pairs(members: DataFrame, roots: DataFrame, fits: Column, part_r
     """Pairs of nodes that share a tile, lie in different components and pass ``fits``, each once as ``a < b``.
 
     ``members`` has ``tile``, ``node`` and what ``fits`` reads of its two sides, aliased ``a`` and ``b``; ``roots`` is the
-    result of :func:`components`. A tile with many members is cut into squares of about ``part_rows`` by ``part_rows``.
+    result of :func:`components`. The members of a tile's largest component meet only those outside it. A tile with many
+    members is cut into squares of about ``part_rows`` by ``part_rows``.
     """
     rooted = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = rooted.groupBy("tile").agg(F.count(F.lit(1)).alias("n_members"), F.min("root").alias("low"), F.max("root").alias("high"))
-    mixed = mixed.where("low <> high").select("tile", F.ceil(F.col("n_members") / part_rows).cast("int").alias("parts"))
-    dealt = rooted.join(mixed, "tile").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    a = dealt.withColumn("other", F.explode(F.sequence("part", F.col("parts") - 1))).alias("a")
-    b = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), "part"))).alias("b")
+    largest = rooted.groupBy("tile", "root").count().groupBy("tile").agg(
+        F.max(F.struct("count", "root"))["root"].alias("main"), F.ceil(F.sum("count") / part_rows).cast("int").alias("parts"), F.count(F.lit(1)).alias("n_roots")
+    )
+    dealt = rooted.join(largest.where("n_roots > 1"), "tile").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    a, b = dealt.where("root <> main").alias("a"), dealt.alias("b")
     square = (F.col("a.tile") == F.col("b.tile")) & (F.col("a.part") == F.col("b.other")) & (F.col("a.other") == F.col("b.part"))
-    once = (F.col("a.part") < F.col("b.part")) | (F.col("a.node") < F.col("b.node"))
-    pairs = a.join(b, square & once & (F.col("a.root") != F.col("b.root")) & fits)
+    once = (F.col("b.root") == F.col("b.main")) | (F.col("a.node") < F.col("b.node"))
+    pairs = a.join(b, square & (F.col("a.root") != F.col("b.root")) & once & fits)
     return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()

@@ -2,7 +2,8 @@
 
 Documents with the same set of five-word shingles are one class. A class is dealt into tiles by pairs of minimum
 hashes and by size band, so only sets that can be similar enough meet. Within a tile each set is first compared with
-one hub; groups of near copies are linked that way in linear work. Only pairs that are still unconnected are then
+one hub, another in each tile, and then with the best-linked member; groups of near copies are linked that way in linear
+work. Only pairs that are still unconnected are then
 compared with each other: hashed bitmaps bound their overlap from above, and an exact intersection of the sets
 decides. A pair at exactly the threshold misses all 32 tiles with a probability of 3e-12.
 """
@@ -10,11 +11,12 @@ decides. A pair at exactly the threshold misses all 32 tiles with a probability
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.components import components, saved, unconnected_pairs
+from ledgerflow.llm.components import components, saved
 from ledgerflow.llm.words import Texts, list_column, map_texts, mix, shingle_sets
 from ledgerflow.sources.tables import table_path
 
@@ -22,6 +24,8 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 TILE_KEYS = 32
 BITMAP_WORDS = 16
+SQUARE_ROWS = 256
+BATCH_ROWS = 20_000
 
 _HASHES = mix(np.arange(1, 2 * TILE_KEYS + 1, dtype=np.uint64)) | np.uint64(1)
 _BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
@@ -75,17 +79,6 @@ def _sets(texts: Texts) -> list:
     return [np.array([_class_of(s) for s in sets], np.int64), list_column(sets, pa.int64())]
 
 
-def _overlap_possible(percent: int) -> F.Column:
-    """Whether the bitmaps of ``a`` and ``b`` leave room for enough common shingles.
-
-    Each bit that only one of them has stands for a shingle that the other lacks.
-    """
-    only_a = sum(F.bit_count(F.col("a.bits")[i].bitwiseAND(F.bitwise_not(F.col("b.bits")[i]))) for i in range(BITMAP_WORDS))
-    only_b = sum(F.bit_count(F.col("b.bits")[i].bitwiseAND(F.bitwise_not(F.col("a.bits")[i]))) for i in range(BITMAP_WORDS))
-    most = F.least(F.col("a.n") - only_a, F.col("b.n") - only_b)
-    return 100 * most >= percent * (F.col("a.n") + F.col("b.n") - most)
-
-
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose sets are similar enough, by exact intersection."""
     both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
@@ -106,17 +99,18 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     signed = saved(map_texts(docs.withColumn("text_key", F.xxhash64("text")), ["doc_id", "text_key"], "n_shingles bigint, class bigint, tiles array<bigint>, bits array<bigint>", _signatures(percent), fold_case=True))
     classes = signed.where("n_shingles > 0").groupBy("class").agg(F.first("n_shingles").alias("n"), F.first("tiles").alias("tiles"))
     tiles = classes.select(F.explode("tiles").alias("tile"), "class", "n")
-    hubs = tiles.groupBy("tile").agg(F.min(F.struct("class", "n")).alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
+    hubs = tiles.groupBy("tile").agg(F.min(F.struct(F.xxhash64("tile", "class").alias("order"), "class", "n")).alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
     met = saved(tiles.join(hubs, "tile"))
     if met.isEmpty():
         roots = signed.select("class").limit(0).withColumn("root", F.col("class"))
     else:
         sets = saved(_candidate_sets(docs, signed, met))
-        sizes_fit = 100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")
-        to_hub = met.where((F.col("class") != F.col("hub.class")) & sizes_fit).select(F.col("hub.class").alias("a"), F.col("class").alias("b")).distinct()
-        links = saved(_linked(to_hub, sets, percent))
-        more = _linked(_unconnected(met, signed, components(links), percent).join(to_hub, ["a", "b"], "left_anti"), sets, percent)
-        roots = components(links.union(more)).toDF("class", "root")
+        tried = _to_hub(met, percent)
+        links = saved(_linked(tried, sets, percent))
+        central = saved(_to_hub(_best_linked_hubs(met, links), percent).join(tried, ["a", "b"], "left_anti"))
+        links = saved(links.union(_linked(central, sets, percent)))
+        rest = _unconnected(met, signed, components(links), percent).join(tried.union(central), ["a", "b"], "left_anti")
+        roots = components(links.union(_linked(rest, sets, percent))).toDF("class", "root")
     grouped = signed.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first_id")).join(roots, "class", "left")
     grouped = grouped.select("class", "first_id", F.coalesce("root", "class").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))
@@ -125,6 +119,20 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     return signed.where("n_shingles > 0").select("doc_id", "n_shingles", "class").join(named, "class").select("doc_id", "n_shingles", "component_id").union(alone)
 
 
+def _to_hub(met: DataFrame, percent: int) -> DataFrame:
+    """Each set with the hub of each of its tiles, where their sizes allow a link."""
+    sizes_fit = 100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")
+    pairs = met.where((F.col("class") != F.col("hub.class")) & sizes_fit)
+    return pairs.select(F.least("hub.class", "class").alias("a"), F.greatest("hub.class", "class").alias("b")).distinct()
+
+
+def _best_linked_hubs(met: DataFrame, links: DataFrame) -> DataFrame:
+    """The tiles with their best-linked member as hub: of near copies, often the text that the others were made from."""
+    degrees = links.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg(F.count(F.lit(1)).alias("links"))
+    hubs = met.select("tile", "class", "n").join(degrees, "class").groupBy("tile").agg(F.max(F.struct("links", "class", "n")).alias("hub"))
+    return met.select("tile", "class", "n").join(hubs, "tile")
+
+
 def _candidate_sets(docs: DataFrame, signed: DataFrame, met: DataFrame) -> DataFrame:
     """The shingle sets of the classes that met another in a tile, from one document of each."""
     one = signed.join(met.select("class").distinct(), "class", "left_semi").groupBy("class").agg(F.min(F.struct("doc_id", "text_key")).alias("one"))
@@ -133,12 +141,48 @@ def _candidate_sets(docs: DataFrame, signed: DataFrame, met: DataFrame) -> DataF
     return map_texts(texts, [], "class bigint, shingles array<bigint>", _sets, fold_case=True).dropDuplicates(["class"])
 
 
+def _possible_pairs(percent: int):
+    """Compare the members of each square of a tile by root, size and bitmap.
+
+    Each bit that only one of two bitmaps has stands for a shingle that the other set lacks, which bounds the overlap.
+    """
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["tile", "low", "high"])
+        node, root, n, part, low, high = (rows[c].to_numpy() for c in ("node", "root", "n", "part", "low", "high"))
+        bits = np.stack(rows["bits"].to_numpy()).astype(np.int64).view(np.uint64)
+        spare = n - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
+        tile = rows["tile"].to_numpy()
+        cuts = np.flatnonzero((tile[1:] != tile[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
+        found = []
+        for start, end in zip([0, *cuts], [*cuts, len(rows)], strict=True):
+            a, b = (start + np.flatnonzero(part[start:end] == side[start]) for side in (low, high))
+            sizes_fit = 100 * np.minimum(n[a][:, None], n[b]) >= percent * np.maximum(n[a][:, None], n[b])
+            i, j = np.nonzero((root[a][:, None] != root[b]) & sizes_fit & ((node[a][:, None] < node[b]) | (low[start] != high[start])))
+            i, j = a[i], b[j]
+            most = np.bitwise_count(bits[i] & bits[j]).sum(axis=1, dtype=np.int64) + np.minimum(spare[i], spare[j])
+            fits = 100 * most >= percent * (n[i] + n[j] - most)
+            found.append(np.stack([node[i[fits]], node[j[fits]]], axis=1))
+        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
+
+    return compare
+
+
 def _unconnected(met: DataFrame, signed: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs in one tile that no link connects yet and whose bitmaps leave enough overlap possible."""
-    bits = signed.join(met.select("class").distinct(), "class", "left_semi").groupBy("class").agg(F.first("bits").alias("bits"))
-    members = met.select("tile", "class", "n").join(bits, "class").withColumnRenamed("class", "node")
-    sizes_fit = 100 * F.least("a.n", "b.n") >= percent * F.greatest("a.n", "b.n")
-    return unconnected_pairs(members, roots, sizes_fit & _overlap_possible(percent))
+    """Pairs in one tile that no link connects yet and whose bitmaps leave enough overlap possible.
+
+    A tile with many members is cut into squares of about ``SQUARE_ROWS`` by ``SQUARE_ROWS``; squares are compared in batches.
+    """
+    rooted = met.select("tile", F.col("class").alias("node"), "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    mixed = rooted.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / SQUARE_ROWS).cast("int").alias("parts"), F.min("root").alias("first"), F.max("root").alias("last"))
+    dealt = rooted.join(mixed.where("first <> last").select("tile", "parts"), "tile").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+    dealt = saved(dealt.select("tile", "node", "root", "n", "part", "low", "high"))
+    bits = signed.join(dealt.select(F.col("node").alias("class")).distinct(), "class", "left_semi").groupBy("class").agg(F.first("bits").alias("bits"))
+    batch = F.pmod(F.xxhash64("tile", "low", "high"), F.lit(dealt.count() // BATCH_ROWS + 1))
+    members = dealt.join(bits.withColumnRenamed("class", "node"), "node")
+    return members.groupBy(batch.alias("batch")).applyInPandas(_possible_pairs(percent), "a bigint, b bigint").distinct()
 
 
 def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:

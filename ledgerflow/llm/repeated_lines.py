@@ -17,6 +17,8 @@ from ledgerflow.sources.tables import table_path
 EDITS = 2
 #: Shorter lines count as repeats only if they are equal: a few edits can change all they say.
 MIN_CHARS = 30
+#: Groups of characters that are counted in each line, to tell lines apart before their texts are compared.
+COUNTED = ("e", "t", "a", "o", "i", "n", "s", "h", "r", "d", "lcu", "mwfgypbvk", " .,")
 
 
 def _segment(length: Column, i: int, parts: int) -> tuple[Column, Column]:
@@ -57,12 +59,18 @@ def line_links(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     entries = F.concat(F.transform("own", lambda k: F.struct(k.alias("tile"), F.lit(True).alias("indexed"))), F.transform("sought", lambda k: F.struct(k.alias("tile"), F.lit(False).alias("indexed"))))
     tile = W.partitionBy("tile")
     met = keyed.select("node", F.explode(entries).alias("e")).select("node", "e.*")
-    met = met.withColumn("hub", F.min(F.when(F.col("indexed"), F.col("node"))).over(tile)).withColumn("last", F.max("node").over(tile)).withColumn("least", F.min("node").over(tile))
+    hub = F.min(F.when(F.col("indexed"), F.struct(F.xxhash64("tile", "node").alias("order"), "node"))).over(tile)
+    met = met.withColumn("hub", hub["node"]).withColumn("last", F.max("node").over(tile)).withColumn("least", F.min("node").over(tile))
     met = saved(met.where("hub is not null and last <> least").select("tile", "node", "indexed", "hub"))
     to_hub = met.where("node <> hub").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
-    texts = saved(lines.join(met.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("line").alias("line")))
+    texts = lines.join(met.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("line").alias("line"))
+    counted = saved(texts.withColumn("counts", F.array(*[F.length("line") - F.length(F.translate("line", c, "")) for c in COUNTED])))
+    texts = counted.select("node", "line")
     links = saved(_within(to_hub, texts, edits))
-    rest = unconnected_pairs(met.drop("hub"), components(links), F.col("a.indexed") | F.col("b.indexed"))
+    # An edit changes two of the counts by one at most.
+    apart = sum(F.abs(F.col("a.counts")[i] - F.col("b.counts")[i]) for i in range(len(COUNTED)))
+    members = met.drop("hub").join(counted.select("node", "counts"), "node")
+    rest = unconnected_pairs(members, components(links), (F.col("a.indexed") | F.col("b.indexed")) & (apart <= 2 * edits))
     return components(links.union(_within(rest.join(to_hub, ["a", "b"], "left_anti"), texts, edits)))
 
 
