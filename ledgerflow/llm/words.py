@@ -13,8 +13,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 2 << 20
+_MERGE_ROWS = 3_000_000
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
 _SEPARATOR = np.zeros(256, dtype=bool)
@@ -160,3 +162,33 @@ def map_texts(
     out = f"{fields}, {schema}" if n else schema
     names = [*kept.columns, *(part.split()[0] for part in schema.split(", "))]
     return docs.select(*keep, docs[text].alias("__text")).mapInArrow(run, out)
+
+
+def _merged(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    found, at = np.unique(np.concatenate(keys), return_inverse=True)
+    return found, np.bincount(at, np.concatenate(counts), len(found)).astype(np.int64)
+
+
+def count_values(docs: DataFrame, values: Callable[[Texts], np.ndarray]) -> DataFrame:
+    """``value, n``: how often each value occurs in all texts. Counts are added up within a task before they are shuffled."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, counts = [], []
+
+        def emit() -> pa.RecordBatch:
+            found, n = _merged(keys, counts)
+            keys.clear(), counts.clear()
+            return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["value", "n"])
+
+        for batch in batches:
+            for _, texts in blocks(batch.column(0), fold_case=True):
+                found, n = np.unique(values(texts), return_counts=True)
+                keys.append(found), counts.append(n)
+                if sum(map(len, keys)) > _MERGE_ROWS:
+                    keys[:], counts[:] = ([x] for x in _merged(keys, counts))
+                    if len(keys[0]) > _MERGE_ROWS // 2:
+                        yield emit()
+        if keys:
+            yield emit()
+
+    return docs.select("text").mapInArrow(run, "value bigint, n bigint").groupBy("value").agg(F.sum("n").alias("n"))
