@@ -164,22 +164,22 @@ def held_out(folds: int, fold: int) -> F.Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """``doc_id, lang_pred, score`` for each document, from its text alone.
+def identify_languages(docs: DataFrame, model: LanguageModel | None, keep: str = "doc_id") -> DataFrame:
+    """The ``keep`` column, ``lang_pred`` and ``score`` for each document, from its text alone.
 
     ``score`` is the probability of the predicted language. A text that is null or has no letters is ``und`` with score 0, as
     is every text if there is no model.
     """
     readable = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)).alias("readable")
     if model is None:
-        return docs.select("doc_id", F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
+        return docs.select(keep, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"))
 
     def kernel(texts: Texts) -> list:
         p = document_probabilities(model, texts)
         return [np.array(model.languages)[p.argmax(axis=1)].tolist(), np.clip(p.max(axis=1), 0, 1)]
 
-    found = map_texts(docs.select("doc_id", "text", readable), ["doc_id", "readable"], "lang_pred string, score double", kernel)
-    return found.select("doc_id", F.when(F.col("readable"), F.col("lang_pred")).otherwise("und").alias("lang_pred"), F.when(F.col("readable"), F.col("score")).otherwise(0.0).alias("score"))
+    found = map_texts(docs.select(keep, "text", readable), [keep, "readable"], "lang_pred string, score double", kernel)
+    return found.select(keep, F.when(F.col("readable"), F.col("lang_pred")).otherwise("und").alias("lang_pred"), F.when(F.col("readable"), F.col("score")).otherwise(0.0).alias("score"))
 
 
 def learn_languages(docs: DataFrame) -> LanguageModel | None:
