@@ -76,12 +76,19 @@ def _signatures(percent: int):
 
 def _sets(texts: Texts) -> list:
     sets = list(shingle_sets(texts, SHINGLE_WORDS))
-    return [np.array([_class_of(s) for s in sets], np.int64), list_column(sets, pa.int64())]
+    return [np.array([_class_of(s) for s in sets], np.int64), list_column(sets, pa.int64()), list_column([_bitmap(s) for s in sets], pa.int64())]
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough, by exact intersection."""
-    both = pairs.join(sets.toDF("a", "set_a"), "a").join(sets.toDF("b", "set_b"), "b")
+    """The pairs ``a, b`` whose sets are similar enough: by bitmap first, as sets are long, then by exact intersection."""
+    short = sets.select("class", F.size("shingles").alias("n"), "bits")
+    near = pairs.join(short.toDF("a", "n_a", "bits_a"), "a").join(short.toDF("b", "n_b", "bits_b"), "b")
+    ones = [F.expr(f"aggregate({bits}, 0, (n, x) -> n + bit_count(x))") for bits in ("bits_a", "bits_b")]
+    both = F.expr("aggregate(zip_with(bits_a, bits_b, (x, y) -> bit_count(x & y)), 0, (n, x) -> n + x)")
+    most = both + F.least(F.col("n_a") - ones[0], F.col("n_b") - ones[1])
+    near = near.where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b")
+    shingles = sets.select("class", "shingles")
+    both = near.join(shingles.toDF("a", "set_a"), "a").join(shingles.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
@@ -105,7 +112,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
         roots = signed.select("class").limit(0).withColumn("root", F.col("class"))
     else:
         sets = saved(_candidate_sets(docs, signed, met))
-        tried = _to_hub(met, percent)
+        tried = saved(_to_hub(met, percent))
         links = saved(_linked(tried, sets, percent))
         central = saved(_to_hub(_best_linked_hubs(met, links), percent).join(tried, ["a", "b"], "left_anti"))
         links = saved(links.union(_linked(central, sets, percent)))
@@ -138,7 +145,7 @@ def _candidate_sets(docs: DataFrame, signed: DataFrame, met: DataFrame) -> DataF
     one = signed.join(met.select("class").distinct(), "class", "left_semi").groupBy("class").agg(F.min(F.struct("doc_id", "text_key")).alias("one"))
     wanted = one.select(F.col("one.doc_id").alias("id"), F.col("one.text_key").alias("key"))
     texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["id"]) & (F.xxhash64(docs["text"]) == wanted["key"]), "left_semi")
-    return map_texts(texts, [], "class bigint, shingles array<bigint>", _sets, fold_case=True).dropDuplicates(["class"])
+    return map_texts(texts, [], "class bigint, shingles array<bigint>, bits array<bigint>", _sets, fold_case=True).dropDuplicates(["class"])
 
 
 def _possible_pairs(percent: int):
