@@ -67,42 +67,3 @@ def bucket_report(
             .alias("average_amount")
         )
     return out.select(*cols)
-
-
-def range_partitions(df: DataFrame, target_bytes: int = 128 << 20) -> int:
-    """How many range partitions ``df`` needs for about ``target_bytes`` each, from the optimizer's size
-    estimate (no job runs), capped by ``spark.sql.shuffle.partitions``."""
-    cap = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    try:
-        estimate = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-        size = estimate if isinstance(estimate, int) else int(estimate.toString())
-    except Exception:  # an estimate is not available for every plan; fall back to the session setting
-        return cap
-    return max(1, min(cap, -(-size // target_bytes)))
-
-
-def sequential_rank(df: DataFrame, by: str, order: Sequence[str], name: str, partitions: int | None = None) -> DataFrame:
-    """Number the rows of each ``by`` group 1, 2, … in ``order``, which must be a total order.
-
-    A window partitioned by ``by`` would send a whole group to one task. Instead the rows are
-    range-partitioned on ``(by, *order)``, so a group larger than a task's share spans several tasks, and
-    sorted within each task. Each task's run of a group gets a local offset from
-    ``monotonically_increasing_id``; a small table of run lengths per task and group gives each run the
-    number of rows of its group in earlier tasks. Both reads of the range shuffle see the same rows, since
-    the order is total.
-    """
-    n = partitions or range_partitions(df)
-    keys = [by, *order]
-    tagged = (
-        df.repartitionByRange(n, *keys)
-        .sortWithinPartitions(*keys)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-    )
-    runs = tagged.groupBy("_pid", by).agg(F.min("_mid").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    before = Window.partitionBy(by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    runs = runs.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    ranked = tagged.join(runs, ["_pid", by])
-    return ranked.withColumn(name, F.col("_before") + F.col("_mid") - F.col("_first") + F.lit(1)).drop(
-        "_pid", "_mid", "_first", "_before"
-    )

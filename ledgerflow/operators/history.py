@@ -86,20 +86,20 @@ def _running(col: str, order: str) -> F.Column:
 
 
 def lookback_window(tx: DataFrame, as_of: _dt.date, n_days: int | None = None, n_months: int | None = None) -> DataFrame:
-    """Valid transactions of a trailing window ending at ``as_of`` (730 days unless told otherwise)."""
+    """Valid transactions of a trailing window ending at ``as_of`` (730 days unless told otherwise), as stored."""
     if n_days is None and n_months is None:
         n_days = HISTORY_DAYS
-    return valid_transactions(tx, as_of, days=n_days, months=n_months).select(*LOOKBACK_COLUMNS)
+    return valid_transactions(tx, as_of, days=n_days, months=n_months, defaults=False).select(*LOOKBACK_COLUMNS)
 
 
 def transactions_range(tx: DataFrame, start_date: _dt.date | None = None, end_date: _dt.date | None = None) -> DataFrame:
     """Conformed transactions between optional inclusive dates, newest first."""
-    rows = valid_transactions(tx)
+    # Copies of a transaction share its date, so the bounds can come first and reach the scan.
     if start_date is not None:
-        rows = rows.where(F.col("transaction_date") >= as_date(start_date))
+        tx = tx.where(F.col("transaction_date") >= as_date(start_date))
     if end_date is not None:
-        rows = rows.where(F.col("transaction_date") <= as_date(end_date))
-    return rows.select(*RANGE_COLUMNS).orderBy(F.col("transaction_date").desc())
+        tx = tx.where(F.col("transaction_date") <= as_date(end_date))
+    return valid_transactions(tx).select(*RANGE_COLUMNS).orderBy(F.col("transaction_date").desc())
 
 
 def transaction_count(tx: DataFrame, valid: bool = False) -> DataFrame:

@@ -42,7 +42,7 @@ OUT_ = "CASE WHEN transaction_type = 'outflow' THEN amount END"
 TRANSACTION_COUNT_SQL = f"""WITH {VALID}
 SELECT entity_id, count(*) AS transaction_count FROM valid GROUP BY entity_id"""
 
-LOOKBACK_WINDOW_SQL = f"""WITH {VALID}, {window(730)}
+LOOKBACK_WINDOW_SQL = f"""WITH {VALID.replace("coalesce(is_recurring, false)", "is_recurring")}, {window(730)}
 SELECT id, entity_id, transaction_date, category, subcategory, amount, transaction_type, is_recurring,
        recurrence_pattern
 FROM win"""

@@ -1,20 +1,20 @@
 """Payables: what each ledger owes, when it falls due, which vendors matter and in what order to pay.
 
 ``u`` is days until due (``due_date − as_of``): 0 when due on ``as_of``, negative when overdue. The
-payment schedule's rank is the one step that orders raw invoices within a ledger; it uses
-:func:`ledgerflow.operators.common.sequential_rank`, which spreads a very large ledger over many tasks.
+payment schedule's rank is the one step that orders raw invoices within a ledger; it works by due day, which spreads
+a very large ledger over many tasks.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import as_date, week_start
 from ledgerflow.functions.money import mean_double, mean_r2, money, msum, pct, r2
-from ledgerflow.operators.common import bucket_report, sequential_rank, top_k
+from ledgerflow.operators.common import bucket_report, top_k
 from ledgerflow.operators.receivables import rate_pct
 from ledgerflow.sources.conform import conformed_invoices, is_open
 
@@ -188,7 +188,13 @@ def payment_schedule(ap: DataFrame, as_of: _dt.date, compat: bool = False) -> Da
         "id", "entity_id", "vendor_name", "invoice_number", "due_date", "days_until_due", "outstanding_amount",
         (F.when(u0 < 0, F.lit(1000) - u0).otherwise(u0) if compat else u0).alias("_order"),
     )
-    ranked = sequential_rank(inv, "entity_id", ["_order", "id"], "payment_rank")
+    # Rank within a ledger's due day, plus the invoices of its earlier days: no task needs a whole ledger.
+    days = inv.groupBy("entity_id", "_order").agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("entity_id").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("entity_id", "_order", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    within = F.row_number().over(Window.partitionBy("entity_id", "_order").orderBy("id"))
+    ranked = inv.withColumn("_within", within).join(days, ["entity_id", "_order"])
+    ranked = ranked.withColumn("payment_rank", F.col("_before") + F.col("_within"))
     u = F.col("days_until_due")
     priority = F.when(u < 7, "High").when(u < 30, "Medium").otherwise("Low")
     return ranked.select(

@@ -88,8 +88,8 @@ def ar_ap_report(spark: SparkSession, path: str, as_of: AsOf = None, root: str |
     d = resolve_as_of(spark, as_of)
     root = root or output_dir(spark)
     checkpoint_dir(spark)
-    ar = read_table(spark, path, "accounts_receivable").checkpoint()
-    ap = read_table(spark, path, "accounts_payable").checkpoint()
+    ar = read_table(spark, path, "accounts_receivable")
+    ap = read_table(spark, path, "accounts_payable")
     customers = read_table(spark, path, "customers")
     vendors = read_table(spark, path, "vendor_accounts")
     tables = {

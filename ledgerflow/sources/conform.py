@@ -93,9 +93,12 @@ def valid_transactions(
     days: int | None = None,
     months: int | None = None,
     open_end: bool = False,
+    defaults: bool = True,
 ) -> DataFrame:
     """Valid transactions, each id once, optionally restricted to a trailing window ending at ``as_of``.
 
+    A missing ``is_recurring`` counts as false, unless ``defaults`` is off and values stay as stored.
+
     De-duplicating on ``id`` hashes on the id, so a ledger holding a third of all rows is still spread
     evenly over the tasks.
     """
@@ -109,7 +112,8 @@ def valid_transactions(
     rows = rows.dropDuplicates(["id"])
     direction = F.when(F.col("_inflow"), F.lit("inflow")).otherwise(F.lit("outflow"))
     cols = [direction.alias("transaction_type") if c == "_inflow" else F.col(c) for c in rows.columns]
-    return rows.select(*cols).withColumn("is_recurring", F.coalesce(F.col("is_recurring"), F.lit(False)))
+    rows = rows.select(*cols)
+    return rows.withColumn("is_recurring", F.coalesce(F.col("is_recurring"), F.lit(False))) if defaults else rows
 
 
 def signed_amount() -> Column:

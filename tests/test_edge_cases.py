@@ -132,21 +132,12 @@ def test_payment_priority_and_rank(spark):
     assert sched.where(F.col("days_until_due") == -5).first()["recommended_payment_date"] == AS_OF
 
 
-def test_sequential_rank_matches_window_on_a_skewed_ledger(spark):
-    from pyspark.sql import Window
-
-    from ledgerflow.operators.common import sequential_rank
-
-    # One ledger holds most rows, with many ties on the first ordering column.
-    df = spark.range(0, 20000).select(
-        F.when(F.col("id") % 10 < 8, F.lit(1)).otherwise(F.col("id") % 7).alias("entity_id"),
-        (F.col("id") % 37).alias("u"),
-        F.col("id"),
-    )
-    got = sequential_rank(df, "entity_id", ["u", "id"], "r", partitions=8)
-    want = df.withColumn("r", F.row_number().over(Window.partitionBy("entity_id").orderBy("u", "id")))
-    assert got.select("entity_id", "u", "id", "r").exceptAll(want).count() == 0
-    assert got.count() == want.count()
+def test_payment_schedule_ranks_every_invoice_of_a_large_ledger_over_many_partitions(spark, tmp_path):
+    days = {i: i * 7 % 37 - 10 for i in range(3000)}
+    rows = [ap_row(i, AS_OF + _dt.timedelta(days=u)) for i, u in days.items()]
+    P.payment_schedule(spark.createDataFrame(rows, ACCOUNTS_PAYABLE).repartition(16), AS_OF).write.parquet(str(tmp_path / "schedule"))
+    got = {r["id"]: r["payment_rank"] for r in spark.read.parquet(str(tmp_path / "schedule")).collect()}
+    assert got == {i: rank for rank, i in enumerate(sorted(days, key=lambda i: (days[i], i)), 1)}
 
 
 def test_cash_flow_impact_example(spark):
