@@ -57,12 +57,16 @@ def _steps(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     return texts.first[text] + STEP * (np.arange(len(text)) - np.repeat(np.cumsum(n) - n, n)), text
 
 
-def passages(texts: Texts, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The sum of its words' vectors for each passage, the passage's first word, and its text."""
+def passages(texts: Texts, vectors: np.ndarray, place: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sum of its words' vectors for each passage, the passage's first word, and its text.
+
+    ``place`` gives the row of ``vectors`` for a feature, if that is not its number.
+    """
     starts, text = _steps(texts)
     if not len(starts):
         return np.zeros((0, vectors.shape[1]), np.float32), starts, text
-    sums = np.add.reduceat(vectors[_features(texts.word_hashes())], starts, axis=0)
+    features = _features(texts.word_hashes())
+    sums = np.add.reduceat(vectors[features if place is None else place[features]], starts, axis=0)
     same = np.flatnonzero(text[1:] == text[:-1])
     total = sums.copy()
     total[same] += sums[same + 1]
@@ -76,28 +80,37 @@ def latent_space(items: DataFrame, weights: np.ndarray, size: int = LATENT, seed
     few sums of that fixed size reach the driver.
     """
 
+    # Only features that the items have take part; the rest of the space stays zero.
+    active = np.array(sorted(r.value for r in count_values(items, _text_features).select("value").collect()), np.int64)
+    place = np.zeros(len(weights), np.int64)
+    place[active] = np.arange(len(active))
+    own = weights[active][:, None]
+
     def multiplied(matrix: np.ndarray) -> np.ndarray:
-        scaled = weights[:, None] * matrix
+        scaled = own * matrix
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             total = np.zeros_like(scaled)
             for batch in batches:
                 for _, texts in blocks(pa.array(batch["text"], pa.string()), fold_case=True):
-                    projected, starts, text = passages(texts, scaled)
-                    features = _features(texts.word_hashes())
+                    projected, starts, text = passages(texts, scaled, place)
+                    features = place[_features(texts.word_hashes())]
                     ends = np.minimum(starts + 2 * STEP, texts.first[text + 1])
                     for row, start, end in zip(projected, starts, ends, strict=True):
                         np.add.at(total, features[start:end], row)
             yield pd.DataFrame({"total": [total.tobytes()]})
 
         parts = items.select("text").coalesce(4).mapInPandas(run, "total binary").toLocalIterator()
-        return weights[:, None] * sum(np.frombuffer(r[0], np.float32).reshape(scaled.shape) for r in parts)
+        return own * sum(np.frombuffer(r[0], np.float32).reshape(scaled.shape) for r in parts)
 
-    basis = np.random.default_rng(seed).normal(size=(len(weights), size)).astype(np.float32)
+    basis = np.random.default_rng(seed).normal(size=(len(active), size)).astype(np.float32)
     for _ in range(2):
         basis = np.linalg.qr(multiplied(basis))[0].astype(np.float32)
     values, turn = np.linalg.eigh(basis.T @ multiplied(basis))
-    return weights[:, None] * (basis @ turn[:, values > 1e-6 * values.max()]).astype(np.float32)
+    vectors = own * (basis @ turn[:, values > 1e-6 * values.max()]).astype(np.float32)
+    space = np.zeros((len(weights), vectors.shape[1]), np.float32)
+    space[active] = vectors
+    return space
 
 
 def common_words(item: np.ndarray, words: np.ndarray) -> int:
