@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,14 @@ from ledgerflow.session import checkpoint_dir
 
 
 def saved(df: DataFrame) -> DataFrame:
-    """The frame written to the shared checkpoint folder, so that it is computed once and survives lost executors."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint()
+    """The frame written as a table in the shared checkpoint folder, so that it is computed once and survives lost executors.
+
+    Parquet keeps hashes and counts in about a third of the space of a checkpoint's rows.
+    """
+    folder = f"{checkpoint_dir(df.sparkSession)}/saved-{uuid.uuid4().hex}"
+    numbered = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
+    numbered.write.parquet(folder)
+    return df.sparkSession.read.schema(numbered.schema).parquet(folder).toDF(*df.columns)
 
 
 def _fingerprint(edges: DataFrame) -> tuple:

@@ -1,10 +1,9 @@
 """Near-duplicate documents: a Jaccard join on word shingles in size-banded tiles.
 
 Documents with the same set of five-word shingles are one class. A class is dealt into tiles by pairs of minimum
-hashes and by size band, so only sets that can be similar enough meet. Within a tile each set is first compared with
-one hub, another in each tile, and then with the best-linked member; groups of near copies are linked that way in linear
-work. Only pairs that are still unconnected are then
-compared with each other: hashed bitmaps bound their overlap from above, and an exact intersection of the sets
+hashes and by size band, so only sets that can be similar enough meet. Each tile has a hub. A set is first compared with
+the likeliest of its hubs, then with the best-linked members of its tiles; groups of near copies are linked that way in
+linear work. Only pairs that are still unconnected are then compared with each other: hashed bitmaps bound their overlap from above, and an exact intersection of the sets
 decides. A pair at exactly the threshold misses all 32 tiles with a probability of 3e-12.
 """
 
@@ -79,16 +78,20 @@ def _sets(texts: Texts) -> list:
     return [np.array([_class_of(s) for s in sets], np.int64), list_column(sets, pa.int64()), list_column([_bitmap(s) for s in sets], pa.int64())]
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a, b`` whose sets are similar enough: by bitmap first, as sets are long, then by exact intersection."""
+def _possible(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose bitmaps leave enough overlap possible, with the highest similarity they allow."""
     short = sets.select("class", F.size("shingles").alias("n"), "bits")
     near = pairs.join(short.toDF("a", "n_a", "bits_a"), "a").join(short.toDF("b", "n_b", "bits_b"), "b")
     ones = [F.expr(f"aggregate({bits}, 0, (n, x) -> n + bit_count(x))") for bits in ("bits_a", "bits_b")]
     both = F.expr("aggregate(zip_with(bits_a, bits_b, (x, y) -> bit_count(x & y)), 0, (n, x) -> n + x)")
     most = both + F.least(F.col("n_a") - ones[0], F.col("n_b") - ones[1])
-    near = near.where(100 * most >= percent * (F.col("n_a") + F.col("n_b") - most)).select("a", "b")
+    return near.select("a", "b", (100 * most / (F.col("n_a") + F.col("n_b") - most)).alias("alike")).where(F.col("alike") >= percent)
+
+
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs ``a, b`` whose sets are similar enough, by exact intersection."""
     shingles = sets.select("class", "shingles")
-    both = near.join(shingles.toDF("a", "set_a"), "a").join(shingles.toDF("b", "set_b"), "b")
+    both = pairs.select("a", "b").join(shingles.toDF("a", "set_a"), "a").join(shingles.toDF("b", "set_b"), "b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     return both.where(100 * common >= percent * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
@@ -107,16 +110,17 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
     classes = signed.where("n_shingles > 0").groupBy("class").agg(F.first("n_shingles").alias("n"), F.first("tiles").alias("tiles"))
     tiles = classes.select(F.explode("tiles").alias("tile"), "class", "n")
     hubs = tiles.groupBy("tile").agg(F.min(F.struct(F.xxhash64("tile", "class").alias("order"), "class", "n")).alias("hub"), F.count(F.lit(1)).alias("members")).where("members > 1")
-    met = saved(tiles.join(hubs, "tile"))
+    met = saved(tiles.join(hubs.select("tile", F.col("hub.class").alias("hub"), F.col("hub.n").alias("hub_n")), "tile"))
     if met.isEmpty():
         roots = signed.select("class").limit(0).withColumn("root", F.col("class"))
     else:
         sets = saved(_candidate_sets(docs, signed, met))
-        tried = saved(_to_hub(met, percent))
-        links = saved(_linked(tried, sets, percent))
-        central = saved(_to_hub(_best_linked_hubs(met, links), percent).join(tried, ["a", "b"], "left_anti"))
-        links = saved(links.union(_linked(central, sets, percent)))
-        rest = _unconnected(met, signed, components(links), percent).join(tried.union(central), ["a", "b"], "left_anti")
+        # Sets are long: of its hubs, each set is first compared with the likeliest one alone.
+        likely = _possible(_to_hub(met, percent), sets, percent).groupBy("a").agg(F.max(F.struct("alike", "b"))["b"].alias("b"))
+        links = saved(_linked(likely, sets, percent))
+        central = _apart(_to_hub(_best_linked_hubs(met, links), percent), components(links))
+        links = saved(links.union(_linked(_possible(central, sets, percent), sets, percent)))
+        rest = _unconnected(met, signed, components(links), percent)
         roots = components(links.union(_linked(rest, sets, percent))).toDF("class", "root")
     grouped = signed.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first_id")).join(roots, "class", "left")
     grouped = grouped.select("class", "first_id", F.coalesce("root", "class").alias("root"))
@@ -127,17 +131,22 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
 
 
 def _to_hub(met: DataFrame, percent: int) -> DataFrame:
-    """Each set with the hub of each of its tiles, where their sizes allow a link."""
-    sizes_fit = 100 * F.least("n", "hub.n") >= percent * F.greatest("n", "hub.n")
-    pairs = met.where((F.col("class") != F.col("hub.class")) & sizes_fit)
-    return pairs.select(F.least("hub.class", "class").alias("a"), F.greatest("hub.class", "class").alias("b")).distinct()
+    """Each set ``a`` with the hub ``b`` of each of its tiles, where their sizes allow a link."""
+    sizes_fit = 100 * F.least("n", "hub_n") >= percent * F.greatest("n", "hub_n")
+    return met.where((F.col("class") != F.col("hub")) & sizes_fit).select(F.col("class").alias("a"), F.col("hub").alias("b")).distinct()
+
+
+def _apart(pairs: DataFrame, roots: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` that no chain of links connects yet."""
+    both = pairs.join(roots.toDF("a", "root_a"), "a", "left").join(roots.toDF("b", "root_b"), "b", "left")
+    return both.where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
 
 
 def _best_linked_hubs(met: DataFrame, links: DataFrame) -> DataFrame:
     """The tiles with their best-linked member as hub: of near copies, often the text that the others were made from."""
     degrees = links.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg(F.count(F.lit(1)).alias("links"))
     hubs = met.select("tile", "class", "n").join(degrees, "class").groupBy("tile").agg(F.max(F.struct("links", "class", "n")).alias("hub"))
-    return met.select("tile", "class", "n").join(hubs, "tile")
+    return met.select("tile", "class", "n").join(hubs.select("tile", F.col("hub.class").alias("hub"), F.col("hub.n").alias("hub_n")), "tile")
 
 
 def _candidate_sets(docs: DataFrame, signed: DataFrame, met: DataFrame) -> DataFrame:
