@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ledgerflow.functions.calendar import as_date
 from ledgerflow.sources.conform import with_defaults
 from ledgerflow.sources.schemas import ENUMS, LEDGER_TABLES, MONEY, REQUIRED, SCHEMAS
-from ledgerflow.sources.tables import publish, publish_all, read_published, read_table
+from ledgerflow.sources.tables import append, publish, publish_all, read_published, read_table
 
 FORECAST_COLUMNS = (
     "entity_id",
@@ -198,6 +198,22 @@ def ledger_load(spark: SparkSession, path: str, root: str) -> DataFrame:
     )
 
 
+def append_transactions(delivered: DataFrame, root: str) -> None:
+    """Add delivered transactions to the published transaction table, each id once.
+
+    A repeated delivery keeps its ``created_at``, so ids are looked up only among the published rows of the load times
+    that were delivered, however late they come. Adding the same delivery again therefore adds nothing.
+    """
+    spark, table = delivered.sparkSession, "cash_transactions"
+    rows = _tag(delivered, table)
+    published = read_published(spark, root, table)
+    if published is not None:
+        first, last = delivered.agg(F.min("created_at"), F.max("created_at")).first()
+        same_times = F.col("created_at").isNull() if first is None else F.col("created_at").isNull() | F.col("created_at").between(first, last)
+        rows = rows.join(published.where(same_times).select("id"), "id", "left_anti").select(*rows.columns)
+    append(rows, root, table, partition_by=("load_status",))
+
+
 def ledger_conform(spark: SparkSession, path: str, table: str = "cash_transactions") -> DataFrame:
     """A raw ledger table read with its declared types and with declared defaults for NULLs; nothing is
     dropped, so repeated deliveries and rule-breaking rows are still there."""

@@ -1,28 +1,23 @@
 """Incremental ingest of cash transactions with Structured Streaming.
 
-Transactions arrive in load order (``created_at``). The stream
+Files of transactions land in a folder. Each batch of new files is added to the published transaction table, the one
+that a full load writes and :func:`ledgerflow.sources.sinks.conformed_table` reads:
 
-* drops repeated deliveries with ``dropDuplicatesWithinWatermark(["id"])``: a repeat is an exact copy and
-  keeps its ``created_at``, so ids need to stay in the state store only for the watermark delay, which
-  bounds the state however long the stream runs;
-* keeps rows arriving long after their ``transaction_date`` under that date (the watermark is on load
-  time, not on the business date);
-* tags each row as ``kept`` or ``quarantined`` with the rule it breaks, and
-* appends through the parquet file sink, partitioned by that tag. The sink's commit log and the query's
-  checkpoint make a restart resume after the last committed batch, and a replayed batch is never
-  visible twice.
+* an id that the table already holds adds nothing, whether it is repeated within a batch, in a later one or because a
+  stopped batch runs again;
+* a first delivery is kept however late it arrives, as no watermark limits it;
+* rows that break a rule go to the table's quarantine.
+
+The checkpoint records which files are done, so a restart resumes after the last complete batch.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.sources.schemas import CASH_TRANSACTIONS
-from ledgerflow.sources.sinks import broken_rules
-
-INGESTED_COLUMNS = tuple(f.name for f in CASH_TRANSACTIONS.fields)
+from ledgerflow.sources.sinks import append_transactions
 
 
 def transaction_stream(spark: SparkSession, source_dir: str, files_per_batch: int | None = None) -> DataFrame:
@@ -33,37 +28,10 @@ def transaction_stream(spark: SparkSession, source_dir: str, files_per_batch: in
     return reader.parquet(source_dir)
 
 
-def conform_stream(stream: DataFrame, repeat_window: str = "1 day") -> DataFrame:
-    """Drop repeated deliveries and tag each transaction as kept or quarantined."""
-    rows = stream.withWatermark("created_at", repeat_window).dropDuplicatesWithinWatermark(["id"])
-    rows = rows.withColumn("is_recurring", F.coalesce(F.col("is_recurring"), F.lit(False)))
-    rule = broken_rules("cash_transactions")
-    return rows.select(
-        *INGESTED_COLUMNS,
-        rule.alias("broken_rule"),
-        F.when(rule.isNull(), F.lit("kept")).otherwise(F.lit("quarantined")).alias("ingest_status"),
-    )
-
-
-def start_ingest(stream: DataFrame, target: str, checkpoint: str, repeat_window: str = "1 day") -> StreamingQuery:
-    """Start appending the conformed stream to ``target``; processes what is available, then stops."""
-    return (
-        conform_stream(stream, repeat_window)
-        .writeStream.format("parquet")
-        .option("checkpointLocation", checkpoint)
-        .partitionBy("ingest_status")
-        .outputMode("append")
-        .trigger(availableNow=True)
-        .start(target)
-    )
-
-
-def ingested_transactions(spark: SparkSession, target: str) -> DataFrame:
-    """The conformed transactions ingested so far (committed batches only)."""
-    return spark.read.parquet(target).where(F.col("ingest_status") == "kept").select(*INGESTED_COLUMNS)
+def start_ingest(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Start adding the stream to the tables published under ``root``; processes what is available, then stops."""
 
+    def add(batch: DataFrame, batch_id: int) -> None:
+        append_transactions(batch, root)
 
-def quarantined_transactions(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).where(F.col("ingest_status") == "quarantined").select(
-        *INGESTED_COLUMNS, "broken_rule"
-    )
+    return stream.writeStream.foreachBatch(add).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
