@@ -30,13 +30,16 @@ from ledgerflow.sources.tables import publish, publish_all, read_published, read
 
 AsOf = str | _dt.date | None
 
+#: What the history tables read of a transaction. Long texts such as the description stay out of their base.
+HISTORY_COLUMNS = ("entity_id", "transaction_date", "category", "amount", "transaction_type", "is_recurring", "recurrence_pattern")
+
 
 def _zero():
     return F.lit(0).cast("decimal(18,2)")
 
 
-def history_report(spark: SparkSession, path: str, as_of: AsOf = None, root: str | None = None) -> DataFrame:
-    """Historical analysis of each ledger's last 730 days.
+def history_report(spark: SparkSession, path: str, as_of: AsOf = None, root: str | None = None, days: int = H.HISTORY_DAYS) -> DataFrame:
+    """Historical analysis of each ledger's last ``days`` days.
 
     Publishes summary_stats, monthly_flows, seasonal_index, weekday_pattern, trend_regression,
     category_stats, recurring_stats and weekly_volatility under ``root``/history_report, and returns one
@@ -45,7 +48,7 @@ def history_report(spark: SparkSession, path: str, as_of: AsOf = None, root: str
     d = resolve_as_of(spark, as_of)
     root = root or output_dir(spark)
     checkpoint_dir(spark)
-    base = valid_transactions(read_table(spark, path, "cash_transactions"), d, days=H.HISTORY_DAYS).checkpoint()
+    base = valid_transactions(read_table(spark, path, "cash_transactions"), d, days=days).select(*HISTORY_COLUMNS).checkpoint()
     tables = {
         "summary_stats": H.summary_stats(base, d, valid=True),
         "monthly_flows": H.monthly_flows(H.monthly_type_stats(base, d, valid=True)),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ledgerflow.plans import jobs, reports
 from ledgerflow.session import output_dir
 from ledgerflow.sources.sinks import FORECAST_SCHEMA
-from ledgerflow.sources.tables import read_published
+from ledgerflow.sources.tables import read_published, read_table
 
 from .conftest import data_root
 
@@ -81,3 +81,13 @@ def test_saved_run_feeds_the_rollups(spark, run):
     summary = rollups.summary.select("entity_id", "total_predicted_net_flow", "final_cumulative_cash")
     j = weekly.join(summary, "entity_id")
     assert j.where((F.col("w") != F.col("total_predicted_net_flow")) | (F.col("w") != F.col("final_cumulative_cash"))).count() == 0
+
+
+def test_history_report_takes_a_history_length(spark, sf001, tmp_path):
+    got = reports.history_report(spark, sf001, "2024-12-31", str(tmp_path), days=60)
+    rows = read_table(spark, sf001, "cash_transactions").where(
+        "transaction_type in ('inflow', 'outflow') and description is not null and category is not null"
+        " and transaction_date between date'2024-11-01' and date'2024-12-31'"
+    )
+    expected = {r["entity_id"]: r["n"] for r in rows.groupBy("entity_id").agg(F.countDistinct("id").alias("n")).collect()}
+    assert {r["entity_id"]: r["total_transactions"] for r in got.collect()} == expected
