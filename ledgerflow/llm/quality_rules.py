@@ -1,9 +1,11 @@
 """Quality rules whose cutoffs come with a guarantee.
 
-Each rule rejects a document when one of its statistics lies above a cutoff. Cutoffs are chosen on labelled documents,
-separately for each length band: going from loose to strict, a cutoff is accepted while an exact binomial test shows
-that it rejects no more than the permitted share of good documents. Testing in that fixed order and splitting the error
-probability over rules and bands keeps the chance that any accepted cutoff breaks its limit below ``ERROR``.
+Each rule rejects a document when one of its statistics lies above a cutoff. All rules are tightened together, in one
+order for each length band: first the cutoffs that reject the most bad documents for what they reject of all others.
+Good labels take no part in that order. Following it, a step is accepted while an exact binomial test on them shows that
+the rules together reject no more than the permitted share of good documents. Testing in a fixed order and splitting the
+error probability over the bands keeps the chance that any accepted step breaks the limit below ``ERROR``. Neighbouring
+bands with too few good labels for a proof are merged, and the limit then holds for the merged band.
 """
 
 from __future__ import annotations
@@ -107,25 +109,73 @@ def choose_cutoff(good: list[int], bad: list[int], n_good: int, limit: float, er
     return bad.index(max(bad[:accepted])) if accepted and max(bad[:accepted]) else None
 
 
+def merge_bands(n_good: list[int], limit: float, error: float) -> list[list[int]]:
+    """Neighbouring bands in groups, each with enough good labels to prove a cutoff that rejects none of them, if possible."""
+    groups, sizes = [[band] for band in range(len(n_good))], list(n_good)
+    while len(groups) > 1 and (1 - limit) ** min(sizes) > error / len(groups):
+        least = sizes.index(min(sizes))
+        low = min(least, min((i for i in (least - 1, least + 1) if 0 <= i < len(sizes)), key=sizes.__getitem__))
+        groups[low : low + 2], sizes[low : low + 2] = [groups[low] + groups[low + 1]], [sizes[low] + sizes[low + 1]]
+    return groups
+
+
+def tightening_order(bad: dict[str, list[int]], others: dict[str, list[int]]) -> list[tuple[str, int]]:
+    """The cutoffs of all rules, as rule and position, in the order in which they are to be tried.
+
+    ``bad`` and ``others`` count the documents that each cutoff of a rule rejects and its looser ones do not.
+    """
+    order, done = [], dict.fromkeys(bad, 0)
+    while True:
+        stretches = []
+        for name, start in done.items():
+            n_bad = n_others = 0
+            for end in range(start, len(bad[name])):
+                n_bad, n_others = n_bad + bad[name][end], n_others + others[name][end]
+                stretches.append((n_bad / (n_bad + n_others + 1), name, end + 1))
+        share, name, end = max(stretches, default=(0, "", 0))
+        if not share:
+            return order
+        order += [(name, i) for i in range(done[name], end)]
+        done[name] = end
+
+
 def _band() -> F.Column:
     return sum((F.col("n_words") >= low).cast("int") for low in BANDS[1:])
 
 
 def choose_cutoffs(statistics: DataFrame, labels: DataFrame, false_rejection: float = FALSE_REJECTION, error: float = ERROR) -> dict[tuple[int, str], float]:
-    """Cutoffs by band and rule. Counts are aggregated in Spark; a few hundred of them reach the driver."""
-    labelled = statistics.join(labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality")), "doc_id").where("not base_failed")
+    """Cutoffs by band and rule. Counts are aggregated in Spark; some thousand of them at most reach the driver."""
+    labels = labels.where("doc_id is not null and quality is not null").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
     # The number of cutoffs, from loose to strict, that reject the document.
-    hits = [F.struct(F.lit(name).alias("rule"), sum((F.expr(rule) > c).cast("int") for c in cutoffs).alias("hits")) for name, (rule, cutoffs) in RULES.items()]
-    counts = labelled.select(_band().alias("band"), "quality", F.explode(F.array(*hits)).alias("r")).groupBy("band", "r.rule", "r.hits", "quality").count().collect()
+    hits = [F.expr(f"size(filter(array({', '.join(f'{c}D' for c in cutoffs)}), c -> {rule} > c))").alias(name) for name, (rule, cutoffs) in RULES.items()]
+    judged = statistics.where("not base_failed").join(labels, "doc_id", "left").select(_band().alias("band"), "good", (F.xxhash64("doc_id") % 5 == 0).alias("aside"), *hits)
+    by_rule = F.explode(F.array(*[F.struct(F.lit(name).alias("rule"), F.col(name).alias("hits")) for name in RULES]))
+    counts = judged.select("band", "good", "aside", by_rule.alias("r")).groupBy("band", "good", "aside", "r.rule", "r.hits").count().collect()
+    once = [r for r in counts if r["rule"] == next(iter(RULES))]
+    # Documents without a label show what a cutoff rejects besides bad ones. Where they are few, a fifth of the good ones do.
+    spare = 4 * sum(r["count"] for r in once if r["good"] is None) < sum(r["count"] for r in once if r["good"])
+    tested = F.col("good") & ~F.col("aside") if spare else F.col("good")
+    n_good = [sum(r["count"] for r in once if r["band"] == band and r["good"] and not (spare and r["aside"])) for band in range(len(BANDS))]
+    groups = merge_bands(n_good, false_rejection, error)
+    orders, steps = [], []
+    for group in groups:
+        bad, others = ({name: [0] * len(cutoffs) for name, (_, cutoffs) in RULES.items()} for _ in range(2))
+        for r in counts:
+            # A document above a loose cutoff is above all stricter ones, so the loosest that rejects it is the one before its hits.
+            if r["band"] in group and r["hits"] and (r["good"] is not True or (spare and r["aside"])):
+                (bad if r["good"] is False else others)[r["rule"]][-r["hits"]] += r["count"]
+        orders.append(tightening_order(bad, others))
+        place = {step: i for i, step in enumerate(orders[-1])}
+        first = [F.get(F.array(*[F.lit(place.get((name, len(cutoffs) - h))).cast("int") for h in range(len(cutoffs) + 1)]), F.col(name)) for name, (_, cutoffs) in RULES.items()]
+        steps.append(F.when(F.col("band").isin(group), F.least(*first)))
+    rejected = judged.where(tested | ~F.col("good")).groupBy("band", "good", F.coalesce(*steps).alias("step")).count().where("step is not null").collect()
     chosen = {}
-    for band in range(len(BANDS)):
-        for name, (_, cutoffs) in RULES.items():
-            own = [r for r in counts if r["band"] == band and r["rule"] == name]
-            good, bad = ([sum(r["count"] for r in own if (r["quality"] == 1) == is_good and r["hits"] >= len(cutoffs) - i) for i in range(len(cutoffs) + 1)] for is_good in (True, False))
-            # A document above a loose cutoff is above all stricter ones, so cutoff i rejects those with n - i hits or more.
-            at = choose_cutoff(good[:-1], bad[:-1], good[-1], false_rejection / len(RULES), error / len(RULES) / len(BANDS))
-            if at is not None:
-                chosen[band, name] = cutoffs[at]
+    for group, order in zip(groups, orders, strict=True):
+        good, bad = (np.cumsum([sum(r["count"] for r in rejected if r["band"] in group and r["good"] == kind and r["step"] == i) for i in range(len(order))]).tolist() for kind in (True, False))
+        at = choose_cutoff(good, bad, sum(n_good[band] for band in group), false_rejection, error / len(groups))
+        if at is not None:
+            # Later cutoffs of a rule are stricter and replace earlier ones.
+            chosen |= {(band, name): RULES[name][1][i] for name, i in order[: at + 1] for band in group}
     return chosen
 
 
@@ -135,7 +185,8 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, false_rejection: flo
     ``docs`` has ``doc_id`` and ``text``, ``labels`` has ``doc_id`` and ``quality`` (1 for good). Returns ``doc_id``, the
     word count, four base counts, ``base_failed`` (under 20 words, or over 30% of words in repeated runs of eight), ``kept``
     and ``failed_rules``, the names of the calibrated rules that reject it. A null or empty text has no words and fails.
-    Without enough labels to prove a cutoff, a rule is not applied. Of contradicting labels the lower counts.
+    Only if all bands together have too few good labels for a proof (about 300, or 375 if nearly all texts are labelled), no calibrated rule is applied. Of
+    contradicting labels the lower counts.
     """
     counted = map_texts(docs, ["doc_id"], STATISTICS, text_statistics)
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > REPEAT_PERCENT * F.col("n_words"))

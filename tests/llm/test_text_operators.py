@@ -54,6 +54,16 @@ def test_quality_counts_and_cutoffs(spark):
     assert quality_rules.choose_cutoff([0], [5], 10, 0.01, 0.05) is None
 
 
+def test_few_labels_suffice_to_reject_junk(spark):
+    # Made-up texts: the junk ones have a symbol after every word.
+    rows = [(i, prose(i, 40 + 40 * (i % 3))) for i in range(500)] + [(1000 + i, prose(i, 40 + 40 * (i % 3)).replace(" ", " # ")) for i in range(60)]
+    for labelled in (rows, rows[:400] + rows[500:530]):
+        labels = frame(spark, [(i, int(i < 1000)) for i, _ in labelled], "doc_id bigint, quality int")
+        got = quality_rules.apply_quality_rules(frame(spark, rows), labels).collect()
+        assert {r.doc_id for r in got if not r.kept} == set(range(1000, 1060))
+    assert quality_rules.merge_bands([371, 1446, 1213, 272], 0.01, 0.05) == [[0, 1], [2, 3]]
+
+
 def test_language_network_learns_by_backpropagation():
     rng = np.random.default_rng(0)
     texts = [(" ".join(rng.choice(words, 40)), lang) for lang, words in (("x", WORDS[:30]), ("y", WORDS[30:])) for _ in range(40)]
