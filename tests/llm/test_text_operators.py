@@ -97,6 +97,12 @@ def test_scores_add_up_and_favour_known_text(spark):
     assert got[3].n_tokens == 1 and got[1].train_tokens == 30 * 81
 
 
+def test_model_counts_capitals_as_small_letters(spark):
+    rows = [(i, prose(i, 40)) for i in range(4)]
+    small, capital = (text_scoring.fit_model(frame(spark, r)).counts for r in (rows, [(i, t.upper()) for i, t in rows]))
+    assert small.sum() and (small == capital).all()
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["http://a.example.org/es/1", "https://EXAMPLE.org/en/12?x", "http://b.org/", "http://b.org", "http://x.com/de/", "none", None, "http://notexample.org/es/"]
     for per_range in (500_000, 3):
