@@ -8,6 +8,8 @@ block, starting over after the last one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -44,15 +46,15 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, total_s
     return ranked.withColumn("target", F.least(F.col("most").cast("double"), F.coalesce(level * F.col("weight"), F.col("most").cast("double")))).select("source", "source_size", "target")
 
 
-def _streams(docs: DataFrame) -> DataFrame:
+def _streams(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
     """Each document's place ``start`` in the shuffled word stream of its source."""
     dealt = docs.withColumn("order", F.xxhash64("doc_id", F.lit("order"))).withColumn("part", F.pmod("order", F.lit(STREAM_PARTS)))
     parts = dealt.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     before = W.partitionBy("source").orderBy("part").rowsBetween(W.unboundedPreceding, -1)
     parts = parts.select(F.col("source").alias("s"), F.col("part").alias("p"), F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("part_start"))
-    inside = W.partitionBy("source", "part").orderBy("order", "doc_id", "size").rowsBetween(W.unboundedPreceding, -1)
+    inside = W.partitionBy("source", "part").orderBy("order", "doc_id", "size", *keep).rowsBetween(W.unboundedPreceding, -1)
     placed = dealt.withColumn("inside", F.coalesce(F.sum("size").over(inside), F.lit(0)))
-    return placed.join(parts, placed["source"].eqNullSafe(parts["s"]) & (placed["part"] == parts["p"])).select("doc_id", "source", "size", (F.col("part_start") + F.col("inside")).alias("start"))
+    return placed.join(parts, placed["source"].eqNullSafe(parts["s"]) & (placed["part"] == parts["p"])).select("doc_id", *keep, "source", "size", (F.col("part_start") + F.col("inside")).alias("start"))
 
 
 def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -74,18 +76,18 @@ def schedule(targets: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame:
     return dealt.join(runs, dealt["source"].eqNullSafe(runs["s"]) & (dealt["run"] == runs["r"])).select("slot", "source", (F.col("earlier") + F.col("inside")).alias("turn"))
 
 
-def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS) -> tuple[DataFrame, DataFrame]:
+def mix_sources(docs: DataFrame, block_words: int = BLOCK_WORDS, keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Deal the documents of all sources into one mix.
 
     ``docs`` has ``doc_id``, ``text`` and ``source``. Returns two frames. The first has a row for every document:
-    ``doc_id, size`` (its words), ``source, source_size, target, start`` (its place in the source's stream). The second is
-    the mix: ``slot, pass, source, start, from_word, n_words`` names the piece of a document that a slot takes. No
+    ``doc_id``, the ``keep`` columns, ``size`` (its words), ``source, source_size, target, start`` (its place in the source's
+    stream). The second is the mix: ``slot, pass, source, start, from_word, n_words`` names the piece of a document that a slot takes. No
     document is taken more than twice. A null text has no words; documents without words are never taken. A null source
     is a source of its own. Repeated rows are separate documents. The same input gives the same mix.
     """
-    sized = saved(docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint").alias("size")))
+    sized = saved(docs.select("doc_id", *keep, "source", F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint").alias("size")))
     targets = saved(source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size"))))
-    placed = _streams(sized)
+    placed = _streams(sized, keep)
     named = targets.withColumnRenamed("source", "s")
     placed = saved(placed.join(named, placed["source"].eqNullSafe(named["s"])).drop("s"))
     last = F.floor((F.col("start") + F.col("size") - 1) / block_words)
