@@ -8,7 +8,6 @@ of a line of its own length or slightly less. A banded edit distance decides on
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components, saved, unconnected_pairs
@@ -51,17 +50,26 @@ def _within(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:
     return both.where(F.levenshtein("line_a", "line_b", edits) >= 0).select("a", "b")
 
 
+def _with_hubs(met: DataFrame) -> DataFrame:
+    """The members of tiles that several lines share, one of them indexed at least, with an indexed one as ``hub``.
+
+    Tiles are summed up before they are shuffled, so one that very many lines share needs no task of its own.
+    """
+    # Hashes combined with the tile's own put its members in an order that differs by tile.
+    order = F.col("node").bitwiseXOR(F.col("tile"))
+    hubs = met.groupBy("tile").agg(F.min(F.when(F.col("indexed"), order)).alias("first"), F.min("node").alias("least"), F.max("node").alias("last"))
+    hubs = hubs.where("first is not null and last <> least").select("tile", F.col("first").bitwiseXOR(F.col("tile")).alias("hub"))
+    return met.join(hubs, "tile").select("tile", "node", "indexed", "hub")
+
+
 def line_links(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     """``node, root`` for different lines that chains of at most ``edits`` edits connect."""
     own, sought = _keys(edits)
     keyed = lines.where(F.length("line") >= min_chars).select("node", own.alias("own"), sought.alias("sought"))
     keyed = keyed.groupBy("node").agg(F.first("own").alias("own"), F.first("sought").alias("sought"))
     entries = F.concat(F.transform("own", lambda k: F.struct(k.alias("tile"), F.lit(True).alias("indexed"))), F.transform("sought", lambda k: F.struct(k.alias("tile"), F.lit(False).alias("indexed"))))
-    tile = W.partitionBy("tile")
     met = keyed.select("node", F.explode(entries).alias("e")).select("node", "e.*")
-    hub = F.min(F.when(F.col("indexed"), F.struct(F.xxhash64("tile", "node").alias("order"), "node"))).over(tile)
-    met = met.withColumn("hub", hub["node"]).withColumn("last", F.max("node").over(tile)).withColumn("least", F.min("node").over(tile))
-    met = saved(met.where("hub is not null and last <> least").select("tile", "node", "indexed", "hub"))
+    met = saved(_with_hubs(met))
     to_hub = met.where("node <> hub").select(F.least("hub", "node").alias("a"), F.greatest("hub", "node").alias("b")).distinct()
     texts = lines.join(met.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("line").alias("line"))
     counted = saved(texts.withColumn("counts", F.array(*[F.length("line") - F.length(F.translate("line", c, "")) for c in COUNTED])))

@@ -43,6 +43,14 @@ def test_repeated_lines_up_to_two_edits(spark):
     assert sorted(map(tuple, got)) == [(2, 0, 1, 1), (3, 0, 1, 1), (4, 0, 1, 0)]
 
 
+def test_hubs_of_large_tiles_need_no_window(spark):
+    met = frame(spark, [(1, n, n % 2 == 0) for n in range(50)] + [(2, 7, True), (3, 7, False), (3, 8, False)], "tile bigint, node bigint, indexed boolean")
+    found = repeated_lines._with_hubs(met)
+    got = found.collect()
+    assert {(r.tile, r.node) for r in got} == {(1, n) for n in range(50)} and len({r.hub for r in got}) == 1 and got[0].hub % 2 == 0
+    assert "Window" not in found._jdf.queryExecution().toString()
+
+
 def test_quality_counts_and_cutoffs(spark):
     again = " ".join(WORDS[:10])
     rows = [(1, f"{again}\n{again}\n{prose(3, 30)} ## é"), *ODD]
