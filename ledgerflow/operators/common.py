@@ -1,4 +1,4 @@
-"""Shared building blocks: top-k per ledger, bucket reports and a skew-proof sequential rank."""
+"""Shared building blocks: top-k per ledger and bucket reports."""
 
 from __future__ import annotations
 

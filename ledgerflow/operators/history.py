@@ -22,6 +22,7 @@ from ledgerflow.sources.conform import (
     inflow_amount,
     outflow_amount,
     signed_amount,
+    transaction_rules,
     valid_transactions,
     window_filter,
 )
@@ -103,8 +104,10 @@ def transactions_range(tx: DataFrame, start_date: _dt.date | None = None, end_da
 
 
 def transaction_count(tx: DataFrame, valid: bool = False) -> DataFrame:
-    """Conformed transactions per ledger, over all dates."""
-    return _rows(tx, None, valid=valid).groupBy("entity_id").agg(F.count(F.lit(1)).alias("transaction_count"))
+    """Conformed transactions per ledger, over all dates; 0 for a ledger none of whose rows are kept."""
+    kept = F.lit(True) if valid else transaction_rules()
+    by_id = tx.groupBy("entity_id", "id").agg(F.max(F.coalesce(kept, F.lit(False))).alias("kept"))
+    return by_id.groupBy("entity_id").agg(F.count_if("kept").alias("transaction_count"))
 
 
 # ------------------------------------------------------------------------------------------- totals

@@ -40,7 +40,7 @@ IN_ = "CASE WHEN transaction_type = 'inflow' THEN amount END"
 OUT_ = "CASE WHEN transaction_type = 'outflow' THEN amount END"
 
 TRANSACTION_COUNT_SQL = f"""WITH {VALID}
-SELECT entity_id, count(*) AS transaction_count FROM valid GROUP BY entity_id"""
+SELECT t.entity_id, count(DISTINCT v.id) AS transaction_count FROM cash_transactions t LEFT JOIN valid v ON v.id = t.id GROUP BY t.entity_id"""
 
 LOOKBACK_WINDOW_SQL = f"""WITH {VALID.replace("coalesce(is_recurring, false)", "is_recurring")}, {window(730)}
 SELECT id, entity_id, transaction_date, category, subcategory, amount, transaction_type, is_recurring,

@@ -30,3 +30,14 @@ def _parts() -> list[str]:
 LEDGER_VIOLATIONS_SQL = "\nUNION ALL\n".join(_parts())
 
 LEDGER_CONFORM_SQL = """SELECT * REPLACE (coalesce(is_recurring, false) AS is_recurring) FROM cash_transactions"""
+
+RECEIVABLES_CONFORM_SQL = """SELECT * REPLACE (coalesce(amount_paid, 0) AS amount_paid, coalesce(status, 'outstanding') AS status,
+  coalesce(payment_terms, 30) AS payment_terms) FROM accounts_receivable"""
+
+PAYABLES_CONFORM_SQL = RECEIVABLES_CONFORM_SQL.replace("accounts_receivable", "accounts_payable")
+
+CUSTOMERS_CONFORM_SQL = """SELECT * REPLACE (coalesce(payment_history_score, 75) AS payment_history_score,
+  coalesce(average_days_to_pay, 30) AS average_days_to_pay, coalesce(credit_limit, 10000) AS credit_limit) FROM customers"""
+
+VENDORS_CONFORM_SQL = """SELECT * REPLACE (coalesce(payment_terms, 30) AS payment_terms,
+  coalesce(average_monthly_spend, 1000) AS average_monthly_spend) FROM vendor_accounts"""

@@ -12,6 +12,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.operators import accuracy as AC
 from ledgerflow.operators import features as FE
 from ledgerflow.operators import forecast as FC
 from ledgerflow.operators import history as H
@@ -20,6 +21,7 @@ from ledgerflow.operators import quality as Q
 from ledgerflow.operators import liquidity as L
 from ledgerflow.operators import payables as P
 from ledgerflow.operators import receivables as R
+from ledgerflow.operators import recurring as RC
 from ledgerflow.session import resolve_as_of
 from ledgerflow.sources.schemas import LEDGER_TABLES
 from ledgerflow.sources.sinks import ledger_conform as _ledger_conform
@@ -141,6 +143,10 @@ def recurring_stats(spark: SparkSession, path: str, as_of: AsOf = None) -> DataF
     return H.recurring_stats(_tx(spark, path), resolve_as_of(spark, as_of))
 
 
+def recurring_series(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return RC.recurring_series(_tx(spark, path), resolve_as_of(spark, as_of))
+
+
 def recurring_totals(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
     return H.recurring_totals(_tx(spark, path), resolve_as_of(spark, as_of))
 
@@ -367,6 +373,10 @@ def seasonal_forecast_noisy(spark: SparkSession, path: str, as_of: AsOf = None,
     )
 
 
+def forecast_accuracy(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return AC.forecast_accuracy(_tx(spark, path), read_table(spark, path, "cash_forecasts"), resolve_as_of(spark, as_of))
+
+
 # ------------------------------------------------------------------------------------------- quality
 
 
@@ -374,5 +384,21 @@ def ledger_conform(spark: SparkSession, path: str, table: str = "cash_transactio
     return _ledger_conform(spark, path, table)
 
 
+def receivables_conform(spark: SparkSession, path: str) -> DataFrame:
+    return _ledger_conform(spark, path, "accounts_receivable")
+
+
+def payables_conform(spark: SparkSession, path: str) -> DataFrame:
+    return _ledger_conform(spark, path, "accounts_payable")
+
+
+def customers_conform(spark: SparkSession, path: str) -> DataFrame:
+    return _ledger_conform(spark, path, "customers")
+
+
+def vendors_conform(spark: SparkSession, path: str) -> DataFrame:
+    return _ledger_conform(spark, path, "vendor_accounts")
+
+
 def ledger_violations(spark: SparkSession, path: str) -> DataFrame:
     return Q.ledger_violations({t: read_table(spark, path, t) for t in LEDGER_TABLES})

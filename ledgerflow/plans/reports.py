@@ -22,6 +22,7 @@ from ledgerflow.operators import models as MO
 from ledgerflow.operators import payables as P
 from ledgerflow.operators import receivables as R
 from ledgerflow.operators import scenarios as SC
+from ledgerflow.operators import settlement as ST
 from ledgerflow.session import checkpoint_dir, output_dir, resolve_as_of
 from ledgerflow.sources.conform import valid_transactions
 from ledgerflow.sources.sinks import conformed_rows, forecast_save, ledger_load as _ledger_load
@@ -204,3 +205,20 @@ def ledger_overwrite(spark: SparkSession, path: str, table: str = "cash_transact
     """Replace the conformed table ``table`` under ``root`` with the raw table's kept rows, whole, and
     return the table as published."""
     return _ledger_overwrite(conformed_rows(spark, path, table), root or output_dir(spark), table)
+
+
+def cash_application(spark: SparkSession, path: str, as_of: AsOf = None, root: str | None = None) -> DataFrame:
+    """Apply customers' receipts to their oldest unpaid invoices. Publishes the receipts with what stays unapplied of each as
+    ``receipt_remainders`` under ``root``."""
+    d = resolve_as_of(spark, as_of)
+    applications, remainders = ST.cash_application(read_table(spark, path, "cash_transactions"), read_table(spark, path, "accounts_receivable"), d)
+    publish(remainders, root or output_dir(spark), "receipt_remainders")
+    return applications
+
+
+def payment_patterns(spark: SparkSession, path: str, as_of: AsOf = None, root: str | None = None) -> DataFrame:
+    """Learn how long customers take to pay and vendors wait, replace the table ``payment_patterns`` under ``root``, and return it."""
+    tables = [read_table(spark, path, name) for name in ("cash_transactions", "accounts_receivable", "accounts_payable")]
+    root = root or output_dir(spark)
+    publish(ST.payment_patterns(*tables, resolve_as_of(spark, as_of)), root, "payment_patterns")
+    return read_published(spark, root, "payment_patterns")

@@ -9,7 +9,9 @@ import pytest
 from ledgerflow.operators import features_sql as FS
 from ledgerflow.operators import forecast_sql as FC
 from ledgerflow.operators import history_sql
+from ledgerflow.operators import planning_sql as PL
 from ledgerflow.operators import quality_sql as Q
+from ledgerflow.operators import settlement_sql as ST
 from ledgerflow.plans import jobs, reports
 from ledgerflow.plans import reports_sql as RS
 
@@ -31,6 +33,14 @@ CASES = [
     ("seasonal_baseline_forecast", FC.SEASONAL_BASELINE_FORECAST_SQL, ["entity_id", "date"], jobs, True),
     ("ledger_violations", Q.LEDGER_VIOLATIONS_SQL, ["table_name", "rule", "column_name"], jobs, False),
     ("ledger_conform", Q.LEDGER_CONFORM_SQL, None, jobs, False),
+    ("receivables_conform", Q.RECEIVABLES_CONFORM_SQL, None, jobs, False),
+    ("payables_conform", Q.PAYABLES_CONFORM_SQL, None, jobs, False),
+    ("customers_conform", Q.CUSTOMERS_CONFORM_SQL, None, jobs, False),
+    ("vendors_conform", Q.VENDORS_CONFORM_SQL, None, jobs, False),
+    ("recurring_series", PL.RECURRING_SERIES_SQL, None, jobs, True),
+    ("forecast_accuracy", PL.FORECAST_ACCURACY_SQL, None, jobs, True),
+    ("cash_application", ST.CASH_APPLICATION_SQL, ["invoice_id", "transaction_id"], reports, True),
+    ("payment_patterns", ST.PAYMENT_PATTERNS_SQL, None, reports, True),
     ("history_report", RS.HISTORY_REPORT_SQL, ["entity_id"], reports, True),
     ("ar_ap_report", RS.AR_AP_REPORT_SQL, ["entity_id"], reports, True),
 ]
