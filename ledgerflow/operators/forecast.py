@@ -49,10 +49,10 @@ def baseline_run_rate(dense: DataFrame, days: int = 30) -> DataFrame:
     )
 
 
-def _seasonal_days(run_rate: DataFrame, index: DataFrame, as_of: _dt.date, days: int) -> DataFrame:
+def _seasonal_days(run_rate: DataFrame, index: DataFrame, as_of: _dt.date | Column, days: int) -> DataFrame:
     """Each ledger's next ``days`` days from ``as_of`` with its run rates and that month's seasonal index."""
     ents = run_rate.join(index.select("entity_id").distinct(), "entity_id")
-    start = as_date(as_of)
+    start = as_of if isinstance(as_of, Column) else as_date(as_of)
     d = ents.select(
         "entity_id",
         "avg_daily_inflow",
@@ -76,8 +76,9 @@ def _seasonal_output(d: DataFrame, raw_in: Column, raw_out: Column, days: int) -
     )
 
 
-def seasonal_baseline_forecast(run_rate: DataFrame, index: DataFrame, as_of: _dt.date, days: int = 90) -> DataFrame:
-    """Run rate × seasonal index for each of the next ``days`` days; net taken before flows clamp at 0."""
+def seasonal_baseline_forecast(run_rate: DataFrame, index: DataFrame, as_of: _dt.date | Column, days: int = 90) -> DataFrame:
+    """Run rate × seasonal index for each of the next ``days`` days; net taken before flows clamp at 0.
+    ``as_of`` may be a column, for ledgers with different statement dates."""
     d = _seasonal_days(run_rate, index, as_of, days)
     x = F.col("_x")
     return _seasonal_output(d, F.col("avg_daily_inflow") * x, F.col("avg_daily_outflow") * x, days)

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.calendar import as_date, month_start, week_start, weekday_name
@@ -330,6 +330,19 @@ def seasonal_index(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS, val
     m = rows.groupBy("entity_id", F.month("transaction_date").cast("int").alias("month")).agg(
         msum(inflow_amount()).alias("inflow"), msum(outflow_amount()).alias("outflow")
     )
+    return _with_index(m)
+
+
+def seasonal_index_of(daily: DataFrame) -> DataFrame:
+    """The seasonal index of a ledger's daily flows (:func:`daily_aggregate`)."""
+    return _with_index(_daily_totals(daily, F.month("date").cast("int").alias("month")))
+
+
+def _daily_totals(daily: DataFrame, period: Column) -> DataFrame:
+    return daily.groupBy("entity_id", period).agg(msum("inflow").alias("inflow"), msum("outflow").alias("outflow"))
+
+
+def _with_index(m: DataFrame) -> DataFrame:
     m = m.withColumn("net", money(F.col("inflow") - F.col("outflow")))
     whole = Window.partitionBy("entity_id")
     mean_net = F.sum("net").over(whole).cast("double") / F.count(F.lit(1)).over(whole).cast("double")
@@ -363,6 +376,11 @@ def weekly_flows(tx: DataFrame, as_of: _dt.date, days: int = HISTORY_DAYS, valid
     return w.withColumn("net", money(F.col("inflow") - F.col("outflow")))
 
 
+def weekly_flows_of(daily: DataFrame) -> DataFrame:
+    """The weekly flows of a ledger's daily flows (:func:`daily_aggregate`)."""
+    return _daily_totals(daily, week_start("date").alias("week_start")).withColumn("net", money(F.col("inflow") - F.col("outflow")))
+
+
 def weekly_volatility(weeks: DataFrame) -> DataFrame:
     """Spread of weekly net over active weeks, sign counts and a risk level from the coefficient of variation."""
     agg = weeks.groupBy("entity_id").agg(

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
@@ -23,7 +23,9 @@ from ledgerflow.functions.money import r2
 from ledgerflow.operators import features as FE
 from ledgerflow.operators.forecast import forecast_cumulative, horizon_confidence, net_flow_split
 
-MODELS = ("linear_regression", "random_forest", "ensemble")
+#: Each model with the column of its predictions.
+PREDICTIONS = {"linear_regression": "linear_prediction", "random_forest": "forest_prediction", "ensemble": "ensemble_prediction"}
+MODELS = tuple(PREDICTIONS)
 
 LINEAR_VECTOR = "_linear_features"
 FOREST_VECTOR = "_forest_features"
@@ -187,30 +189,64 @@ def feature_importance(spark: SparkSession, models: PooledModels) -> DataFrame:
     return spark.createDataFrame(list(zip(FE.FEATURES, [float(v) for v in values])), schema)
 
 
+def target_scale(split_fm: DataFrame) -> DataFrame:
+    """Per ledger, the mean and population standard deviation of its daily net over the training rows."""
+    net = F.col("target").cast("double")
+    train = split_fm.where(F.col("split") == "train")
+    return train.groupBy("entity_id").agg(F.avg(net).alias("target_mean"), F.stddev_pop(net).alias("target_sd"))
+
+
+def standardise_target(split_fm: DataFrame, scale: DataFrame) -> DataFrame:
+    """The feature rows with each ledger's target as a z-score, or 0 where its daily net never changes."""
+    z = F.coalesce(F.try_divide(F.col("target").cast("double") - F.col("target_mean"), F.col("target_sd")), F.lit(0.0))
+    return split_fm.join(scale, "entity_id").withColumn("target", z).select(*split_fm.columns)
+
+
+def restore_target(scored: DataFrame, scale: DataFrame) -> DataFrame:
+    """Predicted z-scores (and actual ones, if there) back in each ledger's money."""
+    joined = scored.join(scale, "entity_id")
+    for name in {"actual", *PREDICTIONS.values()} & set(scored.columns):
+        joined = joined.withColumn(name, F.col("target_mean") + F.col("target_sd") * F.col(name))
+    return joined.select(*scored.columns)
+
+
+def ledger_errors(validation: DataFrame) -> DataFrame:
+    """Mean absolute and root mean squared error per ledger and model, from the rows of :func:`ensemble_prediction`."""
+    each = F.explode(F.array(*[F.struct(F.lit(name).alias("model"), (F.col(column) - F.col("actual")).alias("error")) for name, column in PREDICTIONS.items()]))
+    errors = validation.select("entity_id", each.alias("m")).groupBy("entity_id", "m.model")
+    return errors.agg(F.avg(F.abs("m.error")).alias("mae"), F.sqrt(F.avg(F.col("m.error") * F.col("m.error"))).alias("rmse"), F.count(F.lit(1)).alias("n_validation"))
+
+
+def score_days(split_fm: DataFrame, models: PooledModels, days: Column) -> DataFrame:
+    """All models' predictions for the dates ``days`` of each eligible ledger, from its last feature row.
+
+    Only the calendar features change with the date; lags and trailing means stay those of the last day, so every day is
+    scored in parallel. ``days`` is an array of dates and may use the ledger's last ``date``. ``_i`` numbers the days from 0.
+    """
+    last = split_fm.groupBy("entity_id").agg(F.max("date").alias("_last"))
+    base = split_fm.join(last, "entity_id").where(F.col("date") == F.col("_last")).drop("_last", "target", "split", *CALENDAR_FEATURES)
+    future = base.select("*", F.posexplode(days).alias("_i", "_day")).withColumn("date", F.col("_day")).drop("_day")
+    future = future.select("*", *calendar_columns("date"))
+    return _score(models, _assemble(FE.apply_scaling(future, FE.scaling_stats(split_fm))))
+
+
 def forecast_rows(
-    split_fm: DataFrame, models: PooledModels, model: str = "ensemble", days: int = 90, compat: bool = False
+    split_fm: DataFrame, models: PooledModels, model: str = "ensemble", days: int = 90, compat: bool = False, scale: DataFrame | None = None
 ) -> DataFrame:
     """Score the ``days`` days after each eligible ledger's last day with its last feature row.
 
-    Only the calendar features change with the date; lags and trailing means stay those of the last
-    day, so every day is scored in parallel. Predictions are rounded to cents, split into inflow and
-    outflow, and followed by the running cash from 0 and a decaying confidence.
+    Predictions are rounded to cents, split into inflow and outflow, and followed by the running cash from 0 and a decaying
+    confidence. With a ``scale`` (:func:`target_scale`), the models predict z-scores, which are turned back into money.
     """
     if model not in MODELS:
         raise ValueError(f"unknown model {model!r}; expected one of {', '.join(MODELS)}")
-    last = split_fm.groupBy("entity_id").agg(F.max("date").alias("_last"))
-    base = split_fm.join(last, "entity_id").where(F.col("date") == F.col("_last")).drop("_last", "target", *CALENDAR_FEATURES)
-    future = base.select(
-        "*", F.posexplode(F.sequence(F.lit(1), F.lit(days))).alias("_i", "_k")
-    ).withColumn("date", F.date_add("date", F.col("_k")))
-    future = future.select(*[c for c in future.columns if c not in ("split",)], *calendar_columns("date"))
-    scaled = FE.apply_scaling(future, FE.scaling_stats(split_fm))
-    scored = _score(models, _assemble(scaled))
-    pred_col = {"linear_regression": "linear_prediction", "random_forest": "forest_prediction", "ensemble": "ensemble_prediction"}[model]
+    scored = score_days(split_fm, models, F.sequence(F.date_add("date", 1), F.date_add("date", days)))
+    if scale is not None:
+        scored = restore_target(scored, scale)
     fc = scored.select(
         "entity_id",
         "date",
-        r2(F.col(pred_col)).alias("predicted_net_flow"),
+        r2(F.col(PREDICTIONS[model])).alias("predicted_net_flow"),
         horizon_confidence(F.col("_i"), days).alias("confidence"),
     )
     fc = forecast_cumulative(net_flow_split(fc, compat=compat))

@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import accuracy as AC
+from ledgerflow.operators import decomposition as DE
 from ledgerflow.operators import features as FE
 from ledgerflow.operators import forecast as FC
 from ledgerflow.operators import history as H
@@ -22,7 +23,8 @@ from ledgerflow.operators import liquidity as L
 from ledgerflow.operators import payables as P
 from ledgerflow.operators import receivables as R
 from ledgerflow.operators import recurring as RC
-from ledgerflow.session import resolve_as_of
+from ledgerflow.session import checkpoint_dir, resolve_as_of
+from ledgerflow.sources.conform import window_filter
 from ledgerflow.sources.schemas import LEDGER_TABLES
 from ledgerflow.sources.sinks import ledger_conform as _ledger_conform
 from ledgerflow.sources.tables import read_table
@@ -99,6 +101,10 @@ def seasonal_index(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFr
     return H.seasonal_index(_tx(spark, path), resolve_as_of(spark, as_of))
 
 
+def seasonal_decomposition(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
+    return DE.seasonal_decomposition(H.daily_flows_dense(_tx(spark, path), resolve_as_of(spark, as_of), days=H.HISTORY_DAYS))
+
+
 def seasonal_extremes(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
     return H.seasonal_extremes(seasonal_index(spark, path, as_of))
 
@@ -361,16 +367,25 @@ def baseline_run_rate(spark: SparkSession, path: str, as_of: AsOf = None) -> Dat
     return FC.baseline_run_rate(_dense(spark, path, as_of))
 
 
+def _daily_history(spark: SparkSession, path: str, d: _dt.date) -> tuple[DataFrame, DataFrame]:
+    """Each ledger's daily flows of the history window, from one pass over the transactions, and its recent run rate."""
+    checkpoint_dir(spark)
+    daily = H.daily_flows(_tx(spark, path), d, days=H.HISTORY_DAYS).checkpoint()
+    recent = window_filter(daily, d, days=H.SERIES_DAYS, date_col="date")
+    return daily, FC.baseline_run_rate(H.densify(recent))
+
+
 def seasonal_baseline_forecast(spark: SparkSession, path: str, as_of: AsOf = None, days: int = 90) -> DataFrame:
     d = resolve_as_of(spark, as_of)
-    return FC.seasonal_baseline_forecast(baseline_run_rate(spark, path, d), seasonal_index(spark, path, d), d, days)
+    daily, run_rate = _daily_history(spark, path, d)
+    return FC.seasonal_baseline_forecast(run_rate, H.seasonal_index_of(daily), d, days)
 
 
 def seasonal_forecast_noisy(spark: SparkSession, path: str, as_of: AsOf = None, days: int = 90, seed: int = 42) -> DataFrame:
     d = resolve_as_of(spark, as_of)
-    return FC.seasonal_forecast_noisy(
-        baseline_run_rate(spark, path, d), seasonal_index(spark, path, d), weekly_volatility(spark, path, d), d, days, seed
-    )
+    daily, run_rate = _daily_history(spark, path, d)
+    volatility = H.weekly_volatility(H.weekly_flows_of(daily))
+    return FC.seasonal_forecast_noisy(run_rate, H.seasonal_index_of(daily), volatility, d, days, seed)
 
 
 def forecast_accuracy(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:

@@ -21,6 +21,7 @@ from ledgerflow.operators import liquidity as L
 from ledgerflow.operators import models as MO
 from ledgerflow.operators import payables as P
 from ledgerflow.operators import receivables as R
+from ledgerflow.operators import replay as RP
 from ledgerflow.operators import scenarios as SC
 from ledgerflow.operators import settlement as ST
 from ledgerflow.session import checkpoint_dir, output_dir, resolve_as_of
@@ -183,6 +184,60 @@ def forecast_run(
     return rows
 
 
+def forecast_run_by_size(
+    spark: SparkSession, path: str, as_of: AsOf = None, days: int = 90, model: str = "ensemble", root: str | None = None
+) -> DataFrame:
+    """The forecast run with one model of standardised daily net, converted back to each ledger's own size.
+
+    The pooled models of :func:`forecast_run` predict money, so large ledgers set the scale for small ones. Here they predict how
+    many standard deviations a day lies from its ledger's mean. Publishes the validation errors per ledger and saves the run.
+    """
+    if model not in MO.MODELS:
+        raise ValueError(f"unknown model {model!r}; expected one of {', '.join(MO.MODELS)}")
+    d = resolve_as_of(spark, as_of)
+    root = root or output_dir(spark)
+    split_fm = _model_base(spark, path, d)
+    scale = MO.target_scale(split_fm).checkpoint()
+    models = MO.fit_models(MO.standardise_target(split_fm, scale))
+    rows = MO.forecast_rows(split_fm, models, model, days, scale=scale).checkpoint()
+    publish(MO.ledger_errors(MO.restore_target(MO.ensemble_prediction(models), scale)), f"{root}/forecast_run_by_size", "ledger_errors")
+    models.scaled.unpersist()
+    forecast_save(spark, rows, d, root, initial=read_table(spark, path, "cash_forecasts"))
+    return rows
+
+
+def _daily_since(spark: SparkSession, path: str, d: _dt.date, first_cutoff: _dt.date) -> DataFrame:
+    """Daily flows up to ``d`` with a whole history window before the first cutoff, computed once."""
+    checkpoint_dir(spark)
+    days = (d - first_cutoff).days + H.HISTORY_DAYS
+    return H.daily_flows(read_table(spark, path, "cash_transactions"), d, days=days).checkpoint()
+
+
+def forecast_backtest(spark: SparkSession, path: str, as_of: AsOf = None, replays: int = 6, days: int = 30) -> DataFrame:
+    """Replay all forecast methods from past dates, ``days`` apart, and rate each method per ledger. Saves no forecast."""
+    d = resolve_as_of(spark, as_of)
+    cutoffs = [d - _dt.timedelta(days=days * k) for k in range(1, replays + 1)]
+    daily = _daily_since(spark, path, d, cutoffs[-1])
+    return RP.method_errors(RP.with_actuals(RP.replay(daily, cutoffs, days), daily))
+
+
+def forecast_intervals(
+    spark: SparkSession, path: str, as_of: AsOf = None, tail: int = 10, replays: int = 6, days: int = 90, apart: int = 30, root: str | None = None
+) -> DataFrame:
+    """Forecast the next ``days`` days by all methods, with bands from how far past forecasts were off.
+
+    ``tail`` percent of the past errors lie beyond the band on each side. Publishes ``interval_coverage`` under ``root``: how often the
+    actual flows of each replay fall into the bands that the other replays give.
+    """
+    d = resolve_as_of(spark, as_of)
+    cutoffs = [d - _dt.timedelta(days=days + apart * k) for k in range(replays)]
+    daily = _daily_since(spark, path, d, cutoffs[-1])
+    forecasts = RP.replay(daily, [d, *cutoffs], days)
+    past = RP.with_actuals(forecasts.where(F.col("cutoff") < F.lit(d)), daily).checkpoint()
+    publish(RP.interval_coverage(past, tail), root or output_dir(spark), "interval_coverage")
+    return RP.with_intervals(forecasts.where(F.col("cutoff") == F.lit(d)), past, tail)
+
+
 def scenario_run(
     spark: SparkSession,
     path: str,

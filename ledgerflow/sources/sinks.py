@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from ledgerflow.functions.calendar import as_date
 from ledgerflow.sources.conform import with_defaults
 from ledgerflow.sources.schemas import ENUMS, LEDGER_TABLES, MONEY, REQUIRED, SCHEMAS
-from ledgerflow.sources.tables import append, publish, publish_all, read_published, read_table
+from ledgerflow.sources.tables import append, count_additions, publish, publish_all, read_published, read_table
 
 FORECAST_COLUMNS = (
     "entity_id",
@@ -47,6 +47,10 @@ FORECAST_SCHEMA = T.StructType(
     ]
 )
 
+#: Forecast rows carry the number of the save that wrote them; those that the store started from have 0.
+SAVE_NO = "save_no"
+STORE_SCHEMA = T.StructType([*FORECAST_SCHEMA.fields, T.StructField(SAVE_NO, T.LongType())])
+
 KEPT = "kept"
 QUARANTINED = "quarantined"
 
@@ -87,15 +91,6 @@ def run_as_saved(run: DataFrame, as_of: _dt.date) -> DataFrame:
     )
 
 
-def merge_forecasts(saved: DataFrame, run_rows: DataFrame, as_of: _dt.date) -> DataFrame:
-    """Drop the run's ledgers' saved runs dated on or after ``as_of`` (all models), then add the run."""
-    ledgers = run_rows.select("entity_id").distinct().withColumn("_in_run", F.lit(True))
-    kept = saved.join(ledgers, "entity_id", "left").where(
-        F.col("_in_run").isNull() | (F.col("forecast_date") < as_date(as_of))
-    )
-    return kept.select(*FORECAST_COLUMNS).unionByName(run_rows.select(*FORECAST_COLUMNS))
-
-
 def forecast_save(
     spark: SparkSession,
     run: DataFrame,
@@ -104,25 +99,34 @@ def forecast_save(
     initial: DataFrame | None = None,
     name: str = "cash_forecasts",
 ) -> DataFrame:
-    """Merge a forecast run into the saved forecasts under ``root`` and return the whole saved table.
+    """Save a forecast run under ``root`` and return all saved forecasts.
 
-    The saved table starts from ``initial`` (a stored forecast table) when nothing was published yet. It
-    is written partitioned by run date and ledger. Saving the same run twice leaves one copy.
+    The run replaces what its ledgers have saved for ``as_of`` and later, for all models. Only its own rows are written: they are
+    added with the next save number, and reading leaves out what a later save replaced (:func:`live_forecasts`). The
+    store starts from ``initial`` (a stored forecast table) when nothing was saved yet. Saving a run twice shows one copy.
     """
-    current = read_published(spark, root, name, FORECAST_SCHEMA)
-    if current is None:
-        current = saved_forecasts(initial) if initial is not None else spark.createDataFrame([], FORECAST_SCHEMA)
-    merged = merge_forecasts(current.select(*FORECAST_COLUMNS), run_as_saved(run, as_of), as_of)
-    # One task per run date and ledger writes that partition's rows: one file per partition folder
-    # instead of one from every task that happens to hold some of its rows.
-    merged = merged.repartition("forecast_date", "entity_id")
-    publish(merged, root, name, partition_by=("forecast_date", "entity_id"))
-    return read_published(spark, root, name, FORECAST_SCHEMA).select(*FORECAST_COLUMNS)
+    if read_published(spark, root, name, STORE_SCHEMA) is None:
+        start = saved_forecasts(initial) if initial is not None else spark.createDataFrame([], FORECAST_SCHEMA)
+        publish(start.withColumn(SAVE_NO, F.lit(0).cast("bigint")), root, name, partition_by=("forecast_date",))
+    number = F.lit(count_additions(spark, root, name) + 1).cast("bigint")
+    append(run_as_saved(run, as_of).withColumn(SAVE_NO, number), root, name, partition_by=("forecast_date",))
+    return live_forecasts(spark, root, name)
+
+
+def live_forecasts(spark: SparkSession, root: str, name: str = "cash_forecasts") -> DataFrame | None:
+    """The saved forecasts that no later save of the same ledger replaced, or None if nothing was saved."""
+    stored = read_published(spark, root, name, STORE_SCHEMA)
+    if stored is None:
+        return None
+    saves = stored.where(F.col(SAVE_NO) > 0).select("entity_id", SAVE_NO, "forecast_date").distinct()
+    saves = saves.groupBy("entity_id").agg(F.collect_list(F.struct(F.col(SAVE_NO).alias("number"), F.col("forecast_date").alias("from_date"))).alias("saves"))
+    replaced = F.exists("saves", lambda save: (save["number"] > F.col(SAVE_NO)) & (save["from_date"] <= F.col("forecast_date")))
+    return stored.join(saves, "entity_id", "left").where(~F.coalesce(replaced, F.lit(False))).select(*FORECAST_COLUMNS)
 
 
 def saved_run(spark: SparkSession, root: str, run_date: _dt.date, model: str = "ensemble") -> DataFrame | None:
     """One saved forecast run as a daily forecast frame (the layout the forecast operators take)."""
-    saved = read_published(spark, root, "cash_forecasts", FORECAST_SCHEMA)
+    saved = live_forecasts(spark, root)
     if saved is None:
         return None
     rows = saved.where((F.col("forecast_date") == as_date(run_date)) & (F.col("model_used") == model))

@@ -91,6 +91,13 @@ def _current_version(spark: SparkSession, folder: str) -> str | None:
     return done[-1].split("-", 2)[2] if done else None
 
 
+def count_additions(spark: SparkSession, root: str, name: str) -> int:
+    """How many times rows were added to the current version of a published table."""
+    folder = os.path.join(root, name)
+    current = _current_version(spark, folder)
+    return len(_markers(spark, folder, f"{APPEND_PREFIX}{current}-")) if current else 0
+
+
 def read_published(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame | None:
     """The current version of a published table with all that was added to it, or None if none was published."""
     folder = os.path.join(root, name)

@@ -50,3 +50,23 @@ def test_merge_rules_and_idempotence(spark):
     assert sorted(r["forecast_period_start"] for r in new.collect()) == [_dt.date(2024, 12, 31), _dt.date(2025, 1, 1)]
     second = forecast_save(spark, run, AS_OF, root, initial=saved)
     assert sorted(map(tuple, second.collect())) == sorted(map(tuple, first.collect()))
+
+
+def test_saving_a_run_leaves_other_files_untouched(spark):
+    root = os.path.join(output_dir(spark), f"store-{uuid.uuid4().hex}")
+    one = "entity_id long, date date, predicted_inflow decimal(18,2), predicted_outflow decimal(18,2), predicted_net_flow decimal(18,2), cumulative_net_flow decimal(18,2), confidence double, model_used string"
+
+    def save(entity, as_of):
+        money = [Decimal("1.00")] * 4
+        return forecast_save(spark, spark.createDataFrame([(entity, as_of + _dt.timedelta(days=1), *money, 0.9, "ensemble")], one), as_of, root)
+
+    def files():
+        return {os.path.join(at, f): os.stat(os.path.join(at, f)).st_mtime_ns for at, _, names in os.walk(root) for f in names}
+
+    save(1, AS_OF)
+    save(2, AS_OF)
+    before = files()
+    # A run dated earlier replaces the later one of its ledger only.
+    rows = save(2, AS_OF - _dt.timedelta(days=7)).collect()
+    assert sorted((r.entity_id, r.forecast_date) for r in rows) == [(1, AS_OF), (2, AS_OF - _dt.timedelta(days=7))]
+    assert before.items() <= files().items()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerflow.plans import jobs, reports
 from ledgerflow.session import output_dir
-from ledgerflow.sources.sinks import FORECAST_SCHEMA
+from ledgerflow.sources.sinks import live_forecasts
 from ledgerflow.sources.tables import read_published, read_table
 
 from .conftest import data_root
@@ -43,12 +43,12 @@ def test_forecast_run_rows_and_laws(spark, run):
 
 def test_forecast_run_is_saved_once(spark, run):
     root, path, rows = run
-    saved = read_published(spark, root, "cash_forecasts", FORECAST_SCHEMA)
+    saved = live_forecasts(spark, root)
     mine = saved.where(F.col("forecast_date") == F.lit(AS_OF)).join(rows.select("entity_id").distinct(), "entity_id")
     assert mine.count() == rows.count()
     assert read_published(spark, f"{root}/forecast_run", "model_metrics").count() == 3
     reports.forecast_run(spark, path, AS_OF, days=30, model="ensemble", root=root).count()
-    again = read_published(spark, root, "cash_forecasts", FORECAST_SCHEMA)
+    again = live_forecasts(spark, root)
     assert again.count() == saved.count()
 
 

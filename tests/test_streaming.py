@@ -77,3 +77,26 @@ def test_ingest_extends_a_loaded_table_and_repeats_a_stopped_batch(spark, folder
             run_ingest(spark, landing, tables, checkpoint)
     run_ingest(spark, landing, tables, checkpoint)
     assert ids(conformed_table(spark, tables, TABLE)) == [1, 2, 7]
+
+
+def test_daily_flows_follow_late_rows_and_ignore_repeats(spark, folders):
+    from ledgerflow.streaming.daily import current_daily_flows, start_daily_flows
+
+    landing, tables, checkpoint = folders
+
+    def other(i, kind, date):
+        return (*row(i, kind)[:2], date, *row(i, kind)[3:])
+
+    first, second = _dt.date(2024, 4, 1), _dt.date(2024, 4, 2)
+    batches = [
+        [other(1, "inflow", first), other(1, "inflow", first), other(2, "outflow", second)],
+        [other(3, "transfer", first), other(2, "outflow", second)],
+        # A repeat from the first batch, a late row and a second row of a known day.
+        [other(1, "inflow", first), other(4, "outflow", first), other(5, "outflow", second)],
+    ]
+    for i, rows in enumerate(batches):
+        land(spark, landing, f"batch-{i}", rows)
+        stream = ingest.transaction_stream(spark, os.path.join(landing, "*"), files_per_batch=1)
+        start_daily_flows(stream, tables, checkpoint).awaitTermination()
+    got = sorted(tuple(r) for r in current_daily_flows(spark, tables).collect())
+    assert got == [(1, first, 10, 10, 2, 0), (1, second, 0, 20, 2, -20)]
