@@ -31,10 +31,10 @@ def payments(tx: DataFrame, as_of: _dt.date, transaction_type: str, party: str)
     return rows.select("entity_id", F.col(party).alias("party_id"), F.col("transaction_date").alias("day"), "id", F.col("amount").cast(_SUM).alias("amount"))
 
 
-def billed(inv: DataFrame, as_of: _dt.date, party: str) -> DataFrame:
-    """Invoices up to ``as_of`` whatever was recorded as paid: ``entity_id, party_id, day, id, amount, due_date``."""
+def billed(inv: DataFrame, as_of: _dt.date, party: str, *more: str) -> DataFrame:
+    """Invoices up to ``as_of`` whatever was recorded as paid: ``entity_id, party_id, day, id, amount, due_date`` and ``more``."""
     rows = conformed_invoices(inv, default_terms=False).where((F.col("amount") > 0) & (F.col("invoice_date") <= as_date(as_of)))
-    return rows.select("entity_id", F.col(party).alias("party_id"), F.col("invoice_date").alias("day"), "id", F.col("amount").cast(_SUM).alias("amount"), "due_date")
+    return rows.select("entity_id", F.col(party).alias("party_id"), F.col("invoice_date").alias("day"), "id", F.col("amount").cast(_SUM).alias("amount"), "due_date", *more)
 
 
 def _day_totals(invoices: DataFrame, paid: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ from ledgerflow.operators import history as H
 from ledgerflow.operators import models as MO
 from ledgerflow.operators import quality as Q
 from ledgerflow.operators import liquidity as L
+from ledgerflow.operators import outlook as OU
 from ledgerflow.operators import payables as P
 from ledgerflow.operators import receivables as R
 from ledgerflow.operators import recurring as RC
@@ -286,6 +287,15 @@ def key_metrics(spark: SparkSession, path: str, as_of: AsOf = None, compat: bool
     return L.key_metrics(_tx(spark, path), _ar(spark, path), _ap(spark, path), resolve_as_of(spark, as_of), compat=compat)
 
 
+def liquidity_13_weeks(spark: SparkSession, path: str, as_of: AsOf = None, weeks: int = OU.WEEKS, opening: DataFrame | None = None) -> DataFrame:
+    d = resolve_as_of(spark, as_of)
+    return OU.liquidity_by_week(collection_predictions(spark, path, d), P.scheduled_payments(_ap(spark, path), d), _tx(spark, path), d, weeks, opening)
+
+
+def collections_learned(spark: SparkSession, path: str, as_of: AsOf = None, weeks: int = OU.WEEKS) -> DataFrame:
+    return OU.collections_learned(_tx(spark, path), _ar(spark, path), resolve_as_of(spark, as_of), weeks)
+
+
 def ar_ap_calendar(spark: SparkSession, path: str, as_of: AsOf = None) -> DataFrame:
     return L.ar_ap_calendar(_ar(spark, path), _customers(spark, path), _ap(spark, path), resolve_as_of(spark, as_of))
 

@@ -25,8 +25,9 @@ from ledgerflow.operators import replay as RP
 from ledgerflow.operators import scenarios as SC
 from ledgerflow.operators import settlement as ST
 from ledgerflow.session import checkpoint_dir, output_dir, resolve_as_of
-from ledgerflow.sources.conform import valid_transactions
-from ledgerflow.sources.sinks import conformed_rows, forecast_save, ledger_load as _ledger_load
+from ledgerflow.sources.conform import valid_transactions, window_filter
+from ledgerflow.sources.schemas import LEDGER_TABLES
+from ledgerflow.sources.sinks import conformed_rows, conformed_table, forecast_save, ledger_load as _ledger_load
 from ledgerflow.sources.sinks import ledger_overwrite as _ledger_overwrite
 from ledgerflow.sources.tables import publish, publish_all, read_published, read_table
 
@@ -48,24 +49,28 @@ def history_report(spark: SparkSession, path: str, as_of: AsOf = None, root: str
     headline row per ledger with transactions in the window.
     """
     d = resolve_as_of(spark, as_of)
-    root = root or output_dir(spark)
     checkpoint_dir(spark)
     base = valid_transactions(read_table(spark, path, "cash_transactions"), d, days=days).select(*HISTORY_COLUMNS).checkpoint()
+    return _history_headline(base, d, days, root or output_dir(spark))
+
+
+def _history_headline(base: DataFrame, d: _dt.date, days: int, root: str) -> DataFrame:
+    """Publish the history tables of the valid transactions ``base`` and return the headline."""
     tables = {
-        "summary_stats": H.summary_stats(base, d, valid=True),
-        "monthly_flows": H.monthly_flows(H.monthly_type_stats(base, d, valid=True)),
-        "seasonal_index": H.seasonal_index(base, d, valid=True),
-        "weekday_pattern": H.weekday_pattern(base, d, valid=True),
-        "trend_regression": H.trend_regression(H.daily_cumulative(base, d, valid=True)),
-        "category_stats": H.category_stats(base, d, valid=True),
-        "recurring_stats": H.recurring_stats(base, d, valid=True),
-        "weekly_volatility": H.weekly_volatility(H.weekly_flows(base, d, valid=True)),
+        "summary_stats": H.summary_stats(base, d, days, valid=True),
+        "monthly_flows": H.monthly_flows(H.monthly_type_stats(base, d, days, valid=True)),
+        "seasonal_index": H.seasonal_index(base, d, days, valid=True),
+        "weekday_pattern": H.weekday_pattern(base, d, days, valid=True),
+        "trend_regression": H.trend_regression(H.daily_cumulative(base, d, days, valid=True)),
+        "category_stats": H.category_stats(base, d, days, valid=True),
+        "recurring_stats": H.recurring_stats(base, d, days, valid=True),
+        "weekly_volatility": H.weekly_volatility(H.weekly_flows(base, d, days, valid=True)),
     }
     folder = f"{root}/history_report"
     publish_all(tables, folder)
     # The headline is built from the tables just published, so it always agrees with them.
     summary, flows, season, trend, weekly = (
-        read_published(spark, folder, n)
+        read_published(base.sparkSession, folder, n)
         for n in ("summary_stats", "monthly_flows", "seasonal_index", "trend_regression", "weekly_volatility")
     )
     monthly = H.monthly_summary(flows).select("entity_id", "avg_monthly_net", "monthly_volatility")
@@ -90,13 +95,12 @@ def history_report(spark: SparkSession, path: str, as_of: AsOf = None, root: str
 def ar_ap_report(spark: SparkSession, path: str, as_of: AsOf = None, root: str | None = None) -> DataFrame:
     """Receivables and payables headline per ledger, after publishing the detailed report tables under
     ``root``/ar_ap_report."""
-    d = resolve_as_of(spark, as_of)
-    root = root or output_dir(spark)
-    checkpoint_dir(spark)
-    ar = read_table(spark, path, "accounts_receivable")
-    ap = read_table(spark, path, "accounts_payable")
-    customers = read_table(spark, path, "customers")
-    vendors = read_table(spark, path, "vendor_accounts")
+    tables = [read_table(spark, path, name) for name in LEDGER_TABLES[1:]]
+    return _invoice_headline(*tables, resolve_as_of(spark, as_of), root or output_dir(spark))
+
+
+def _invoice_headline(ar: DataFrame, ap: DataFrame, customers: DataFrame, vendors: DataFrame, d: _dt.date, root: str) -> DataFrame:
+    """Publish the receivables and payables tables and return the headline."""
     tables = {
         "ar_enriched": R.ar_enriched(ar, customers, d),
         "ar_aging": R.ar_aging(ar, d),
@@ -144,6 +148,28 @@ def ar_ap_report(spark: SparkSession, path: str, as_of: AsOf = None, root: str |
     )
 
 
+def treasury_refresh(spark: SparkSession, path: str, as_of: AsOf = None, period_days: int = H.HISTORY_DAYS, root: str | None = None) -> DataFrame:
+    """Load the raw ledger tables once and run both reports on the loaded tables, with a history of ``period_days`` days.
+
+    The raw tables are cleaned and de-duplicated by the load alone. Returns a row for each ledger with transactions in the
+    period or with invoices.
+    """
+    d = resolve_as_of(spark, as_of)
+    root = root or output_dir(spark)
+    _ledger_load(spark, path, root)
+    tx, *invoices = (conformed_table(spark, root, name) for name in LEDGER_TABLES)
+    base = window_filter(tx, d, days=period_days).select(*HISTORY_COLUMNS)
+    history = _history_headline(base, d, period_days, root)
+    invoiced = _invoice_headline(*invoices, d, root)
+    both = history.join(invoiced, "entity_id", "full")
+    counts = [F.coalesce(name, F.lit(0)).cast(history.schema[name].dataType).alias(name) for name in ("total_transactions", "total_inflows", "total_outflows", "net_cash_flow")]
+    sides = ("ar_total_outstanding", "collection_rate", "ap_total_outstanding", "payment_rate", "net_working_capital", "net_30_days", "net_90_days")
+    return both.select(
+        "entity_id", *counts, "monthly_volatility", "best_month", "worst_month", "trend_direction", "risk_level",
+        *[F.coalesce(name, F.lit(0)).cast(invoiced.schema[name].dataType).alias(name) for name in sides],
+    )
+
+
 def _model_base(spark: SparkSession, path: str, d: _dt.date, compat: bool = False) -> DataFrame:
     """The split feature matrix of every ledger, checkpointed: fitting, scaling and scoring all reuse it."""
     checkpoint_dir(spark)
@@ -184,6 +210,24 @@ def forecast_run(
     return rows
 
 
+def forecast_run_compat(
+    spark: SparkSession, path: str, as_of: AsOf = None, days: int = 90, model: str = "ensemble", root: str | None = None
+) -> DataFrame:
+    """The forecast run with the legacy arithmetic, for side-by-side comparison; it is not saved.
+
+    Trailing features include the day itself, and a negative net has neither inflow nor outflow. Publishes the validation metrics.
+    """
+    if model not in MO.MODELS:
+        raise ValueError(f"unknown model {model!r}; expected one of {', '.join(MO.MODELS)}")
+    d = resolve_as_of(spark, as_of)
+    checkpoint_dir(spark)
+    dense = H.daily_flows_dense(read_table(spark, path, "cash_transactions"), d)
+    split_fm = FE.with_split(FE.feature_matrix(dense, compat=True)).checkpoint()
+    models = MO.fit_models(split_fm)
+    publish(MO.model_metrics(models), f"{root or output_dir(spark)}/forecast_run_compat", "model_metrics")
+    return MO.forecast_rows(split_fm, models, model, days, compat=True)
+
+
 def forecast_run_by_size(
     spark: SparkSession, path: str, as_of: AsOf = None, days: int = 90, model: str = "ensemble", root: str | None = None
 ) -> DataFrame:

@@ -41,6 +41,8 @@ CASES = [
     ("forecast_accuracy", PL.FORECAST_ACCURACY_SQL, None, jobs, True),
     ("cash_application", ST.CASH_APPLICATION_SQL, ["invoice_id", "transaction_id"], reports, True),
     ("payment_patterns", ST.PAYMENT_PATTERNS_SQL, None, reports, True),
+    ("treasury_refresh", RS.TREASURY_REFRESH_SQL, ["entity_id"], reports, True),
+    ("liquidity_13_weeks", RS.LIQUIDITY_13_WEEKS_SQL, ["entity_id", "week"], jobs, True),
     ("history_report", RS.HISTORY_REPORT_SQL, ["entity_id"], reports, True),
     ("ar_ap_report", RS.AR_AP_REPORT_SQL, ["entity_id"], reports, True),
 ]
