@@ -3,16 +3,16 @@
 Documents with the same set of five-word shingles are one class. A class is dealt into tiles by pairs of minimum
 hashes and by size band, so only sets that can be similar enough meet. Each tile has a hub. A set is first compared with
 the likeliest of its hubs, then with the best-linked members of its tiles; groups of near copies are linked that way in
-linear work. Only pairs that are still unconnected are then compared with each other: hashed bitmaps bound their overlap from above, and an exact intersection of the sets
-decides. A pair at exactly the threshold misses all 32 tiles with a probability of 3e-12.
+linear work. Sets that are still unconnected then meet by their rarest shingles. Of all pairs, hashed bitmaps bound the
+overlap from above, and an exact intersection of the sets decides. A pair at exactly the threshold misses all 32 tiles with a probability of 3e-12.
 """
 
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components, saved
@@ -23,8 +23,6 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 TILE_KEYS = 32
 BITMAP_WORDS = 16
-SQUARE_ROWS = 256
-BATCH_ROWS = 20_000
 
 _HASHES = mix(np.arange(1, 2 * TILE_KEYS + 1, dtype=np.uint64)) | np.uint64(1)
 _BIT = np.uint64(1) << np.arange(64, dtype=np.uint64)
@@ -120,7 +118,7 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
         links = saved(_linked(likely, sets, percent))
         central = _apart(_to_hub(_best_linked_hubs(met, links), percent), components(links))
         links = saved(links.union(_linked(_possible(central, sets, percent), sets, percent)))
-        rest = _unconnected(met, signed, components(links), percent)
+        rest = _possible(_unconnected(met, sets, components(links), percent), sets, percent)
         roots = components(links.union(_linked(rest, sets, percent))).toDF("class", "root")
     grouped = signed.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first_id")).join(roots, "class", "left")
     grouped = grouped.select("class", "first_id", F.coalesce("root", "class").alias("root"))
@@ -157,48 +155,27 @@ def _candidate_sets(docs: DataFrame, signed: DataFrame, met: DataFrame) -> DataF
     return map_texts(texts, [], "class bigint, shingles array<bigint>, bits array<bigint>", _sets, fold_case=True).dropDuplicates(["class"])
 
 
-def _possible_pairs(percent: int):
-    """Compare the members of each square of a tile by root, size and bitmap.
+def _unconnected(met: DataFrame, sets: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets that may be similar enough and that no link connects yet.
 
-    Each bit that only one of two bitmaps has stands for a shingle that the other set lacks, which bounds the overlap.
+    Only members of tiles that hold several groups take part. Their shingles are put in one order, the rarest first. Two similar sets
+    share one of their first shingles: were these all different, too few would be left in common. Where that shingle lies in
+    both sets also bounds what they share. So texts that have a frequent passage in common, but little else, never meet.
     """
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values(["tile", "low", "high"])
-        node, root, n, part, low, high = (rows[c].to_numpy() for c in ("node", "root", "n", "part", "low", "high"))
-        bits = np.stack(rows["bits"].to_numpy()).astype(np.int64).view(np.uint64)
-        spare = n - np.bitwise_count(bits).sum(axis=1, dtype=np.int64)
-        tile = rows["tile"].to_numpy()
-        cuts = np.flatnonzero((tile[1:] != tile[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])) + 1
-        found = []
-        for start, end in zip([0, *cuts], [*cuts, len(rows)], strict=True):
-            a, b = (start + np.flatnonzero(part[start:end] == side[start]) for side in (low, high))
-            sizes_fit = 100 * np.minimum(n[a][:, None], n[b]) >= percent * np.maximum(n[a][:, None], n[b])
-            i, j = np.nonzero((root[a][:, None] != root[b]) & sizes_fit & ((node[a][:, None] < node[b]) | (low[start] != high[start])))
-            i, j = a[i], b[j]
-            most = np.bitwise_count(bits[i] & bits[j]).sum(axis=1, dtype=np.int64) + np.minimum(spare[i], spare[j])
-            fits = 100 * most >= percent * (n[i] + n[j] - most)
-            found.append(np.stack([node[i[fits]], node[j[fits]]], axis=1))
-        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-        return pd.DataFrame({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    return compare
-
-
-def _unconnected(met: DataFrame, signed: DataFrame, roots: DataFrame, percent: int) -> DataFrame:
-    """Pairs in one tile that no link connects yet and whose bitmaps leave enough overlap possible.
-
-    A tile with many members is cut into squares of about ``SQUARE_ROWS`` by ``SQUARE_ROWS``; squares are compared in batches.
-    """
-    rooted = met.select("tile", F.col("class").alias("node"), "n").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    mixed = rooted.groupBy("tile").agg(F.ceil(F.count(F.lit(1)) / SQUARE_ROWS).cast("int").alias("parts"), F.min("root").alias("first"), F.max("root").alias("last"))
-    dealt = rooted.join(mixed.where("first <> last").select("tile", "parts"), "tile").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
-    dealt = saved(dealt.select("tile", "node", "root", "n", "part", "low", "high"))
-    bits = signed.join(dealt.select(F.col("node").alias("class")).distinct(), "class", "left_semi").groupBy("class").agg(F.first("bits").alias("bits"))
-    batch = F.pmod(F.xxhash64("tile", "low", "high"), F.lit(dealt.count() // BATCH_ROWS + 1))
-    members = dealt.join(bits.withColumnRenamed("class", "node"), "node")
-    return members.groupBy(batch.alias("batch")).applyInPandas(_possible_pairs(percent), "a bigint, b bigint").distinct()
+    rooted = met.select("tile", "class").join(roots.toDF("class", "root"), "class", "left").withColumn("root", F.coalesce("root", "class"))
+    mixed = rooted.groupBy("tile").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+    apart = rooted.join(mixed.select("tile"), "tile", "left_semi").select("class", "root").distinct()
+    shingles = sets.join(apart, "class").select("class", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    shared = shingles.groupBy("shingle").agg(F.count(F.lit(1)).alias("often"), F.min("root").alias("low"), F.max("root").alias("high")).where("often > 1")
+    whole = W.partitionBy("class")
+    # Shingles that only one set has come first, so it is enough to count them.
+    place = F.col("n") - F.count(F.lit(1)).over(whole) + F.row_number().over(whole.orderBy("often", "shingle")) - 1
+    first = shingles.join(shared, "shingle").withColumn("place", place)
+    first = saved(first.where(f"low <> high and place <= n - ceil({percent} * n / 100)").select("shingle", "class", "root", "n", "place"))
+    a, b = (first.toDF("shingle", side, *[f"{c}_{side}" for c in ("root", "n", "place")]) for side in ("a", "b"))
+    sizes_fit = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
+    enough = f"least(n_a - place_a, n_b - place_b) >= {percent} * (n_a + n_b) / {100 + percent}"
+    return a.join(b, "shingle").where(f"a < b and root_a <> root_b and {sizes_fit} and {enough}").select("a", "b").distinct()
 
 
 def near_duplicate_groups(spark: SparkSession, path: str) -> DataFrame:

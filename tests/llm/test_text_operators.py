@@ -36,6 +36,16 @@ def test_near_duplicates_match_all_pairs(spark):
     assert near_duplicates.near_duplicates(frame(spark, [])).count() == 0
 
 
+def test_a_large_group_and_a_common_passage(spark):
+    base, passage = prose(1, 120).split(), prose(2, 45)
+    # Near copies of one text, each with a word of its own, and texts that share a passage but are not similar enough.
+    copies = [(i, " ".join([*base[: i % 99], f"x{i}", *base[i % 99 + 1 :]])) for i in range(5000)]
+    others = [(10_000 + i, f"{passage} {prose(i + 3, 40)}") for i in range(1500)]
+    got = near_duplicates.near_duplicates(frame(spark, copies + others)).collect()
+    assert {r.component_id for r in got if r.doc_id < 10_000} == {0}
+    assert all(r.component_id == r.doc_id for r in got if r.doc_id >= 10_000)
+
+
 def test_repeated_lines_up_to_two_edits(spark):
     line = "all rights are reserved by the owners of this page"
     rows = [(1, f"first\n{line}"), (2, f"{line[:10]}X{line[11:]}\nsecond"), (3, f"{line}ed\n\n"), (4, "first\nthird"), (5, line[:20] + "####" + line[20:]), (6, None)]
