@@ -14,6 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from ledgerflow.llm.words import Texts, blocks, count_values
 from ledgerflow.sources.tables import table_path
@@ -154,6 +155,7 @@ def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray, schema: str,
     measured = np.concatenate([latent_space(items, weights), weights[:, None] ** 2], axis=1)
     rows = items.collect()
     ids, words, sums, owners = [r.item_id for r in rows], [], [], []
+    id_type = to_arrow_type(items.schema["item_id"].dataType)
     for start, texts in blocks(pa.array([r.text for r in rows], pa.string()), fold_case=True):
         hashes = texts.word_hashes()
         projected, _, text = passages(texts, measured)
@@ -189,8 +191,10 @@ def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray, schema: str,
             share = common_words(own, hashes[low:high]) / len(own)
             if share >= common:
                 closing = own[-ANSWER_WORDS:]
-                best[place] = max(best.get(place, (0.0, 0.0)), (share, common_words(closing, hashes[low:high]) / len(closing)))
-        return ((t, item, *shares) for (t, item), shares in sorted(best.items()) if shares[1] >= ANSWER)
+                answer = common_words(closing, hashes[low:high]) / len(closing)
+                if answer >= ANSWER:
+                    best[place] = max(best.get(place, (0.0, 0.0)), (share, answer))
+        return ((t, item, *shares) for (t, item), shares in sorted(best.items()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -198,7 +202,7 @@ def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray, schema: str,
                 hits = list(search(texts))
                 if hits:
                     at, item, share, answer = zip(*hits, strict=True)
-                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.array(at) + start)), pa.array([ids[i] for i in item]), pa.array(share), pa.array(answer)], names=["doc_id", "item_id", "common", "answer"])
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(np.array(at) + start)), pa.array([ids[i] for i in item], id_type), pa.array(share), pa.array(answer)], names=["doc_id", "item_id", "common", "answer"])
 
     return docs.select("doc_id", "text").mapInArrow(run, schema)
 

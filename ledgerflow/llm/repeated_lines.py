@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.llm.components import components, saved, unconnected_pairs
+from ledgerflow.llm.words import WORD_PATTERN
 from ledgerflow.sources.tables import table_path
 
 EDITS = 2
@@ -42,7 +43,7 @@ def _keys(edits: int) -> tuple[Column, Column]:
 def _lines(docs: DataFrame) -> DataFrame:
     """The lines of all documents that hold more than white space, with a hash that stands for the line."""
     lines = docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.length(F.trim("line")) > 0).withColumn("node", F.xxhash64("line"))
+    return lines.where(F.col("line").rlike(WORD_PATTERN)).withColumn("node", F.xxhash64("line"))
 
 
 def _within(pairs: DataFrame, texts: DataFrame, edits: int) -> DataFrame:

@@ -61,7 +61,9 @@ def _confirmed(found: DataFrame, scope: int) -> DataFrame:
     both = found.where((F.size("weak") > 0) & (F.size("strong") > 0)).dropDuplicates(["doc_id", "text_key"])
     weak = both.select("doc_id", "text_key", F.explode("weak").alias("span")).withColumn("cell", F.explode(F.sequence(F.floor((F.col("span.start") - scope) / scope), F.floor((F.col("span.end") + scope) / scope))))
     # Of the parts in one cell, only the outermost matter to a weak span that lies outside; inside, any part is in scope.
-    strong = both.select("doc_id", "text_key", F.explode("strong").alias("s")).select("doc_id", "text_key", F.col("s.kind").alias("part"), F.floor(F.col("s.start") / scope).alias("cell"), "s.start", "s.end")
+    # A part lies in every cell that it reaches.
+    cells = F.explode(F.sequence(F.floor(F.col("s.start") / scope), F.floor(F.col("s.end") / scope)))
+    strong = both.select("doc_id", "text_key", F.explode("strong").alias("s")).select("doc_id", "text_key", F.col("s.kind").alias("part"), cells.alias("cell"), "s.start", "s.end")
     strong = strong.groupBy("doc_id", "text_key", "part", "cell").agg(F.min("start").alias("first_start"), F.max("end").alias("last_end"))
     w, s = weak.alias("w"), strong.alias("s")
     complete = F.lit(False)

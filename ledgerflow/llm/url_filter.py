@@ -72,7 +72,9 @@ def sweep(urls: pd.DataFrame, rules: pd.DataFrame) -> pd.DataFrame:
             stack.pop()
         fitting = [m for m in (level.match(path) for level in stack) if m]
         found.append(max(fitting, key=lambda m: len(m[0]), default=(None, None)))
-    return urls[["row", "host", "path"]].assign(rule=[f[0] for f in found], verdict=[f[1] for f in found])
+    # A range may have rules and no URLs; its columns of texts then need a type.
+    rule, verdict = (pd.Series([f[i] for f in found], urls.index, dtype=object) for i in (0, 1))
+    return urls[["row", "host", "path"]].assign(rule=rule, verdict=verdict)
 
 
 def filter_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] | DataFrame, default: str = DEFAULT_VERDICT, urls_per_range: int = URLS_PER_RANGE) -> DataFrame:
@@ -81,7 +83,7 @@ def filter_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] | DataFr
     ``rules`` has ``host, start, verdict``. A rule fits its host and all subdomains if the path begins with ``start``. The
     longest rule, counted as host and start together, wins; of equal ones the first by verdict. Without a rule, ``rule`` is
     null and ``verdict`` the default. A null URL, or one without ``://``, has an empty host and path and fits no rule.
-    Rows may repeat. A key that fills several ranges is spread over them, so a host with very many pages needs no task of
+    Rows may repeat; without pages there are no rows. A key that fills several ranges is spread over them, so a host with very many pages needs no task of
     its own; each range gets only the rules whose interval reaches it.
     """
     spark = pages.sparkSession
@@ -91,7 +93,7 @@ def filter_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] | DataFr
     to_key = F.concat(F.array_join(F.reverse(F.split("host", r"\.")), "\x01"), F.lit("\x01"))
     urls = pages.select(F.col("page_id").alias("row"), host.alias("host"), path.alias("path")).withColumn("key", to_key)
     n_ranges = -(-urls.count() // urls_per_range)
-    edges = _edges(urls, n_ranges)
+    edges = _edges(urls, n_ranges, urls_per_range)
 
     @F.pandas_udf("int")
     def range_of(key: pd.Series, row: pd.Series) -> pd.Series:
@@ -110,15 +112,15 @@ def filter_urls(pages: DataFrame, rules: Iterable[tuple[str, str, str]] | DataFr
     return judged.select(F.col("row").alias("page_id"), "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict"))
 
 
-def _edges(urls: DataFrame, n_ranges: int) -> list[str]:
+def _edges(urls: DataFrame, n_ranges: int, urls_per_range: int) -> list[str]:
     """Keys that cut the URLs into ranges of similar size; a frequent key can appear several times.
 
-    They come from a sample of about 100 keys a range. It only sets the sizes of the ranges, never the result.
+    They come from a sample of about 20 keys a range. It only sets the sizes of the ranges, never the result.
     """
     if n_ranges < 2:
         return []
-    step = max(1, URLS_PER_RANGE // 100)
-    keys = sorted(r[0] for r in urls.where(F.pmod(F.xxhash64("row"), F.lit(step)) == 0).select("key").collect())
+    step = max(1, urls_per_range // 20)
+    keys = sorted(r[0] for r in urls.where(F.pmod(F.xxhash64("row", "key", "path"), F.lit(step)) == 0).select("key").collect())
     return [keys[i * len(keys) // n_ranges] for i in range(1, n_ranges)] if keys else []
 
 

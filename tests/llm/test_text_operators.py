@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
 import pytest
 
@@ -53,6 +55,11 @@ def test_repeated_lines_up_to_two_edits(spark):
     assert sorted(map(tuple, got)) == [(2, 0, 1, 1), (3, 0, 1, 1), (4, 0, 1, 0)]
 
 
+def test_blank_lines_never_repeat(spark):
+    rows = [(1, "one\r\n\r\n\t\r\n\r\ntwo"), (2, "\r\n \x0b\n\r")]
+    assert repeated_lines.repeated_lines(frame(spark, rows)).count() == 0
+
+
 def test_hubs_of_large_tiles_need_no_window(spark):
     met = frame(spark, [(1, n, n % 2 == 0) for n in range(50)] + [(2, 7, True), (3, 7, False), (3, 8, False)], "tile bigint, node bigint, indexed boolean")
     found = repeated_lines._with_hubs(met)
@@ -98,6 +105,19 @@ def test_main_text_keeps_the_article_only():
     assert [main_text.main_text(p, main_text.default_model()) for p in (None, "", "<script>x")] == ["", "", ""]
 
 
+def test_broken_markup_is_read_in_linear_time():
+    tag = "<div " + " ".join(f'data-{i}="x y"' for i in range(1000))
+    start = time.perf_counter()
+    assert main_text.main_text(f"<article><p>Some text</p></article>{tag}", main_text.default_model()).startswith("Some text")
+    assert time.perf_counter() - start < 5
+    assert main_text.main_text("""<article><p class="a>b">One</p><p title='it"s'>Two</p><p id="x>Three</p></article>""", main_text.default_model()) == "One\nTwo\nThree"
+
+
+def test_items_with_small_ids_are_found(spark):
+    found = decontamination.find_benchmark_items(frame(spark, [(1, prose(100, 30)), (2, prose(5, 90))]), frame(spark, [(7, prose(100, 30))], "item_id int, text string"))
+    assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 7)]
+
+
 def test_planted_benchmark_items_are_found(spark):
     items = [(i, prose(100 + i, 30)) for i in range(4)]
     docs = [(i, f"{prose(i, 50)} {items[i % 4][1]} {prose(i + 50, 50)}") for i in range(8)] + [(20 + i, prose(200 + i, 150)) for i in range(20)]
@@ -128,6 +148,31 @@ def test_longest_url_rule_wins(spark):
         assert got == {0: ("example.org/es/", "block"), 1: ("example.org/en/1", "block"), 2: ("org/", "allow"), 3: (None, "allow"), 4: ("com/de/", "block"), 5: (None, "allow"), 6: (None, "allow"), 7: ("org/", "allow")}
 
 
+def test_urls_in_several_ranges_match_trying_every_rule(spark):
+    hosts = ["a.example.org", "example.org", "org", "b.com", "shop.b.com", "net", "x.net"]
+    urls = [(i % 50 if i % 9 else None, f"https://{hosts[i % 7]}{('/es/1', '/en/12', '/fr/', '/de/x', '/')[i % 5]}?{i % 40}") for i in range(300)]
+    # Rules for hosts beyond all URLs fall into ranges that hold none.
+    rules = [*url_filter.RULES, ("zzz.zz", "/", "block"), ("a.aa", "/", "block"), ("shop.b.com", "/", "block")]
+
+    def judged(url):
+        host, path = url.split("://")[1].split("?")[0].split("/", 1)
+        fits = [(len(h + p), h + p, v) for h, p, v in rules if f".{host}".endswith(f".{h}") and f"/{path}".startswith(p)]
+        return max(fits)[1:] if fits else (None, "allow")
+
+    pages = frame(spark, urls, "page_id bigint, url string")
+    got = url_filter.filter_urls(pages, rules, urls_per_range=20).collect()
+    assert sorted(((r.page_id, r.rule, r.verdict) for r in got), key=str) == sorted(((i, *judged(u)) for i, u in urls), key=str)
+    assert url_filter.filter_urls(pages.limit(0), rules).count() == 0
+
+
+def test_a_long_secret_is_linked_where_it_ends(spark):
+    # Invented credentials and address.
+    token = "token=" + "q7" * 700
+    near = secret_scan.scan_secrets(frame(spark, [(1, f"{token} https://api.example.org/v1")])).first()
+    short = secret_scan.scan_secrets(frame(spark, [(1, "token=q7q7q7q7 https://api.example.org/v1")])).first()
+    assert len(near.linked) == len(short.linked) == 1
+
+
 def test_secret_parts_count_only_together(spark):
     # Invented credentials.
     access, key = "AKIA" + "Q7" * 8, "aB3/" * 10
