@@ -8,6 +8,8 @@ cosine; its length counts in full, with the words that the latent space leaves o
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pandas as pd
@@ -20,6 +22,7 @@ from ledgerflow.llm.words import Texts, blocks, count_values
 from ledgerflow.sources.tables import table_path
 
 FEATURE_BITS = 16
+NO_WORD = 1 << FEATURE_BITS
 LATENT = 128
 #: A passage is two steps of words long and starts at each step.
 STEP = 8
@@ -114,17 +117,25 @@ def latent_space(items: DataFrame, weights: np.ndarray, size: int = LATENT, seed
     return space
 
 
-def common_words(item: np.ndarray, words: np.ndarray) -> int:
-    """The length of the longest common subsequence, with one bit for each word of the item."""
-    masks: dict[int, int] = {}
+def word_places(item: np.ndarray) -> dict[int, int]:
+    """The places of each word of an item, as bits."""
+    places: dict[int, int] = {}
     for i, w in enumerate(item.tolist()):
-        masks[w] = masks.get(w, 0) | 1 << i
-    full = (1 << len(item)) - 1
+        places[w] = places.get(w, 0) | 1 << i
+    return places
+
+
+def common_words(places: dict[int, int], size: int, words: list[int], least: float = 0) -> int:
+    """The length of the longest common subsequence with an item of ``size`` words; 0 if it can't reach ``least``."""
+    found = [at for w in words if (at := places.get(w))]
+    if len(found) < least or reduce(or_, found, 0).bit_count() < least:
+        return 0
+    full = (1 << size) - 1
     row = full
-    for w in words.tolist():
-        if hit := row & masks.get(w, 0):
+    for at in found:
+        if hit := row & at:
             row = ((row + hit) | (row - hit)) & full
-    return len(item) - row.bit_count()
+    return size - row.bit_count()
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:
@@ -150,6 +161,29 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, cosine: float =
     return found
 
 
+def _words_of(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A row with the word features of each passage, its first word, and its text. Past the end of a text the feature is ``NO_WORD``."""
+    starts, text = _steps(texts)
+    if not len(starts):
+        return np.zeros((0, 2 * STEP), np.int64), starts, text
+    at = starts[:, None] + np.arange(2 * STEP)
+    features = _features(texts.word_hashes())[np.minimum(at, texts.first[-1] - 1)]
+    return np.where(at < texts.first[text + 1][:, None], features, NO_WORD), starts, text
+
+
+def _longest(features: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """The length of each passage's vector; a word that occurs n times counts n times over in each of its places."""
+    ordered = np.sort(features, axis=1)
+    each = squares[ordered]
+    total = each.sum(axis=1)
+    for apart in range(1, ordered.shape[1]):
+        again = (ordered[:, apart:] == ordered[:, :-apart]) & (each[:, apart:] > 0)
+        if not again.any():
+            break
+        total += 2 * (each[:, apart:] * again).sum(axis=1)
+    return np.sqrt(total)
+
+
 def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray, schema: str, cosine: float, common: float) -> DataFrame:
     # The last column adds up the squared weights, for the length of the whole passage.
     measured = np.concatenate([latent_space(items, weights), weights[:, None] ** 2], axis=1)
@@ -170,28 +204,36 @@ def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray, schema: str,
     least = cosine * np.linalg.norm(latent, axis=1) / lengths
     index = (_unit(latent) / np.maximum(least, 1e-3)[:, None]).T
     lowest = least.min(initial=1.0)
+    # Sums over a passage's words: of the squared weights, all and those of the items' words, and of latent vectors.
+    squares = np.append(weights**2, 0).astype(np.float32)
+    known = np.zeros_like(squares)
+    known[np.unique(_features(np.concatenate(words)))] = 1
+    known *= squares
+    space = np.append(measured[:, :-1], np.zeros((1, measured.shape[1] - 1), np.float32), axis=0)
+
+    places = [(word_places(own), word_places(own[-ANSWER_WORDS:])) for own in words]
 
     def search(texts: Texts) -> Iterator[tuple[int, int, float, float]]:
         hashes = texts.word_hashes()
-        projected, starts, text = passages(texts, measured)
-        projected, lengths = projected[:, :-1], np.sqrt(projected[:, -1]) + 1e-9
-        # No cosine exceeds the share of a passage's length that lies in the latent space.
-        inside = np.flatnonzero(np.linalg.norm(projected, axis=1) >= lowest * lengths)
+        features, starts, text = _words_of(texts)
+        lengths = np.sqrt(squares[features].sum(axis=1)) + 1e-9
+        # The latent space holds the items' words only, so no cosine exceeds their share of a passage's length.
+        inside = np.flatnonzero(_longest(features, known) >= 0.999 * lowest * lengths)
         near = set()
-        for i in range(0, len(inside), 8192):
-            rows = inside[i : i + 8192]
-            at, passage = np.nonzero(projected[rows] @ index >= lengths[rows][:, None])
+        for i in range(0, len(inside), 2048):
+            rows = inside[i : i + 2048]
+            at, passage = np.nonzero(space[features[rows]].sum(axis=1) @ index >= lengths[rows][:, None])
             near.update(zip(rows[at].tolist(), owner[passage].tolist(), strict=True))
         best: dict[tuple[int, int], tuple[float, float]] = {}
         for at, item in near:
-            own, place = words[item], (int(text[at]), item)
+            size, place = len(words[item]), (int(text[at]), item)
             if best.get(place, (0.0, 0.0))[0] == 1.0:
                 continue
-            low, high = max(texts.first[text[at]], starts[at] - len(own)), min(texts.first[text[at] + 1], starts[at] + 2 * STEP + len(own))
-            share = common_words(own, hashes[low:high]) / len(own)
+            low, high = max(texts.first[text[at]], starts[at] - size), min(texts.first[text[at] + 1], starts[at] + 2 * STEP + size)
+            window, closing = hashes[low:high].tolist(), min(size, ANSWER_WORDS)
+            share = common_words(places[item][0], size, window, common * size - 1) / size
             if share >= common:
-                closing = own[-ANSWER_WORDS:]
-                answer = common_words(closing, hashes[low:high]) / len(closing)
+                answer = common_words(places[item][1], closing, window) / closing
                 if answer >= ANSWER:
                     best[place] = max(best.get(place, (0.0, 0.0)), (share, answer))
         return ((t, item, *shares) for (t, item), shares in sorted(best.items()))

@@ -125,7 +125,7 @@ def test_planted_benchmark_items_are_found(spark):
     reworded[5] = reworded[17] = "other"
     got = decontamination.find_benchmark_items(frame(spark, [*docs, (50, " ".join(reworded)), *ODD]), frame(spark, [*items, (9, None)], "item_id bigint, text string"))
     assert {(r.doc_id, r.item_id) for r in got.collect()} == {(i, i % 4) for i in range(8)} | {(50, 0)}
-    assert decontamination.common_words(np.array([1, 2, 3, 4]), np.array([2, 9, 4, 1])) == 2
+    assert decontamination.common_words(decontamination.word_places(np.array([1, 2, 3, 4])), 4, [2, 9, 4, 1]) == 2
 
 
 def test_scores_add_up_and_favour_known_text(spark):
