@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from ledgerflow.session import checkpoint_dir
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def saved(df: DataFrame) -> DataFrame:
     """The frame written as a table in the shared checkpoint folder, so that it is computed once and survives lost executors.
@@ -17,7 +19,14 @@ def saved(df: DataFrame) -> DataFrame:
     """
     folder = f"{checkpoint_dir(df.sparkSession)}/saved-{uuid.uuid4().hex}"
     numbered = df.toDF(*[f"c{i}" for i in range(len(df.columns))])
-    numbered.write.parquet(folder)
+    # What the write has shuffled is dropped at its end, as the table replaces it.
+    conf = df.sparkSession.conf
+    before = conf.get(DROP_SHUFFLES, "false")
+    conf.set(DROP_SHUFFLES, "true")
+    try:
+        numbered.write.parquet(folder)
+    finally:
+        conf.set(DROP_SHUFFLES, before)
     return df.sparkSession.read.schema(numbered.schema).parquet(folder).toDF(*df.columns)
 
 
