@@ -36,6 +36,7 @@ ARTICLES = ("article", "main", "div class='content'", "div id='main' class='post
 BLOCKS = (
     "<p>{text} {text} {text}</p>", "<p>{text}</p>", "<p>{text} {link} {text}</p>", "<h1>{text}</h1>", "<h2>{text}</h2>", "<ul><li>{text}</li><li>{text}</li></ul>",
     "<blockquote><p>{text}</p></blockquote>", "<div><p>{text} {text}</p></div>", "<table><tr><td>{text}</td><td>{text}</td></tr></table>", "<pre>{text}</pre>", "<figure><figcaption>{text}</figcaption></figure>", "{text} {text}",
+    "<p>{text} <em class='term'>{text}</em> {text}</p>", "<p>{text} <span data-main=0 class='ad'>{text}</span> {text}</p>", "<p>{text} <a data-main=0 class='sponsored promo'>{text}</a></p>",
 )
 
 

@@ -1,8 +1,9 @@
 """The main text of web pages, by a tree-structured graphical model.
 
-Every block element of a page is a variable: article or not. Its own features give it a potential, and so does each pair of
-parent and child. Messages passed up and down the tree (the sum-product algorithm, exact on trees) give the probability
-that a block belongs to the article. The potentials are learned from labelled pages.
+Every block element of a page is a variable, article or not, and so is an inline element with a class, id or role. Its own
+features give it a potential, and so does each pair of parent and child. Messages passed up and down the tree (the sum-product
+algorithm, exact on trees) give the probability that an element belongs to the article. All potentials are learned together from
+labelled pages.
 """
 
 from __future__ import annotations
@@ -10,9 +11,10 @@ from __future__ import annotations
 import html
 import math
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import cache
+from itertools import product
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -36,8 +38,8 @@ _SECTIONS = frozenset("article main section nav header footer aside form menu di
 _INSIDE_P = frozenset("li td th tr".split())
 
 
-class Block:
-    """A block element: its parent's number, features, label (0 but in labelled pages), and how much of its text is in links."""
+class Element:
+    """An element of a page: its parent's number, features, label (0 but in labelled pages), and how much of its text is in links."""
 
     __slots__ = ("parent", "tag", "names", "label", "chars", "linked")
 
@@ -46,68 +48,92 @@ class Block:
         self.names = [w for m in _ATTRIBUTE.findall(attributes) for w in re.split(r"[^a-z]+", "".join(m).lower()) if w] if "=" in attributes else []
 
     def features(self) -> list[str]:
-        """What speaks for or against a block itself; plain blocks such as paragraphs follow what surrounds them."""
+        """What speaks for or against an element itself; plain ones such as paragraphs follow what surrounds them."""
         own = [f"<{self.tag}>"] if self.tag in _SECTIONS else []
         return own + self.names + (["links"] if self.chars and 10 * self.linked >= 9 * self.chars else [])
 
 
-def read_page(page: str) -> tuple[list[Block], list[tuple[int, str]]]:
-    """The block elements of a page, parents first, and its text as runs in page order, each with its block's number.
+def read_page(page: str) -> tuple[list[Element], list[list[tuple[int, str]]]]:
+    """The elements of a page, parents first, and its lines, each as pieces of text with the number of their element.
 
-    Scripts, styles, comments and markup are left out. Elements that pages leave open are closed as browsers do.
+    Block elements begin and end lines. Inline elements count as elements if they have a class, id or role. Scripts, styles,
+    comments and markup are left out. Elements that pages leave open are closed as browsers do.
     """
-    blocks, runs = [Block(-1, "root", "", 0)], []
-    stack: list[tuple[str, int]] = [("root", 0)]
-    links, at, pending = 0, 0, []
+    elements, lines = [Element(-1, "root", "", 0)], []
+    # Tag and number of the open elements, and the place of the block element around each: its own, if it is one itself.
+    stack: list[tuple[str, int, int]] = [("root", 0, 0)]
+    # How many are open by tag, and by the block element around for inline ones; so a stray closing tag needs no search.
+    opened: Counter[tuple[str, int]] = Counter()
+    links, at, pending = False, 0, []
+
+    def read(piece: str) -> None:
+        if piece:
+            pending.append((stack[-1][1], html.unescape(piece) if "&" in piece else piece))
+            block, n = elements[stack[stack[-1][2]][1]], len(piece.strip())
+            block.chars += n
+            block.linked += n if links else 0
 
     def flush() -> None:
-        text = " ".join(html.unescape("".join(pending)).split())
-        if text:
-            runs.append((stack[-1][1], text))
-            blocks[stack[-1][1]].chars += len(text)
-        pending.clear()
+        if pending:
+            lines.append(pending[:])
+            pending.clear()
+
+    def start(tag: str, attributes: str, around: int) -> None:
+        label, parent = _LABEL.search(attributes) if "data-main" in attributes else None, stack[-1][1]
+        elements.append(Element(parent, tag, attributes, int(label[1]) if label else elements[parent].label))
+        enter(tag, len(elements) - 1, around)
+
+    def enter(tag: str, number: int, around: int) -> None:
+        opened[tag, around if around < len(stack) else -1] += 1
+        stack.append((tag, number, around))
 
     def close(place: int) -> None:
-        flush()
+        for i in range(place, len(stack)):
+            tag, _, around = stack[i]
+            opened[tag, around if around < i else -1] -= 1
         del stack[place:]
 
+    def innermost(tag: str) -> int:
+        return next(i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag)
+
     for token in _TOKEN.finditer(page):
-        if token.start() > at:
-            piece = page[at : token.start()]
-            pending.append(piece)
-            if links:
-                blocks[stack[-1][1]].linked += len(piece)
+        read(page[at : token.start()])
         at = token.end()
         if not token[3]:
             continue
-        tag = token[3].lower()
+        tag, around = token[3].lower(), stack[-1][2]
         if tag in _INLINE:
             if tag == "a":
-                links = 0 if token[2] else 1
+                links = not token[2]
             elif tag == "br":
-                pending.append(" ")
+                pending.append((stack[-1][1], " "))
+            if token[2]:
+                if opened[tag, around]:
+                    close(innermost(tag))
+            elif tag not in _EMPTY:
+                if _ATTRIBUTE.search(token[4]):
+                    start(tag, token[4], around)
+                elif around < len(stack) - 1:
+                    enter(tag, stack[-1][1], around)
         elif token[2]:
-            place = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), 0)
-            if place:
-                close(place)
-                links = 0
+            if opened[tag, -1]:
+                flush()
+                close(innermost(tag))
+                links = False
         else:
             flush()
-            if stack[-1][0] == "p" and tag not in _INSIDE_P:
-                close(len(stack) - 1)
-            for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] in _ENDS.get(tag, ()):
+            if stack[around][0] == "p" and tag not in _INSIDE_P:
+                close(around)
+            for i in range(len(stack) - 1, 0, -1) if tag in _ENDS else ():
+                if stack[i][0] in _ENDS[tag]:
                     close(i)
                 elif stack[i][0] in _HOLDS:
                     break
             if tag not in _EMPTY:
-                label = _LABEL.search(token[4]) if "data-main" in token[4] else None
-                parent = stack[-1][1]
-                blocks.append(Block(parent, tag, token[4], int(label[1]) if label else blocks[parent].label))
-                stack.append((tag, len(blocks) - 1))
-    pending.append(page[at:])
+                start(tag, token[4], len(stack))
+    read(page[at:])
     flush()
-    return blocks, runs
+    return elements, lines
 
 
 def _odds(log_odds: float) -> float:
@@ -115,46 +141,55 @@ def _odds(log_odds: float) -> float:
 
 
 class PageModel:
-    """Log potentials: ``own`` by feature, for article over not; ``pair`` by the states of parent and child."""
+    """Potentials: ``own`` by feature, as log odds of article over not; ``pair`` by the states of parent and child."""
 
     def __init__(self, own: dict[str, float], pair: list[list[float]]):
         self.own, self.pair = own, pair
 
-    def marginals(self, blocks: list[Block]) -> list[float]:
-        """The probability of each block to belong to the article."""
-        n = len(blocks)
-        # Beliefs and messages are log odds of article over not, so each is one number.
+    def _pass_messages(self, elements: list[Element]) -> tuple[list[float], list[float], list[float]]:
+        """Log odds of each element: from itself and what it holds, as told to its parent, and from the whole page."""
+        n = len(elements)
         (p00, p01), (p10, p11) = self.pair
-        below, up = [sum(self.own.get(f, 0.0) for f in b.features()) for b in blocks], [0.0] * n
+        below, up = [sum(self.own.get(f, 0.0) for f in e.features()) for e in elements], [0.0] * n
         for i in range(n - 1, 0, -1):
             odds = _odds(below[i])
             up[i] = math.log((p10 + p11 * odds) / (p00 + p01 * odds))
-            below[blocks[i].parent] += up[i]
+            below[elements[i].parent] += up[i]
         total = below[:]
         for i in range(1, n):
-            odds = _odds(total[blocks[i].parent] - up[i])
+            odds = _odds(total[elements[i].parent] - up[i])
             total[i] += math.log((p01 + p11 * odds) / (p00 + p10 * odds))
-        return [_odds(t) / (1 + _odds(t)) for t in total]
-
-
-def train_pages(pages: Iterable[str], rounds: int = 30, rate: float = 0.3) -> PageModel:
-    """Learn the potentials: logistic regression for the blocks' own features, counts for parents and children."""
-    examples, counts = [], [[1.0, 1.0], [1.0, 1.0]]
-    for page in pages:
-        blocks, _ = read_page(page)
-        for b in blocks:
-            examples.append((b.features(), b.label))
-            if b.parent >= 0:
-                counts[blocks[b.parent].label][b.label] += 1
-    weights: dict[str, float] = defaultdict(float)
+        return below, up, total
+
+    def marginals(self, elements: list[Element]) -> list[float]:
+        """The probability of each element to belong to the article."""
+        return [_odds(t) / (1 + _odds(t)) for t in self._pass_messages(elements)[2]]
+
+    def learn(self, elements: list[Element], rate: float) -> None:
+        """Make the labels of a page likelier: all potentials move by what is there less what the model expects."""
+        below, up, total = self._pass_messages(elements)
+        (p00, p01), (p10, p11) = self.pair
+        missing = [[0.0, 0.0], [0.0, 0.0]]
+        for i, e in enumerate(elements):
+            for f in e.features():
+                self.own[f] = (1 - 1e-4) * self.own.get(f, 0.0) + rate * (e.label - _odds(total[i]) / (1 + _odds(total[i])))
+            if i:
+                parent, child = _odds(total[e.parent] - up[i]), _odds(below[i])
+                expected = [[p00, p01 * child], [p10 * parent, p11 * parent * child]]
+                whole = sum(map(sum, expected))
+                missing[elements[e.parent].label][e.label] += 1
+                for s, t in product((0, 1), repeat=2):
+                    missing[s][t] -= expected[s][t] / whole
+        self.pair = [[self.pair[s][t] * math.exp(rate * missing[s][t] / len(elements)) for t in (0, 1)] for s in (0, 1)]
+
+
+def train_pages(pages: Iterable[str], rounds: int = 12, rate: float = 0.5) -> PageModel:
+    """Learn all potentials together, by gradient steps on the likelihood of the labels of whole pages."""
+    model, read = PageModel({}, [[1.0, 1.0], [1.0, 1.0]]), [read_page(page)[0] for page in pages]
     for k in range(rounds):
-        for features, label in examples:
-            p = 1 / (1 + _odds(-sum(weights[f] for f in features)))
-            for f in features:
-                weights[f] += rate / (1 + k) * (label - p) - 1e-5 * weights[f]
-    total = sum(map(sum, counts))
-    ends = [sum(row) / total for row in counts], [(counts[0][i] + counts[1][i]) / total for i in (0, 1)]
-    return PageModel(dict(weights), [[counts[i][j] / total / ends[0][i] / ends[1][j] for j in (0, 1)] for i in (0, 1)])
+        for elements in read:
+            model.learn(elements, rate / (1 + k / 4))
+    return model
 
 
 @cache
@@ -166,9 +201,10 @@ def main_text(page: str | None, model: PageModel) -> str:
     """The article of one page: its blocks in page order, one a line, white space inside a block made single spaces."""
     if not page:
         return ""
-    blocks, runs = read_page(page)
-    likely = model.marginals(blocks)
-    return "\n".join(text for block, text in runs if likely[block] > 0.5)
+    elements, lines = read_page(page)
+    likely = model.marginals(elements)
+    chosen = (" ".join("".join(piece for number, piece in line if likely[number] > 0.5).split()) for line in lines)
+    return "\n".join(filter(None, chosen))
 
 
 def extract_main_text(pages: DataFrame, model: PageModel | None = None) -> DataFrame:
