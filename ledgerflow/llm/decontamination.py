@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from ledgerflow.llm.words import Texts, blocks, count_values
+from ledgerflow.llm.words import WORD_PATTERN, Texts, blocks, count_values
 from ledgerflow.sources.tables import table_path
 
 FEATURE_BITS = 16
@@ -77,14 +77,15 @@ def passages(texts: Texts, vectors: np.ndarray, place: np.ndarray | None = None)
     return total, starts, text
 
 
-def latent_space(items: DataFrame, weights: np.ndarray, size: int = LATENT, seed: int = 5) -> np.ndarray:
-    """The leading right singular vectors of the items' TF-IDF passages, scaled by the weights.
+def latent_space(items: DataFrame, weights: np.ndarray, size: int = LATENT, seed: int = 5) -> tuple[np.ndarray, np.ndarray]:
+    """The features that the items have, and for each its part of the leading right singular vectors of their TF-IDF passages.
+
+    The vectors are scaled by the weights; those of all other features are zero.
 
     Each pass multiplies a feature-by-``size`` matrix with the passages and back. Partitions do so for their passages; a
     few sums of that fixed size reach the driver.
     """
 
-    # Only features that the items have take part; the rest of the space stays zero.
     active = np.array(sorted(r.value for r in count_values(items, _text_features).select("value").collect()), np.int64)
     place = np.zeros(len(weights), np.int64)
     place[active] = np.arange(len(active))
@@ -111,10 +112,7 @@ def latent_space(items: DataFrame, weights: np.ndarray, size: int = LATENT, seed
     for _ in range(2):
         basis = np.linalg.qr(multiplied(basis))[0].astype(np.float32)
     values, turn = np.linalg.eigh(basis.T @ multiplied(basis))
-    vectors = own * (basis @ turn[:, values > 1e-6 * values.max()]).astype(np.float32)
-    space = np.zeros((len(weights), vectors.shape[1]), np.float32)
-    space[active] = vectors
-    return space
+    return active, own * (basis @ turn[:, values > 1e-6 * values.max()]).astype(np.float32)
 
 
 def word_places(item: np.ndarray) -> dict[int, int]:
@@ -150,7 +148,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, cosine: float =
     empty texts hold nothing and items without words are never found. Repeated rows each get their result.
     """
     weights = rarity(docs)
-    items = benchmark.where("text is not null").select("item_id", "text")
+    items = benchmark.where(F.col("text").rlike(WORD_PATTERN)).select("item_id", "text")
     turns = -(-items.count() // ITEMS_AT_ONCE)
     kinds = dict(docs.dtypes)["doc_id"], dict(benchmark.dtypes)["item_id"]
     schema = f"doc_id {kinds[0]}, item_id {kinds[1]}, common double, answer double"
@@ -185,14 +183,19 @@ def _longest(features: np.ndarray, squares: np.ndarray) -> np.ndarray:
 
 
 def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray, schema: str, cosine: float, common: float) -> DataFrame:
+    active, space = latent_space(items, weights)
+    # The last row stands for all features that the items lack.
+    space = np.append(space, np.zeros((1, space.shape[1]), np.float32), axis=0)
+    row_of = np.full(len(weights) + 1, len(active), np.int32)
+    row_of[active] = np.arange(len(active))
     # The last column adds up the squared weights, for the length of the whole passage.
-    measured = np.concatenate([latent_space(items, weights), weights[:, None] ** 2], axis=1)
+    measured = np.concatenate([space, np.append(weights[active] ** 2, np.float32(0))[:, None]], axis=1)
     rows = items.collect()
     ids, words, sums, owners = [r.item_id for r in rows], [], [], []
     id_type = to_arrow_type(items.schema["item_id"].dataType)
     for start, texts in blocks(pa.array([r.text for r in rows], pa.string()), fold_case=True):
         hashes = texts.word_hashes()
-        projected, _, text = passages(texts, measured)
+        projected, _, text = passages(texts, measured, row_of)
         sums.append(projected)
         owners.append(text + start)
         words += [hashes[a:b] for a, b in zip(texts.first[:-1], texts.first[1:], strict=True)]
@@ -206,11 +209,7 @@ def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray, schema: str,
     lowest = least.min(initial=1.0)
     # Sums over a passage's words: of the squared weights, all and those of the items' words, and of latent vectors.
     squares = np.append(weights**2, 0).astype(np.float32)
-    known = np.zeros_like(squares)
-    known[np.unique(_features(np.concatenate(words)))] = 1
-    known *= squares
-    space = np.append(measured[:, :-1], np.zeros((1, measured.shape[1] - 1), np.float32), axis=0)
-
+    known = np.where(row_of < len(active), squares, np.float32(0))
     places = [(word_places(own), word_places(own[-ANSWER_WORDS:])) for own in words]
 
     def search(texts: Texts) -> Iterator[tuple[int, int, float, float]]:
@@ -222,7 +221,7 @@ def _search(docs: DataFrame, items: DataFrame, weights: np.ndarray, schema: str,
         near = set()
         for i in range(0, len(inside), 2048):
             rows = inside[i : i + 2048]
-            at, passage = np.nonzero(space[features[rows]].sum(axis=1) @ index >= lengths[rows][:, None])
+            at, passage = np.nonzero(space[row_of[features[rows]]].sum(axis=1) @ index >= lengths[rows][:, None])
             near.update(zip(rows[at].tolist(), owner[passage].tolist(), strict=True))
         best: dict[tuple[int, int], tuple[float, float]] = {}
         for at, item in near:

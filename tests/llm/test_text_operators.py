@@ -105,6 +105,14 @@ def test_main_text_keeps_the_article_only():
     assert [main_text.main_text(p, main_text.default_model()) for p in (None, "", "<script>x")] == ["", "", ""]
 
 
+def test_inline_elements_are_judged_on_their_own():
+    page = """<article><p>One <span class="ad">Buy <span>it</span> now</span> two <em class="x">three <b>four</b></em></p><p><a href="/a" id="promo">Deal</a></p><p>Fi<i>ve</i></p></article>"""
+    assert main_text.main_text(page, main_text.default_model()) == "One two three four\nFive"
+    start = time.perf_counter()
+    main_text.main_text("<span class=x>" * 20_000 + "</b></div>" * 20_000 + "end", main_text.default_model())
+    assert time.perf_counter() - start < 5
+
+
 def test_broken_markup_is_read_in_linear_time():
     tag = "<div " + " ".join(f'data-{i}="x y"' for i in range(1000))
     start = time.perf_counter()
@@ -118,6 +126,11 @@ def test_items_with_small_ids_are_found(spark):
     assert [(r.doc_id, r.item_id) for r in found.collect()] == [(1, 7)]
 
 
+def test_benchmark_items_without_words(spark):
+    docs = frame(spark, [(1, prose(1, 40)), (2, None), (3, "")])
+    assert decontamination.find_benchmark_items(docs, frame(spark, [(1, None), (2, " \n")], "item_id bigint, text string")).count() == 0
+
+
 def test_planted_benchmark_items_are_found(spark):
     items = [(i, prose(100 + i, 30)) for i in range(4)]
     docs = [(i, f"{prose(i, 50)} {items[i % 4][1]} {prose(i + 50, 50)}") for i in range(8)] + [(20 + i, prose(200 + i, 150)) for i in range(20)]
