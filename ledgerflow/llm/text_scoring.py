@@ -1,9 +1,9 @@
 """Score texts with a context-mixing language model, next to a word-frequency baseline.
 
 The model predicts a text bit by bit. Predictors for the last one to four bytes keep counts in hashed tables; a gated
-logistic mixer, trained online, combines them, and an adaptive map refines the result. Counts cover all training texts;
-only the mixer's few weights are fitted on a sample. The probability of a byte depends on the four before it, so each
-task computes it once for each run of five bytes that it meets.
+logistic mixer combines them, and an adaptive map refines the result. Counts, mixer and map are all learned from every byte
+of the training texts. The probability of a byte depends on the four before it, so the mixer is fitted on the distinct
+runs of five bytes, weighted by how often each occurs, and a task computes it once for each run that it meets.
 """
 
 from __future__ import annotations
@@ -24,9 +24,9 @@ from ledgerflow.sources.tables import table_path
 
 ORDERS = (1, 2, 3, 4)
 SLOT_BITS = 19
-#: Texts, and characters of each, that the mixer learns from.
-MIXER_TEXTS = 400
-MIXER_CHARS = 400
+#: The mixer is fitted once a further pass over the training runs would lower their loss by less than this share of it.
+LEAST_GAIN = 1e-6
+MOST_PASSES = 25
 #: A word with at least this share of all words is scored where its text is read; there are at most 1 / share of them.
 FREQUENT = 1 / 50_000
 _MEMO_BITS = 20
@@ -95,15 +95,23 @@ class MixingModel:
         p = 1 / (1 + np.exp(-mixed))
         return p, np.clip(0.75 * p + 0.25 * self.refined.reshape(-1)[cell], 1e-6, 1 - 1e-6), cell
 
-    def learn(self, runs: np.ndarray, rate: float = 0.02, batch: int = 512) -> None:
-        """Go through the bytes once, adjusting the weights and the final map after each small batch."""
-        for at in range(0, len(runs), batch):
-            for depth, node, bit in _bits(piece := runs[at : at + batch]):
-                odds, gates = self._inputs(piece, depth, node, bit)
-                p, _, cell = self._probability(odds, gates, node)
-                np.add.at(self.weights, gates, rate / 8 * (bit - p)[:, None] * odds)
-                np.add.at(self.refined.reshape(-1), cell, 0.01 * (bit - self.refined.reshape(-1)[cell]))
-        np.clip(self.refined, 1e-4, 1 - 1e-4, out=self.refined)
+    def sums(self, runs: np.ndarray, times: np.ndarray) -> np.ndarray:
+        """What the fit needs to know of these training bytes, each of which occurs ``times`` times.
+
+        For each gate the loss, its slope and its curvature by the weights; then for each cell of the final map its bits and its ones.
+        """
+        size = self.weights.shape[1]
+        by_gate, by_cell = np.zeros((len(self.weights), 1 + size + size * size)), np.zeros((2, self.refined.size))
+        for depth, node, bit in _bits(runs):
+            odds, gates = self._inputs(runs, depth, node, bit)
+            p, _, cell = self._probability(odds, gates, node)
+            for gate in np.unique(gates):
+                at = gates == gate
+                x, q, n, one = odds[at].astype(float), p[at], times[at], bit[at]
+                loss = -n @ np.log(np.where(one == 1, q, 1 - q))
+                by_gate[gate] += np.concatenate(([loss], (n * (q - one)) @ x, ((x.T * (n * q * (1 - q))) @ x).reshape(-1)))
+            by_cell += [np.bincount(cell, times, self.refined.size), np.bincount(cell, times * bit, self.refined.size)]
+        return np.concatenate((by_gate.reshape(-1), by_cell.reshape(-1)))
 
     def log10(self, runs: np.ndarray) -> np.ndarray:
         """The log10 probability of each current byte after the bytes before it."""
@@ -119,8 +127,53 @@ def _new_model(counts: np.ndarray) -> MixingModel:
     return MixingModel(counts, weights, np.tile(1 / (1 + np.exp(12 - np.arange(25.0))), (256, 1)))
 
 
+def _fit_mixer(model: MixingModel, runs: DataFrame) -> None:
+    """Fit the weights of each gate by Newton's method and the final map, by passes over all training runs (``value, n``).
+
+    A weak pull to the starting weights, as strong as a single bit, settles gates that training hardly reaches.
+    """
+    start, prior = model.weights.astype(float), model.refined.reshape(-1)
+    gates, size = start.shape
+    counts = runs.sparkSession.sparkContext.broadcast(model.counts)
+
+    def pass_over(weights: np.ndarray) -> np.ndarray:
+        refined = model.refined
+
+        def sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            now, total = MixingModel(counts.value, weights, refined), 0
+            for batch in batches:
+                total = total + now.sums(batch["value"].to_numpy().view(np.uint64), batch["n"].to_numpy(float))
+            at = np.flatnonzero(total)
+            yield pd.DataFrame({"place": at, "part": total[at] if len(at) else np.zeros(0)})
+
+        found = np.zeros(gates * (1 + size + size * size) + 2 * refined.size)
+        for place, part in runs.mapInPandas(sums, "place bigint, part double").groupBy("place").agg(F.sum("part")).collect():
+            found[place] = part
+        return found
+
+    best, lowest, move = start, np.full(gates, np.inf), np.zeros_like(start)
+    for _ in range(MOST_PASSES):
+        weights = best + move
+        found = pass_over(weights)
+        by_gate, (bits, ones) = found[: -2 * len(prior)].reshape(gates, -1), found[-2 * len(prior) :].reshape(2, -1)
+        pull = weights - start
+        loss = by_gate[:, 0] + (pull**2).sum(axis=1) / 2
+        better = loss <= lowest * (1 + LEAST_GAIN)
+        slope, curve = by_gate[:, 1 : 1 + size] + pull, by_gate[:, 1 + size :].reshape(gates, size, size) + np.eye(size)
+        step = -np.linalg.solve(curve, slope[..., None])[..., 0]
+        # A gate that overshot goes half the way instead.
+        best, lowest = np.where(better[:, None], weights, best), np.minimum(loss, lowest)
+        move = np.where(better[:, None], step, move / 2)
+        if better.all() and -(slope * step).sum() / 2 <= LEAST_GAIN * loss.sum():
+            break
+    counts.destroy()
+    # Rounding hides that sums depend on the order of their parts, so that reruns agree.
+    model.weights = np.round(best, 6)
+    model.refined = np.clip(np.round((ones + prior) / (bits + 1), 6), 1e-4, 1 - 1e-4).reshape(model.refined.shape)
+
+
 def fit_model(training: DataFrame) -> MixingModel:
-    """Count the bits of all training texts and fit the mixer on a sample of them."""
+    """Count the bits of all training texts, then fit the mixer and the final map on all of them."""
 
     def tables(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros((len(ORDERS), 2 << SLOT_BITS), np.float32)
@@ -128,15 +181,12 @@ def fit_model(training: DataFrame) -> MixingModel:
             total += count_bits(batch["value"].to_numpy().view(np.uint64), batch["n"].to_numpy())
         yield pd.DataFrame({"table": [total.tobytes()]})
 
+    runs = saved(count_values(training, lambda texts: byte_runs(lowered(texts))))
     counts = np.zeros((len(ORDERS), 2 << SLOT_BITS), np.float32)
-    for row in count_values(training, lambda texts: byte_runs(lowered(texts))).coalesce(6).mapInPandas(tables, "table binary").toLocalIterator():
+    for row in runs.coalesce(6).mapInPandas(tables, "table binary").toLocalIterator():
         counts += np.frombuffer(row[0], np.float32).reshape(counts.shape)
     model = _new_model(counts)
-    order = F.xxhash64("doc_id", "text")
-    sample = training.where("text is not null").select(order.alias("order"), F.substring("text", 1 + F.pmod(order, F.greatest(F.lit(1), F.length("text") - MIXER_CHARS)).cast("int"), F.lit(MIXER_CHARS)).alias("piece"))
-    pieces = [r.piece for r in sample.orderBy("order", "piece").limit(MIXER_TEXTS).collect()]
-    for _, texts in blocks(pa.array(pieces, pa.string()), fold_case=True):
-        model.learn(byte_runs(lowered(texts)))
+    _fit_mixer(model, runs)
     return model
 
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from ledgerflow.llm import decontamination, language_id, main_text, near_duplicates, quality_rules, repeated_lines, secret_scan, source_mix, text_scoring, url_filter
+from ledgerflow.llm.words import blocks
 
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "pe", "ra", "so", "tu", "vi", "zo") for b in ("ban", "cet", "dor", "fim", "gul", "hax")]
 
@@ -154,6 +156,23 @@ def test_model_counts_capitals_as_small_letters(spark):
     assert small.sum() and (small == capital).all()
 
 
+def test_mixer_is_fitted_to_every_byte(spark):
+    # One text is much longer than the others and changes its words on the way.
+    texts = [prose(i, 30) for i in range(5)] + [prose(9, 300) + prose(10, 600)[::-1].replace("a", "qx")]
+    model = text_scoring.fit_model(frame(spark, list(enumerate(texts))))
+    start = text_scoring._new_model(model.counts).weights
+    slope, size = start - model.weights, np.zeros(start.shape)
+    for _, block in blocks(pa.array(texts), fold_case=True):
+        runs = text_scoring.byte_runs(block)
+        for depth, node, bit in text_scoring._bits(runs):
+            odds, gates = model._inputs(runs, depth, node, bit)
+            part = (bit - model._probability(odds, gates, node)[0])[:, None] * odds
+            np.add.at(slope, gates, part)
+            np.add.at(size, gates, np.abs(part))
+    # At the best weights the errors of all bytes cancel out.
+    assert (np.abs(slope) <= 0.02 * size + 0.5).all()
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["http://a.example.org/es/1", "https://EXAMPLE.org/en/12?x", "http://b.org/", "http://b.org", "http://x.com/de/", "none", None, "http://notexample.org/es/"]
     for per_range in (500_000, 3):
