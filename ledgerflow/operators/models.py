@@ -27,6 +27,10 @@ from ledgerflow.operators.forecast import forecast_cumulative, horizon_confidenc
 PREDICTIONS = {"linear_regression": "linear_prediction", "random_forest": "forest_prediction", "ensemble": "ensemble_prediction"}
 MODELS = tuple(PREDICTIONS)
 
+#: A forest is trained by up to so many tasks, or by more if each then has so many rows.
+FOREST_TASKS = 8
+FOREST_TASK_ROWS = 20_000
+
 LINEAR_VECTOR = "_linear_features"
 FOREST_VECTOR = "_forest_features"
 
@@ -84,7 +88,11 @@ def _fit_linear(train: DataFrame):
 
 def _fit_forest(train: DataFrame, seed: int, num_trees: int, max_depth: int, min_rows_per_leaf: int):
     """100 trees over all 34 features. Shallow trees with a few rows per leaf generalise best on a year of
-    daily rows per ledger (deeper ones fit the noise of single days); both are arguments."""
+    daily rows per ledger (deeper ones fit the noise of single days); both are arguments.
+
+    Every task shuffles statistics of all nodes, tens of megabytes however few its rows, so their number follows the rows.
+    """
+    train = train.coalesce(max(FOREST_TASKS, train.count() // FOREST_TASK_ROWS))
     return RandomForestRegressor(
         featuresCol=FOREST_VECTOR,
         labelCol="target",

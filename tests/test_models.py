@@ -7,6 +7,7 @@ import datetime as _dt
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -57,6 +58,19 @@ def test_metrics_laws_and_best_model(spark, split_fm):
     assert preds.where(F.abs(F.col("ensemble_prediction") - (F.col("linear_prediction") + F.col("forest_prediction")) / 2) > 1e-9).count() == 0
 
 
+def test_few_rows_train_the_forest_in_few_tasks(spark):
+    values = F.array(*[F.rand(i) for i in range(3)])
+    rows = spark.range(600).select(array_to_vector(values).alias(MO.FOREST_VECTOR), F.rand(9).alias("target")).repartition(30).checkpoint()
+    sc = spark.sparkContext
+    sc.setJobGroup("forest", "forest")
+    MO._fit_forest(rows, seed=1, num_trees=5, max_depth=3, min_rows_per_leaf=5)
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup("forest") for s in tracker.getJobInfo(j).stageIds]
+    # Only the count of the rows reads all parts.
+    assert len(stages) > 3 and sum(s is not None and s.numCompletedTasks > MO.FOREST_TASKS for s in stages) == 1
+
+
 def test_forest_learns_a_planted_signal(spark):
     # Made-up feature rows: the target equals one feature, the others are noise.
     rng = np.random.default_rng(7)
