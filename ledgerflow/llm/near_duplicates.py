@@ -116,10 +116,11 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILARITY_PERCENT) -> DataF
         # Sets are long: of its hubs, each set is first compared with the likeliest one alone.
         likely = _possible(_to_hub(met, percent), sets, percent).groupBy("a").agg(F.max(F.struct("alike", "b"))["b"].alias("b"))
         links = saved(_linked(likely, sets, percent))
-        central = _apart(_to_hub(_best_linked_hubs(met, links), percent), components(links))
-        links = saved(links.union(_linked(_possible(central, sets, percent), sets, percent)))
-        rest = _possible(_unconnected(met, sets, components(links), percent), sets, percent)
-        roots = components(links.union(_linked(rest, sets, percent))).toDF("class", "root")
+        roots = components(links)
+        central = _apart(_to_hub(_best_linked_hubs(met, links), percent), roots)
+        roots = components(_linked(_possible(central, sets, percent), sets, percent).union(roots))
+        rest = _possible(_unconnected(met, sets, roots, percent), sets, percent)
+        roots = components(_linked(rest, sets, percent).union(roots)).toDF("class", "root")
     grouped = signed.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first_id")).join(roots, "class", "left")
     grouped = grouped.select("class", "first_id", F.coalesce("root", "class").alias("root"))
     smallest = grouped.groupBy("root").agg(F.min("first_id").alias("component_id"))

@@ -75,12 +75,12 @@ def line_links(lines: DataFrame, edits: int, min_chars: int) -> DataFrame:
     texts = lines.join(met.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("line").alias("line"))
     counted = saved(texts.withColumn("counts", F.array(*[F.length("line") - F.length(F.translate("line", c, "")) for c in COUNTED])))
     texts = counted.select("node", "line")
-    links = saved(_within(to_hub, texts, edits))
+    roots = components(_within(to_hub, texts, edits))
     # An edit changes two of the counts by one at most.
     apart = sum(F.abs(F.col("a.counts")[i] - F.col("b.counts")[i]) for i in range(len(COUNTED)))
     members = met.drop("hub").join(counted.select("node", "counts"), "node")
-    rest = unconnected_pairs(members, components(links), (F.col("a.indexed") | F.col("b.indexed")) & (apart <= 2 * edits))
-    return components(links.union(_within(rest.join(to_hub, ["a", "b"], "left_anti"), texts, edits)))
+    rest = unconnected_pairs(members, roots, (F.col("a.indexed") | F.col("b.indexed")) & (apart <= 2 * edits))
+    return components(_within(rest.join(to_hub, ["a", "b"], "left_anti"), texts, edits).union(roots))
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, min_chars: int = MIN_CHARS) -> DataFrame:

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import time
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from ledgerflow.llm import decontamination, language_id, main_text, near_duplicates, quality_rules, repeated_lines, secret_scan, source_mix, text_scoring, url_filter
+from ledgerflow.llm.components import components
 from ledgerflow.llm.words import blocks
+from ledgerflow.session import checkpoint_dir
 
 WORDS = [f"{a}{b}" for a in ("ka", "lo", "mi", "nu", "pe", "ra", "so", "tu", "vi", "zo") for b in ("ban", "cet", "dor", "fim", "gul", "hax")]
 
@@ -25,6 +28,22 @@ def frame(spark, rows, schema="doc_id bigint, text string"):
 ODD = [(90, None), (91, ""), (92, " \n\t"), (93, "one"), (93, "one"), (None, "two words")]
 
 
+def test_components_build_on_a_result(spark):
+    def tables():
+        return {p.name for p in Path(checkpoint_dir(spark).removeprefix("file:")).glob("saved-*")}
+
+    chain = [(i, i + 1) for i in range(1, 40)] + [(70, 60), (60, 80), (60, 60)]
+    found = components(frame(spark, chain, "a bigint, b bigint"))
+    assert sorted(map(tuple, found.collect())) == [(i, 1) for i in range(2, 41)] + [(70, 60), (80, 60)]
+    before = tables()
+    again = components(frame(spark, [(90, 91)], "a bigint, b bigint").union(found))
+    assert sorted(map(tuple, again.collect())) == [(i, 1) for i in range(2, 41)] + [(70, 60), (80, 60), (91, 90)]
+    assert len(tables() - before) == 1, "settled groups take no further step"
+    joined = components(frame(spark, [(80, 40)], "a bigint, b bigint").union(found))
+    assert sorted(map(tuple, joined.collect())) == [(i, 1) for i in [*range(2, 41), 60, 70, 80]]
+    assert components(frame(spark, [], "a bigint, b bigint")).count() == 0
+
+
 def test_near_duplicates_match_all_pairs(spark):
     base = prose(1, 60).split()
     rows = [(i, " ".join([*base[: i * 3], f"new{i}", *base[i * 3 + 1 :]])) for i in range(12)] + [(20 + i, prose(i + 5, 40)) for i in range(5)] + ODD
